@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import tidemark
+from tidemark.session import ensure_checkpoint_dir
 
 # Ship the package to Python workers with each closure, so kernels import
 # from any working directory on any executor.
@@ -91,6 +92,12 @@ def index_series(
     r = r.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)
     )
+    # Partition ids are physical: adaptive execution may coalesce the range shuffle
+    # differently for each consumer, and a lost executor may recompute a partition.
+    # Materialise the tagged rows once so every consumer, and every retry, sees the
+    # same ids.
+    ensure_checkpoint_dir(df.sparkSession)
+    r = r.checkpoint(eager=True)
     stats = r.groupBy(*keys, "_pid").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
@@ -246,3 +253,64 @@ def scan_chunks(
         return out[pdf[HOME].to_numpy()].reset_index(drop=True) if len(out) else pd.DataFrame(columns=keep + names)
 
     return h.groupBy(*keys, CHUNK).applyInPandas(run, schema)
+
+
+_RUNNING_AGG = {"sum": F.sum, "max": F.max, "min": F.min, "product": F.product, "count": F.count}
+
+
+def _combine(op: str, carry: Column, local: Column) -> Column:
+    if op in ("sum", "count"):
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if op == "product":
+        return F.coalesce(carry, F.lit(1.0)) * F.coalesce(local, F.lit(1.0))
+    if op == "max":
+        return F.greatest(carry, local)
+    return F.least(carry, local)
+
+
+def running(
+    df: DataFrame,
+    key: Sequence[str] | str,
+    specs: dict[str, tuple[str, Column | str]],
+    idx: str = IDX,
+) -> DataFrame:
+    """Add running aggregates up to and including each row of its key, in ``idx`` order.
+
+    ``specs`` maps an output name to ``(op, expression)`` with op one of sum, max, min,
+    product or count.  Each ``(key, chunk)`` computes its local running value in one
+    window pass; the value carried in from earlier chunks comes from a table with one
+    row per chunk, so a key of any length is spread over many tasks.  NULL terms are
+    skipped; a sum or count over no terms is 0, a product 1, and a max or min NULL.
+    """
+    keys = _keys(key)
+    d = df.withColumn(CHUNK, _chunk_col(df, idx)).select(
+        "*", *[(F.col(e) if isinstance(e, str) else e).alias(f"_x_{o}") for o, (_, e) in specs.items()]
+    )
+    w = Window.partitionBy(*keys, CHUNK).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
+    summary = d.groupBy(*keys, CHUNK).agg(
+        *[_RUNNING_AGG[op](f"_x_{o}").alias(f"_t_{o}") for o, (op, _) in specs.items()]
+    )
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry_aggs = []
+    for o, (op, _) in specs.items():
+        outer = F.sum if op == "count" else _RUNNING_AGG[op]
+        carry_aggs.append(outer(f"_t_{o}").over(wc).alias(f"_c_{o}"))
+    carry = summary.select(*keys, CHUNK, *carry_aggs)
+    local = d.select("*", *[_RUNNING_AGG[op](f"_x_{o}").over(w).alias(f"_s_{o}") for o, (op, _) in specs.items()])
+    out = local.join(carry, keys + [CHUNK], "left")
+    return out.select(
+        *df.columns,
+        *[_combine(op, F.col(f"_c_{o}"), F.col(f"_s_{o}")).alias(o) for o, (op, _) in specs.items()],
+    )
+
+
+def with_lags(df: DataFrame, key: Sequence[str] | str, cols: dict[str, tuple[str, int]], idx: str = IDX) -> DataFrame:
+    """Add ``out = value of column c, n rows earlier in the key`` for each ``out -> (c, n)``;
+    a negative n looks ahead."""
+    before = max([n for _, n in cols.values() if n > 0], default=0)
+    after = max([-n for _, n in cols.values() if n < 0], default=0)
+
+    def build(h, w):
+        return h.select("*", *[F.lag(c, n).over(w).alias(o) for o, (c, n) in cols.items()])
+
+    return chunked_windows(df, key, build, before=before, after=after, idx=idx)

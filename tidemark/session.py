@@ -42,7 +42,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "tidemark materialises ordered series there"
+            )
         current = tempfile.mkdtemp(prefix="tidemark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder for a job's written tables: ``tidemark.output.dir`` if set, else a folder
+    next to the session's checkpoints (shared on a cluster)."""
+    root = spark.conf.get("tidemark.output.dir", None)
+    if not root:
+        root = ensure_checkpoint_dir(spark).rstrip("/") + "/tidemark-output"
+    return f"{root.rstrip('/')}/{name}"
