@@ -23,7 +23,6 @@ from tidemark.functions.columns import div
 from tidemark.plans.series import IDX, chunked_windows, ffill, running, scan_chunks, warmup_rows
 
 KEY = "symbol"
-H, L, C, V = (F.col(c) for c in ("high", "low", "close", "volume"))
 
 
 def _frame(w, n: int):
@@ -32,16 +31,16 @@ def _frame(w, n: int):
 
 def _clv() -> Column:
     """Close location value; 0 on a bar with high == low."""
-    return F.when(H == L, F.lit(0.0)).otherwise(div((C - L) - (H - C), H - L))
+    return F.when(F.col("high") == F.col("low"), F.lit(0.0)).otherwise(div((F.col("close") - F.col("low")) - (F.col("high") - F.col("close")), F.col("high") - F.col("low")))
 
 
 def _typical() -> Column:
-    return (H + L + C) / 3.0
+    return (F.col("high") + F.col("low") + F.col("close")) / 3.0
 
 
 def adi(series: DataFrame, key=KEY) -> DataFrame:
     """Accumulation/distribution index: running sum of clv * volume."""
-    return running(series, key, {"adi": ("sum", _clv() * V)})
+    return running(series, key, {"adi": ("sum", _clv() * F.col("volume"))})
 
 
 def obv(series: DataFrame, key=KEY) -> DataFrame:
@@ -49,7 +48,7 @@ def obv(series: DataFrame, key=KEY) -> DataFrame:
 
     def build(h, w):
         prev = F.lag("close").over(w)
-        return h.withColumn("_obv_x", F.when(prev.isNotNull() & (C < prev), -V).otherwise(V))
+        return h.withColumn("_obv_x", F.when(prev.isNotNull() & (F.col("close") < prev), -F.col("volume")).otherwise(F.col("volume")))
 
     s = chunked_windows(series, key, build, before=1)
     return running(s, key, {"obv": ("sum", "_obv_x")}).drop("_obv_x")
@@ -60,7 +59,7 @@ def cmf(series: DataFrame, n: int = 20, key=KEY) -> DataFrame:
 
     def build(h, w):
         f = _frame(w, n)
-        return h.withColumn("cmf", div(F.sum(_clv() * V).over(f), F.sum(V).over(f)))
+        return h.withColumn("cmf", div(F.sum(_clv() * F.col("volume")).over(f), F.sum(F.col("volume")).over(f)))
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"cmf": 0.0})
 
@@ -70,7 +69,7 @@ def vwap(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
 
     def build(h, w):
         f = _frame(w, n)
-        return h.withColumn("vwap", div(F.sum(_typical() * V).over(f), F.sum(V).over(f)))
+        return h.withColumn("vwap", div(F.sum(_typical() * F.col("volume")).over(f), F.sum(F.col("volume")).over(f)))
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"vwap": 0.0})
 
@@ -81,8 +80,8 @@ def mfi(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
     def build(h, w):
         tp = _typical()
         prev = F.lag(tp).over(w)
-        h = h.withColumn("_pos", F.when(tp > prev, tp * V).otherwise(F.lit(0.0))).withColumn(
-            "_neg", F.when(tp < prev, tp * V).otherwise(F.lit(0.0))
+        h = h.withColumn("_pos", F.when(tp > prev, tp * F.col("volume")).otherwise(F.lit(0.0))).withColumn(
+            "_neg", F.when(tp < prev, tp * F.col("volume")).otherwise(F.lit(0.0))
         )
         f = _frame(w, n)
         p, q = F.sum("_pos").over(f), F.sum("_neg").over(f)
@@ -99,14 +98,14 @@ def bollinger(series: DataFrame, n: int = 20, k: float = 2.0, key=KEY) -> DataFr
 
     def build(h, w):
         f = _frame(w, n)
-        h = h.withColumn("bbm", F.avg(C).over(f)).withColumn("_s", F.stddev_pop(C).over(f))
+        h = h.withColumn("bbm", F.avg(F.col("close")).over(f)).withColumn("_s", F.stddev_pop(F.col("close")).over(f))
         h = h.withColumn("bbh", F.col("bbm") + k * F.col("_s")).withColumn("bbl", F.col("bbm") - k * F.col("_s"))
         return h.select(
             "*",
             (100.0 * div(F.col("bbh") - F.col("bbl"), F.col("bbm"))).alias("bbw"),
-            div(C - F.col("bbl"), F.col("bbh") - F.col("bbl")).alias("bbp"),
-            F.when(C > F.col("bbh"), 1.0).otherwise(0.0).alias("bbhi"),
-            F.when(C < F.col("bbl"), 1.0).otherwise(0.0).alias("bbli"),
+            div(F.col("close") - F.col("bbl"), F.col("bbh") - F.col("bbl")).alias("bbp"),
+            F.when(F.col("close") > F.col("bbh"), 1.0).otherwise(0.0).alias("bbhi"),
+            F.when(F.col("close") < F.col("bbl"), 1.0).otherwise(0.0).alias("bbli"),
         ).drop("_s")
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"bbp": 0.0})
@@ -120,15 +119,15 @@ def keltner(series: DataFrame, n: int = 10, key=KEY) -> DataFrame:
         h = h.select(
             "*",
             F.avg(_typical()).over(f).alias("kcc"),
-            F.avg((4 * H - 2 * L + C) / 3.0).over(f).alias("kch"),
-            F.avg((-2 * H + 4 * L + C) / 3.0).over(f).alias("kcl"),
+            F.avg((4 * F.col("high") - 2 * F.col("low") + F.col("close")) / 3.0).over(f).alias("kch"),
+            F.avg((-2 * F.col("high") + 4 * F.col("low") + F.col("close")) / 3.0).over(f).alias("kcl"),
         )
         return h.select(
             "*",
             (100.0 * div(F.col("kch") - F.col("kcl"), F.col("kcc"))).alias("kcw"),
-            div(C - F.col("kcl"), F.col("kch") - F.col("kcl")).alias("kcp"),
-            F.when(C > F.col("kch"), 1.0).otherwise(0.0).alias("kchi"),
-            F.when(C < F.col("kcl"), 1.0).otherwise(0.0).alias("kcli"),
+            div(F.col("close") - F.col("kcl"), F.col("kch") - F.col("kcl")).alias("kcp"),
+            F.when(F.col("close") > F.col("kch"), 1.0).otherwise(0.0).alias("kchi"),
+            F.when(F.col("close") < F.col("kcl"), 1.0).otherwise(0.0).alias("kcli"),
         )
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"kcp": 0.0})
@@ -139,12 +138,12 @@ def donchian(series: DataFrame, n: int = 20, key=KEY) -> DataFrame:
 
     def build(h, w):
         f = _frame(w, n)
-        h = h.select("*", F.min(L).over(f).alias("dcl"), F.max(H).over(f).alias("dch"), F.avg(C).over(f).alias("_mc"))
+        h = h.select("*", F.min(F.col("low")).over(f).alias("dcl"), F.max(F.col("high")).over(f).alias("dch"), F.avg(F.col("close")).over(f).alias("_mc"))
         return h.select(
             "*",
             ((F.col("dch") + F.col("dcl")) / 2.0).alias("dcm"),
             (100.0 * div(F.col("dch") - F.col("dcl"), F.col("_mc"))).alias("dcw"),
-            div(C - F.col("dcl"), F.col("dch") - F.col("dcl")).alias("dcp"),
+            div(F.col("close") - F.col("dcl"), F.col("dch") - F.col("dcl")).alias("dcp"),
         ).drop("_mc")
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"dcp": 0.0})
@@ -155,8 +154,8 @@ def stochastic(series: DataFrame, n: int = 14, signal: int = 3, key=KEY) -> Data
 
     def build(h, w):
         f = _frame(w, n)
-        hh, ll = F.max(H).over(f), F.min(L).over(f)
-        return h.withColumn("stoch", 100.0 * div(C - ll, hh - ll))
+        hh, ll = F.max(F.col("high")).over(f), F.min(F.col("low")).over(f)
+        return h.withColumn("stoch", 100.0 * div(F.col("close") - ll, hh - ll))
 
     s = ffill(chunked_windows(series, key, build, before=n - 1), key, {"stoch": 50.0})
 
@@ -171,8 +170,8 @@ def williams_r(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
 
     def build(h, w):
         f = _frame(w, n)
-        hh, ll = F.max(H).over(f), F.min(L).over(f)
-        return h.withColumn("wr", -100.0 * div(hh - C, hh - ll))
+        hh, ll = F.max(F.col("high")).over(f), F.min(F.col("low")).over(f)
+        return h.withColumn("wr", -100.0 * div(hh - F.col("close"), hh - ll))
 
     return ffill(chunked_windows(series, key, build, before=n - 1), key, {"wr": -50.0})
 
@@ -182,7 +181,7 @@ def rate_of_change(series: DataFrame, n: int = 12, key=KEY) -> DataFrame:
 
     def build(h, w):
         prev = F.lag("close", n).over(w)
-        return h.withColumn("roc", F.when(F.col(IDX) >= n, 100.0 * (div(C, prev) - 1.0)).otherwise(F.lit(0.0)))
+        return h.withColumn("roc", F.when(F.col(IDX) >= n, 100.0 * (div(F.col("close"), prev) - 1.0)).otherwise(F.lit(0.0)))
 
     return chunked_windows(series, key, build, before=n)
 
@@ -208,7 +207,7 @@ def aroon(series: DataFrame, n: int = 25, key=KEY) -> DataFrame:
 
     def build(h, w):
         f = w.rowsBetween(-n, 0)
-        hi, lo = F.collect_list(H).over(f), F.collect_list(L).over(f)
+        hi, lo = F.collect_list(F.col("high")).over(f), F.collect_list(F.col("low")).over(f)
         h = h.withColumn("_hi", hi).withColumn("_lo", lo)
         a_hi = F.size("_hi") - F.array_position("_hi", F.array_max("_hi"))
         a_lo = F.size("_lo") - F.array_position("_lo", F.array_min("_lo"))
@@ -226,7 +225,7 @@ def ichimoku(series: DataFrame, conv: int = 9, base: int = 26, span: int = 52, s
 
     def mid(w, n):
         f = _frame(w, n)
-        return (F.max(H).over(f) + F.min(L).over(f)) / 2.0
+        return (F.max(F.col("high")).over(f) + F.min(F.col("low")).over(f)) / 2.0
 
     def build(h, w):
         h = h.select("*", mid(w, conv).alias("conv"), mid(w, base).alias("base"), mid(w, span).alias("span_b"))
@@ -245,7 +244,7 @@ def ultimate(series: DataFrame, windows=(7, 14, 28), weights=(4.0, 2.0, 1.0), ke
 
     def build(h, w):
         pc = F.lag("close").over(w)
-        h = h.withColumn("_bp", C - F.least(L, pc)).withColumn("_tr", F.greatest(H, pc) - F.least(L, pc))
+        h = h.withColumn("_bp", F.col("close") - F.least(F.col("low"), pc)).withColumn("_tr", F.greatest(F.col("high"), pc) - F.least(F.col("low"), pc))
         rs = [div(F.sum("_bp").over(_frame(w, n)), F.sum("_tr").over(_frame(w, n))) for n in windows]
         num = sum((wt * r for wt, r in zip(weights, rs)), F.lit(0.0))
         return h.withColumn("uo", 100.0 * num / float(sum(weights))).drop("_bp", "_tr")
