@@ -3,6 +3,7 @@ comparison of a Spark result with a DuckDB statement of the same result."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -44,6 +45,8 @@ def _norm(v):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -53,3 +53,21 @@ CASES = [
 def test_job_matches_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-7, abs_=1e-9)
+
+
+from tidemark.jobs import clean as CL
+
+MORE = [
+    ("drop_incomplete", CL.drop_incomplete, CL.DROP_INCOMPLETE_SQL, ["tick_id"]),
+    ("monthly_volume", CL.monthly_volume, CL.MONTHLY_VOLUME_SQL, ["symbol", "month_end"]),
+    ("feed_quality_report", CL.feed_quality_report, CL.FEED_QUALITY_REPORT_SQL, ["symbol", "day"]),
+    ("fill_non_finite", CL.fill_non_finite, CL.FILL_NON_FINITE_SQL, ["tick_id"]),
+    ("ingest_ticks", CL.ingest_ticks, CL.INGEST_TICKS_SQL, ["tick_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", MORE, ids=[c[0] for c in MORE])
+def test_landing_job_matches_sql(spark, folder, name, job, sql, key):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, key, rel=1e-9, abs_=1e-9)
