@@ -120,3 +120,51 @@ def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = F.array(*[probability_signal(F.col("prob"), F.lit(b), F.lit(s)) for b, s in THRESHOLD_GRID])
     rows = event_returns(rows.select("symbol", "idx", "close", signals.alias("signals")), ["symbol"])
     return LB.grid_total_returns(rows, THRESHOLD_GRID, "buy", "sell")
+
+
+RESUME_AT = "2025-03-17 00:00:00"
+CLOSED_BAR_COLUMNS = ["symbol", "bar_idx", "ts", "open", "high", "low", "close", "volume", "dollar_volume"]
+
+
+def explicit_thresholds(instruments: DataFrame) -> DataFrame:
+    """Instruments with an explicit dollar threshold; only these build bars incrementally,
+    since a data-derived threshold needs the whole series."""
+    return instruments.filter(F.col("dollar_threshold").isNotNull()).select(
+        "symbol", F.col("dollar_threshold").alias("threshold")
+    )
+
+
+def resume_dollar_bars(spark: SparkSession, data_dir: str, resume_at: str = RESUME_AT) -> DataFrame:
+    """Build dollar bars in two runs split by arrival time.
+
+    Run 1 takes ticks that arrived before ``resume_at``, appends its closed bars to the bar
+    table and persists each symbol's open bar and last tick.  Run 2 restarts from that
+    state, sets aside ticks at or before a symbol's last run-1 tick (they arrived too late
+    to be placed), and appends the bars it closes.  Returns the bar table.
+    """
+    root = output_dir(spark, "resume_dollar_bars")
+    thr = explicit_thresholds(tables.instruments(spark, data_dir))
+    valid = B.valid_ticks(tables.ticks(spark, data_dir)).join(thr.select("symbol"), "symbol", "left_semi")
+    cut = F.to_timestamp_ntz(F.lit(resume_at))
+    bar_path = f"{root}/bars"
+
+    # Run 1.
+    bars1, state1 = B.build_bars(valid.filter(F.col("recv_ts") < cut), thr)
+    bars1.filter(~F.col("is_partial")).select(*CLOSED_BAR_COLUMNS).write.mode("overwrite").parquet(bar_path)
+    state1.write.mode("overwrite").parquet(f"{root}/state_run1")
+
+    # Run 2, restarted from the persisted state only.
+    state = spark.read.schema(B.STATE).parquet(f"{root}/state_run1")
+    rest = valid.filter(F.col("recv_ts") >= cut).join(
+        state.select("symbol", "last_ts", "last_tick_id"), "symbol", "left"
+    )
+    late = F.col("last_ts").isNotNull() & (
+        (F.col("ts") < F.col("last_ts")) | ((F.col("ts") == F.col("last_ts")) & (F.col("tick_id") <= F.col("last_tick_id")))
+    )
+    rest = rest.withColumn("_late", late).checkpoint(eager=True)
+    rest.filter("_late").drop("_late", "last_ts", "last_tick_id").write.mode("overwrite").parquet(f"{root}/late_run2")
+    kept = rest.filter(~F.col("_late")).drop("_late", "last_ts", "last_tick_id")
+    bars2, state2 = B.build_bars(kept, thr, state)
+    bars2.filter(~F.col("is_partial")).select(*CLOSED_BAR_COLUMNS).write.mode("append").parquet(bar_path)
+    state2.write.mode("overwrite").parquet(f"{root}/state_run2")
+    return spark.read.parquet(bar_path).select(*CLOSED_BAR_COLUMNS)

@@ -111,7 +111,7 @@ def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
     dv = pdf["dv"].to_numpy(dtype="float64").copy()
     idx = pdf[IDX].to_numpy()
     thr = float(pdf["threshold"].iloc[0])
-    opener = idx[0] == 0
+    opener = bool(idx[0] == 0 and pdf["_fresh"].iloc[0])
     if opener:
         dv[0] = 0.0
     n = len(dv)
@@ -138,6 +138,8 @@ def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
     out.insert(0, KEY, pdf[KEY].iloc[0])
     out["threshold"] = thr
     out["opener"] = bool(opener)
+    out["_acc0"] = float(pdf["_acc0"].iloc[0])
+    out["_bars0"] = int(pdf["_bars0"].iloc[0])
     return out
 
 
@@ -151,6 +153,8 @@ SUMMARY = T.StructType(
         T.StructField("closes_after", T.LongType()),
         T.StructField("threshold", T.DoubleType()),
         T.StructField("opener", T.BooleanType()),
+        T.StructField("_acc0", T.DoubleType()),
+        T.StructField("_bars0", T.LongType()),
     ]
 )
 
@@ -161,8 +165,8 @@ SUMMARY = T.StructType(
 def _chain_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values([CHUNK, "pos"], kind="stable")
     out = []
-    carry = 0.0
-    bars = 0
+    carry = float(pdf["_acc0"].iloc[0])
+    bars = int(pdf["_bars0"].iloc[0])
     for chunk, g in pdf.groupby(CHUNK, sort=True):
         out.append((pdf[KEY].iloc[0], chunk, carry, bars))
         thr = float(g["threshold"].iloc[0])
@@ -207,13 +211,14 @@ def _tag(pdf: pd.DataFrame) -> pd.DataFrame:
     thr = float(pdf["threshold"].iloc[0])
     acc = float(pdf["carry_in"].iloc[0])
     bar = int(pdf["bars_before"].iloc[0])
+    fresh = bool(pdf["_fresh"].iloc[0])
     n = len(dv)
     bar_no = np.zeros(n, dtype="int64")
     closes = np.zeros(n, dtype=bool)
     bar_dv = np.zeros(n, dtype="float64")
     for j in range(n):
         bar_no[j] = bar
-        if idx[j] == 0:
+        if idx[j] == 0 and fresh:
             bar_dv[j] = 0.0
             continue
         acc = acc + dv[j]
@@ -240,58 +245,141 @@ TAGS = T.StructType(
 
 
 def tag_bars(series: DataFrame) -> DataFrame:
-    """Tag each tick of an indexed series (``symbol``, ``idx``, ``dv``, ``threshold``) with
-    the bar it adds to (``bar_idx``), whether it closes it and the bar's dollar volume
-    after it (``bar_dv``)."""
+    """Tag each tick of an indexed series (``symbol``, ``idx``, ``dv``, ``threshold`` and
+    the starting state ``_fresh``, ``_acc0``, ``_bars0``) with the bar it adds to
+    (``bar_idx``), whether it closes it and the bar's dollar volume after it (``bar_dv``)."""
     size = chunk_rows(series)
     s = series.withColumn(CHUNK, F.floor(F.col(IDX) / F.lit(size)).cast("long"))
-    narrow = s.select(KEY, CHUNK, IDX, "tick_id", "dv", "threshold")
+    narrow = s.select(KEY, CHUNK, IDX, "tick_id", "dv", "threshold", "_fresh", "_acc0", "_bars0")
     summaries = narrow.groupBy(KEY, CHUNK).applyInPandas(_summarise, SUMMARY)
     carries = summaries.groupBy(KEY).applyInPandas(_chain_chunks, CARRY)
     tagged_in = narrow.join(carries, [KEY, CHUNK])
     return tagged_in.groupBy(KEY, CHUNK).applyInPandas(_tag, TAGS)
 
 
-def dollar_bars(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Dollar bars per symbol from valid ticks and a ``(symbol, threshold)`` table.
+STATE = T.StructType(
+    [
+        T.StructField(KEY, T.StringType()),
+        T.StructField("bars_closed", T.LongType()),
+        T.StructField("acc", T.DoubleType()),
+        T.StructField("open_ts", T.TimestampNTZType()),
+        T.StructField("open_px", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
+        T.StructField("last_tick_id", T.LongType()),
+    ]
+)
+"""Per-symbol state of an interrupted bar build: the open bar (index, dollar amount,
+stamp, open, high, low, volume, last added time) and the last tick taken, in
+``(ts, tick_id)`` order."""
 
-    Returns symbol, bar_idx, ts (stamp: time of the opening tick), end_ts (time of the
-    last added tick), open, high, low, close, volume, dollar_volume and is_partial.
-    A trailing unclosed bar is returned only if it has dollar volume, with close equal
-    to its open, or 0 when no bar closed before it.
+
+def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Dollar bars over ``valid`` ticks, continuing from ``state`` where given.
+
+    Returns ``(bars, new_state)``: every bar touched by these ticks (closed ones and the
+    symbol's open bar, flagged ``is_partial``) and the state after the last tick.  A
+    symbol without state starts fresh: its first tick only opens bar 0.
     """
-    s = index_series(valid.join(thresholds.select(KEY, "threshold"), KEY), KEY, ["ts", "tick_id"])
+    s = valid.join(thresholds.select(KEY, "threshold"), KEY)
+    if state is None:
+        state = valid.sparkSession.createDataFrame([], STATE)
+    st = state.select(
+        KEY,
+        F.lit(False).alias("_fresh"),
+        F.col("acc").alias("_acc0"),
+        F.col("bars_closed").alias("_bars0"),
+    )
+    s = s.join(st, KEY, "left").select(
+        *[c for c in s.columns],
+        F.coalesce(F.col("_fresh"), F.lit(True)).alias("_fresh"),
+        F.coalesce(F.col("_acc0"), F.lit(0.0)).alias("_acc0"),
+        F.coalesce(F.col("_bars0"), F.lit(0)).cast("long").alias("_bars0"),
+    )
+    s = index_series(s, KEY, ["ts", "tick_id"])
     tags = tag_bars(s)
-    t = s.select(KEY, IDX, "ts", "close", "volume").join(tags, [KEY, IDX])
-    adds = t.filter(F.col(IDX) > 0).groupBy(KEY, "bar_idx").agg(
-        F.max("close").alias("_hi"),
-        F.min("close").alias("_lo"),
-        F.sum("volume").alias("volume"),
-        F.max_by("bar_dv", IDX).alias("dollar_volume"),
-        F.max_by("ts", IDX).alias("end_ts"),
-        F.max_by("close", IDX).alias("_last"),
-        F.max(F.col("closes").cast("int")).alias("_closed"),
+    t = s.select(KEY, IDX, "tick_id", "ts", "close", "volume", "_fresh").join(tags.drop("tick_id"), [KEY, IDX])
+    first_open = F.col("_fresh") & (F.col(IDX) == 0)
+    null_d, null_t = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
+    adds = t.filter(~first_open).select(
+        KEY, "bar_idx", F.lit(1).alias("_kind"), F.col(IDX).alias("_ord"), F.col("ts").alias("_stamp"),
+        null_d.alias("_open"), F.col("close").alias("_hi"), F.col("close").alias("_lo"), "volume",
+        F.col("bar_dv").alias("_dv"), F.col("ts").alias("_end"), F.col("closes").alias("_closes"),
+        F.col("close").alias("_last"),
     )
-    opens = t.filter((F.col(IDX) == 0) | F.col("closes")).select(
+    opens = t.filter(first_open | F.col("closes")).select(
         KEY,
-        F.when(F.col(IDX) == 0, F.col("bar_idx")).otherwise(F.col("bar_idx") + 1).alias("bar_idx"),
-        F.col("ts"),
-        F.col("close").alias("open"),
+        F.when(first_open, F.col("bar_idx")).otherwise(F.col("bar_idx") + 1).alias("bar_idx"),
+        F.lit(0).alias("_kind"), F.lit(-2).cast("long").alias("_ord"), F.col("ts").alias("_stamp"),
+        F.col("close").alias("_open"),
+        F.when(first_open, null_d).otherwise(F.col("close")).alias("_hi"),
+        F.when(first_open, null_d).otherwise(F.col("close")).alias("_lo"),
+        F.lit(0.0).alias("volume"), null_d.alias("_dv"), null_t.alias("_end"), F.lit(False).alias("_closes"),
+        null_d.alias("_last"),
+    )
+    carried = state.select(
+        KEY, F.col("bars_closed").alias("bar_idx"), F.lit(0).alias("_kind"), F.lit(-1).cast("long").alias("_ord"),
+        F.col("open_ts").alias("_stamp"), F.col("open_px").alias("_open"), F.col("high").alias("_hi"),
+        F.col("low").alias("_lo"), "volume", F.col("acc").alias("_dv"), F.col("end_ts").alias("_end"),
+        F.lit(False).alias("_closes"), null_d.alias("_last"),
+    )
+    parts = adds.unionByName(opens).unionByName(carried)
+    b = parts.groupBy(KEY, "bar_idx").agg(
+        F.min_by("_stamp", "_kind").alias("ts"),
+        F.min_by("_open", "_kind").alias("open"),
+        F.max("_hi").alias("_h"),
+        F.min("_lo").alias("_l"),
+        F.sum("volume").alias("volume"),
+        F.max_by("_dv", F.when(F.col("_dv").isNotNull(), F.col("_ord"))).alias("dollar_volume"),
+        F.max_by("_end", F.when(F.col("_end").isNotNull(), F.col("_ord"))).alias("end_ts"),
+        F.max(F.col("_closes").cast("int")).alias("_closed"),
+        F.max_by("_last", F.when(F.col("_kind") == 1, F.col("_ord"))).alias("_lastpx"),
     )
-    b = opens.join(adds, [KEY, "bar_idx"])
     closed = F.col("_closed") == 1
     later = F.col("bar_idx") > 0
-    b = b.filter(closed | (F.col("dollar_volume") > 0))
-    return b.select(
+    bars = b.select(
         KEY,
         "bar_idx",
         "ts",
         "end_ts",
         "open",
-        F.when(later, F.greatest("_hi", "open")).otherwise(F.col("_hi")).alias("high"),
-        F.when(later, F.least("_lo", "open")).otherwise(F.col("_lo")).alias("low"),
-        F.when(closed, F.col("_last")).when(later, F.col("open")).otherwise(F.lit(0.0)).alias("close"),
+        F.col("_h").alias("high"),
+        F.col("_l").alias("low"),
+        F.when(closed, F.col("_lastpx")).when(later, F.col("open")).otherwise(F.lit(0.0)).alias("close"),
         "volume",
-        "dollar_volume",
+        F.coalesce(F.col("dollar_volume"), F.lit(0.0)).alias("dollar_volume"),
         (~closed).alias("is_partial"),
     )
+    last_tick = s.groupBy(KEY).agg(F.max_by(F.struct("ts", "tick_id"), IDX).alias("_lt"))
+    open_bar = bars.filter("is_partial").select(
+        KEY,
+        F.col("bar_idx").alias("bars_closed"),
+        F.col("dollar_volume").alias("acc"),
+        F.col("ts").alias("open_ts"),
+        F.col("open").alias("open_px"),
+        "high",
+        "low",
+        "volume",
+        "end_ts",
+    )
+    touched = open_bar.join(last_tick, KEY, "left").select(
+        *open_bar.columns, F.col("_lt.ts").alias("last_ts"), F.col("_lt.tick_id").alias("last_tick_id")
+    )
+    untouched = state.join(touched.select(KEY), KEY, "left_anti")
+    new_state = touched.unionByName(untouched.select(*[f.name for f in STATE.fields]))
+    return bars, new_state
+
+
+def dollar_bars(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Dollar bars per symbol from valid ticks and a ``(symbol, threshold)`` table.
+
+    Returns symbol, bar_idx, ts (stamp: time of the opening tick), end_ts (time of the
+    last added tick), open, high, low, close, volume, dollar_volume and is_partial.
+    A trailing unclosed bar is returned only if it has dollar volume, with close equal
+    to its open, or 0 when no bar closed before it.
+    """
+    bars, _ = build_bars(valid, thresholds)
+    return bars.filter(~F.col("is_partial") | (F.col("dollar_volume") > 0))
