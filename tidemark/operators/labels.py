@@ -38,13 +38,16 @@ def triple_barrier(
     long: int = 48,
     span: int = 30,
     key: str = KEY,
+    with_steps: bool = False,
 ) -> DataFrame:
     """Label each volatility-breakout row by the first of profit, stop or time barrier.
 
     ``series`` has ``key``, dense ``idx``, ``id_col``, ``ts`` and a positive ``close``.
     Volatility is the span-``span`` exponentially weighted deviation of
     ln(close/previous close); events without volatility are skipped.  Returns one row per
-    labelled event: ``id_col``, ``key``, t0, t1, ``end_<id_col>``, target_vol, label.
+    labelled event: ``id_col``, ``key``, t0, t1, ``end_<id_col>``, target_vol, label;
+    ``with_steps`` adds the event's ``_gidx`` (its ``idx``), ``_hit_step`` (1-based step of
+    the touching row, 0 if none) and ``_path_len``.
     """
     s = features.log_returns(series, out="log_return", key=key)
     s = features.breakout_flags(s, short, long, key=key)
@@ -69,6 +72,14 @@ def triple_barrier(
     s = s.withColumn("_hit", hit).withColumn("_last", F.when(F.size("_path") > 0, last))
     label = F.when(F.col("_hit").isNull(), F.lit(0)).when(F.col("_hit")["close"] >= upper, F.lit(1)).otherwise(F.lit(-1))
     end = F.coalesce(F.col("_hit"), F.col("_last"))
+    extra = []
+    if with_steps:
+        touched = F.transform(F.col("_path"), lambda p: (p["close"] >= upper) | (p["close"] <= lower))
+        extra = [
+            F.col("idx").alias("_gidx"),
+            F.array_position(touched, True).alias("_hit_step"),
+            F.size("_path").alias("_path_len"),
+        ]
     return s.select(
         id_col,
         key,
@@ -77,6 +88,7 @@ def triple_barrier(
         F.coalesce(end["id"], F.col(id_col)).alias(end_col),
         "target_vol",
         label.cast("int").alias("label"),
+        *extra,
     )
 
 
