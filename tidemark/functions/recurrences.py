@@ -266,3 +266,104 @@ def psar(high: np.ndarray, low: np.ndarray, close: np.ndarray, step: float = 0.0
             if reversal:
                 dn_i[i] = 1.0
     return np.asarray(up), np.asarray(dn), np.asarray(up_i), np.asarray(dn_i)
+
+
+def ema_np(x: np.ndarray, n: int) -> np.ndarray:
+    """EMA with a = 2/(n+1) seeded by the first value (NaN inputs keep the previous value)."""
+    a = 2.0 / (n + 1)
+    out = np.empty(len(x))
+    y = float("nan")
+    for i, v in enumerate(x.tolist()):
+        if v != v:
+            out[i] = y
+            continue
+        y = v if y != y else a * v + (1 - a) * y
+        out[i] = y
+    return out
+
+
+def _stoch(x: np.ndarray, n: int) -> np.ndarray:
+    import pandas as pd
+
+    s = pd.Series(x)
+    lo = s.rolling(n, min_periods=1).min()
+    hi = s.rolling(n, min_periods=1).max()
+    rng = (hi - lo).to_numpy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(rng != 0, 100.0 * (x - lo.to_numpy()) / np.where(rng != 0, rng, 1.0), np.nan)
+
+
+def extra_trend_momentum(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray, idx: np.ndarray):
+    """Recurrence-based indicators of the full table in one pass: force index, ATR(10)
+    with TR[0] = H-L, EMAs 12/26, mass index, STC, stochastic RSI, PPO, PVO and PSAR."""
+    import pandas as pd
+
+    c = close
+    prev_c = np.concatenate([[np.nan], c[:-1]])
+    fi = ema_np(np.where(np.isnan(prev_c), 0.0, (c - prev_c) * volume), 13)
+    tr = np.where(
+        np.isnan(prev_c), high - low, np.maximum(high - low, np.maximum(np.abs(high - prev_c), np.abs(low - prev_c)))
+    )
+    atr10 = np.zeros(len(c))
+    prev = 0.0
+    for i in range(len(c)):
+        if idx[i] < 9 and i == idx[i]:
+            atr10[i] = 0.0
+        elif idx[i] == 9 and i == 9:
+            prev = float(tr[:10].mean())
+            atr10[i] = prev
+        else:
+            prev = tr[i] if i == 0 else (prev * 9 + tr[i]) / 10
+            atr10[i] = prev
+    ema12, ema26 = ema_np(c, 12), ema_np(c, 26)
+    rng = high - low
+    e1 = ema_np(rng, 9)
+    e2 = ema_np(e1, 9)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mass = pd.Series(e1 / e2).rolling(25, min_periods=1).sum().to_numpy()
+    m = ema_np(c, 23) - ema_np(c, 50)
+    k = _stoch(m, 10)
+    d = ema_np(np.asarray(fill_forward(k.tolist(), 0.0)), 3)
+    kd = _stoch(d, 10)
+    stc = ema_np(np.asarray(fill_forward(kd.tolist(), 0.0)), 3)
+    r = np.asarray(fill_forward(rsi(c, 14).tolist(), 50.0))
+    rs = pd.Series(r)
+    lo, hi = rs.rolling(14, min_periods=1).min().to_numpy(), rs.rolling(14, min_periods=1).max().to_numpy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        srsi = np.where(hi != lo, (r - lo) / np.where(hi != lo, hi - lo, 1.0), np.nan)
+    srsi = np.asarray(fill_forward(srsi.tolist(), 0.0))
+    srsi_k = pd.Series(srsi).rolling(3, min_periods=1).mean().to_numpy()
+    srsi_d = pd.Series(srsi_k).rolling(3, min_periods=1).mean().to_numpy()
+
+    def ppo_of(x):
+        f, s_ = ema_np(x, 12), ema_np(x, 26)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            line = np.where(s_ != 0, 100.0 * (f - s_) / np.where(s_ != 0, s_, 1.0), np.nan)
+        line = np.asarray(fill_forward(line.tolist(), 0.0))
+        sig = ema_np(line, 9)
+        return line, sig, line - sig
+
+    ppo, ppo_s, ppo_h = ppo_of(c)
+    pvo, pvo_s, pvo_h = ppo_of(volume)
+    up, dn, up_i, dn_i = psar(high, low, close)
+    return {
+        "volume_fi": fi,
+        "volatility_atr": atr10,
+        "trend_ema_fast": ema12,
+        "trend_ema_slow": ema26,
+        "trend_mass_index": np.nan_to_num(mass),
+        "trend_stc": stc,
+        "momentum_stoch_rsi": srsi,
+        "momentum_stoch_rsi_k": srsi_k,
+        "momentum_stoch_rsi_d": srsi_d,
+        "momentum_ppo": ppo,
+        "momentum_ppo_signal": ppo_s,
+        "momentum_ppo_hist": ppo_h,
+        "momentum_pvo": pvo,
+        "momentum_pvo_signal": pvo_s,
+        "momentum_pvo_hist": pvo_h,
+        "trend_psar_up": np.nan_to_num(up, nan=0.0),
+        "trend_psar_down": np.nan_to_num(dn, nan=0.0),
+        "trend_psar_up_indicator": up_i,
+        "trend_psar_down_indicator": dn_i,
+    }
