@@ -14,7 +14,7 @@ from tidemark.operators import bars as B
 from tidemark.operators import indicators
 from tidemark.operators import labels as LB
 from tidemark.operators.strategy import class_distribution, event_returns
-from tidemark.operators.validation import distinct_scores, probability_signal
+from tidemark.operators.validation import distinct_scores
 from tidemark.plans.series import ffill, index_series
 from tidemark.session import output_dir
 from tidemark.sources import tables
@@ -116,10 +116,13 @@ def scored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total strategy return of probability-threshold signals for every cell of a 20 x 20
     grid of buy and sell thresholds, with each instrument's best and worst cell."""
-    rows = scored_prices(spark, data_dir).select("symbol", "idx", "close", "prob")
-    signals = F.array(*[probability_signal(F.col("prob"), F.lit(b), F.lit(s)) for b, s in THRESHOLD_GRID])
-    rows = event_returns(rows.select("symbol", "idx", "close", signals.alias("signals")), ["symbol"])
-    return LB.grid_total_returns(rows, THRESHOLD_GRID, "buy", "sell")
+    rows = scored_prices(spark, data_dir).select(
+        "symbol", "idx", "close", F.get("prob", 1).alias("_pb"), F.get("prob", 2).alias("_ps")
+    )
+    rows = event_returns(rows, ["symbol"])
+    buys = sorted({b for b, _ in THRESHOLD_GRID})
+    sells = sorted({s for _, s in THRESHOLD_GRID})
+    return LB.grid_total_returns(rows, THRESHOLD_GRID, "buy", "sell", signal_fn=LB.threshold_signals(buys, sells))
 
 
 RESUME_AT = "2025-03-17 00:00:00"

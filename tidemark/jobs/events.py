@@ -246,3 +246,113 @@ tr AS (SELECT e.event_id, e.symbol, e.t0, e.t1, e.signal AS side,
 TRADE_RETURNS_SQL = "WITH " + _TRADES + """
 SELECT event_id, symbol, t0, t1, side, gross, gross - 2 * cost AS net, gross > 0 AS win FROM tr
 """
+
+# The default-parameter event backtest in DuckDB: trades, compounded account, daily
+# points and calendar.
+_BACKTEST = "WITH " + _TRADES + """,
+o AS (SELECT tr.*, cfg.capital, cfg.risk_fraction, gross > 0 AS win, gross - 2 * tr.cost AS net,
+        row_number() OVER (PARTITION BY symbol ORDER BY t0, event_id) AS trade_no,
+        1 + cfg.risk_fraction * (gross - 2 * tr.cost) AS f
+      FROM tr CROSS JOIN cfg),
+r AS (SELECT *, sum(CASE WHEN f <= 0 THEN 1 ELSE 0 END) OVER w AS nbad, product(f) OVER w AS prod
+      FROM o WINDOW w AS (PARTITION BY symbol ORDER BY trade_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ce AS (SELECT event_id, symbol, trade_no, t0, t1, side, win, capital,
+         CASE WHEN f <= 0 THEN 0.0 ELSE capital * prod END AS equity, f <= 0 AS ruined
+       FROM r WHERE nbad - CASE WHEN f <= 0 THEN 1 ELSE 0 END = 0),
+seed AS (SELECT symbol, min(t0) AS t FROM labeled_events GROUP BY symbol),
+pts AS (SELECT seed.symbol, seed.t, 0 AS o, cfg.capital AS equity FROM seed CROSS JOIN cfg
+        UNION ALL SELECT symbol, t1, trade_no, equity FROM ce),
+pd AS (SELECT *, CAST(t AS DATE) AS day,
+         row_number() OVER (PARTITION BY symbol, CAST(t AS DATE) ORDER BY t DESC, o DESC) AS rn FROM pts),
+cal AS (SELECT symbol, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+        FROM pd GROUP BY symbol),
+de AS (SELECT cal.symbol, cal.day, last_value(pd.equity IGNORE NULLS) OVER
+         (PARTITION BY cal.symbol ORDER BY cal.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+       FROM cal LEFT JOIN pd ON pd.symbol = cal.symbol AND pd.day = cal.day AND pd.rn = 1),
+dd AS (SELECT *, max(equity) OVER (PARTITION BY symbol ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+       FROM de),
+ddd AS (SELECT symbol, day, equity, CASE WHEN peak <> 0 THEN (equity - peak) / peak END AS drawdown FROM dd)
+"""
+
+COMPOUND_EQUITY_SQL = _BACKTEST + "SELECT event_id, symbol, CAST(trade_no AS BIGINT) AS trade_no, equity, ruined FROM ce"
+
+DAILY_EQUITY_SQL = _BACKTEST + "SELECT symbol, day, equity FROM de"
+
+DRAWDOWN_SQL = _BACKTEST + """
+SELECT symbol, day, equity, drawdown, min(drawdown) OVER (PARTITION BY symbol) AS max_drawdown FROM ddd
+"""
+
+DAILY_POSITIONS_SQL = _BACKTEST + """,
+pp AS (SELECT seed.symbol, seed.t, 0 AS n, 0 AS k, 0 AS position FROM seed
+       UNION ALL SELECT symbol, t0, trade_no, 0, side FROM ce
+       UNION ALL SELECT symbol, t1, trade_no, 1, 0 FROM ce),
+ppd AS (SELECT *, CAST(t AS DATE) AS day,
+          row_number() OVER (PARTITION BY symbol, CAST(t AS DATE) ORDER BY t DESC, n DESC, k DESC) AS rn FROM pp),
+pcal AS (SELECT symbol, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM ppd GROUP BY symbol)
+SELECT pcal.symbol, pcal.day, CAST(last_value(ppd.position IGNORE NULLS) OVER
+  (PARTITION BY pcal.symbol ORDER BY pcal.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS position
+FROM pcal LEFT JOIN ppd ON ppd.symbol = pcal.symbol AND ppd.day = pcal.day AND ppd.rn = 1
+"""
+
+EQUITY_KPIS_SQL = _BACKTEST + """,
+lr AS (SELECT *, coalesce(ln(equity / lag(equity) OVER (PARTITION BY symbol ORDER BY day)),
+                          CASE WHEN lag(equity) OVER (PARTITION BY symbol ORDER BY day) IS NULL THEN 0.0 END) AS d
+       FROM ddd),
+a AS (SELECT symbol, count(*) AS days, stddev_samp(d) AS s, avg(d) AS m, arg_max(equity, day) AS final_equity,
+        min(drawdown) AS max_drawdown FROM lr GROUP BY symbol),
+t AS (SELECT symbol, count(*) AS trades, count(*) FILTER (WHERE win) AS wins, bool_or(ruined) AS ruined FROM ce GROUP BY symbol)
+SELECT a.symbol, final_equity, final_equity / cfg.capital - 1 AS total_return,
+  CASE WHEN coalesce(t.ruined, false) THEN NULL WHEN s = 0 THEN 0.0 ELSE exp(252 * m) - 1 END AS ann_return,
+  CASE WHEN coalesce(t.ruined, false) THEN NULL WHEN s = 0 THEN 0.0 ELSE s * sqrt(252) END AS ann_vol,
+  CASE WHEN coalesce(t.ruined, false) THEN NULL WHEN s = 0 THEN 0.0 ELSE (exp(252 * m) - 1) / (s * sqrt(252)) END AS sharpe,
+  max_drawdown, CAST(coalesce(t.trades, 0) AS BIGINT) AS trades,
+  CASE WHEN coalesce(t.trades, 0) > 0 THEN 100.0 * t.wins / t.trades ELSE 0.0 END AS win_pct
+FROM a CROSS JOIN cfg LEFT JOIN t USING (symbol) WHERE days >= 2
+"""
+
+BUY_AND_HOLD_SQL = _BACKTEST + """,
+ev AS (SELECT symbol, t0, cfg.capital * exp(sum(coalesce(ln(close / lag_close), 0.0)) OVER
+         (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS value
+       FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY t0) AS lag_close FROM labeled_events) x CROSS JOIN cfg),
+b AS (SELECT de.symbol, de.day, coalesce((SELECT arg_max(ev.value, ev.t0) FROM ev WHERE ev.symbol = de.symbol
+        AND ev.t0 <= CAST(de.day AS TIMESTAMP)), cfg.capital) AS bnh, cfg.capital FROM de CROSS JOIN cfg)
+SELECT symbol, day, bnh, arg_max(bnh, day) OVER (PARTITION BY symbol) / capital - 1 AS bnh_return FROM b
+"""
+
+RETURN_RATIOS_SQL = "WITH " + _EVENT_R + """,
+p AS (SELECT *, last_value(CASE WHEN signal <> 0 THEN signal END IGNORE NULLS) OVER
+        (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS position FROM r),
+k AS (SELECT *, exp(position * r) - 1 AS x FROM p WHERE r IS NOT NULL AND position IS NOT NULL),
+c AS (SELECT *, product(1 + x) OVER w AS curve FROM k
+      WINDOW w AS (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+m AS (SELECT *, max(curve) OVER (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM c),
+a AS (SELECT symbol, count(*) AS n, arg_max(curve, t0) - 1 AS total, avg(x) AS mean, stddev_samp(x) AS sd,
+        stddev_samp(x) FILTER (WHERE x < 0) AS down, min((curve - peak) / peak) AS max_drawdown FROM m GROUP BY symbol),
+b AS (SELECT *, pow(1 + total, 252.0 / n) - 1 AS annual FROM a)
+SELECT symbol, total, annual,
+  CASE WHEN sd IS NULL OR sd = 0 THEN 0.0 ELSE mean / sd * sqrt(252) END AS sharpe,
+  CASE WHEN down IS NULL OR down = 0 THEN 0.0 ELSE mean / down * sqrt(252) END AS sortino,
+  max_drawdown, CASE WHEN max_drawdown = 0 THEN 0.0 ELSE annual / abs(max_drawdown) END AS calmar
+FROM b
+"""
+
+TRADE_STATS_SQL = "WITH " + _EVENT_R + """,
+p AS (SELECT *, last_value(CASE WHEN signal <> 0 THEN signal END IGNORE NULLS) OVER
+        (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS position FROM r),
+k AS (SELECT *, position * r AS strat FROM p WHERE r IS NOT NULL AND position IS NOT NULL),
+l AS (SELECT *, lag(position) OVER (PARTITION BY symbol ORDER BY t0) AS prev FROM k),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> position THEN 1 ELSE 0 END)
+        OVER (PARTITION BY symbol ORDER BY t0 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM l),
+tr AS (SELECT symbol, run, exp(sum(strat)) - 1 AS ret FROM g WHERE position <> 0 GROUP BY ALL),
+a AS (SELECT symbol, count(*) AS trades, count(*) FILTER (WHERE ret > 0) AS wins,
+        sum(ret) FILTER (WHERE ret > 0) AS sp, sum(ret) FILTER (WHERE ret < 0) AS sn,
+        avg(ret) FILTER (WHERE ret > 0) AS aw, avg(ret) FILTER (WHERE ret < 0) AS al FROM tr GROUP BY symbol),
+s AS (SELECT DISTINCT symbol FROM labeled_events)
+SELECT s.symbol, CAST(coalesce(trades, 0) AS BIGINT) AS trades, wins / trades AS win_rate,
+  CASE WHEN trades IS NULL THEN NULL WHEN sn IS NULL OR sn = 0 THEN 'infinity'::DOUBLE ELSE coalesce(sp, 0) / abs(sn) END AS profit_factor,
+  CASE WHEN trades IS NULL THEN NULL ELSE coalesce(aw, 0.0) END AS avg_win,
+  CASE WHEN trades IS NULL THEN NULL ELSE coalesce(al, 0.0) END AS avg_loss,
+  CASE WHEN trades IS NULL THEN NULL WHEN coalesce(al, 0.0) = 0 THEN 'infinity'::DOUBLE ELSE abs(coalesce(aw, 0.0) / al) END AS payoff
+FROM s LEFT JOIN a USING (symbol)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import features, indicators
+from tidemark.operators.strategy import event_returns
 from tidemark.sources import tables
 from tidemark.sources.series import CLOSE_ONLY, HLC, OHLCV, tick_series
 
@@ -90,8 +91,8 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1/5/25/50/75/95/99% quantiles of tick log returns per instrument."""
-    r = returns_series(spark, data_dir).filter(F.col("log_return").isNotNull())
-    return features.approx_quantiles(r, "log_return", [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
+    r = event_returns(close_series(spark, data_dir), ["symbol"]).filter(F.col("r").isNotNull())
+    return features.approx_quantiles(r, "r", [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
 
 
 def wilder_atr(spark: SparkSession, data_dir: str) -> DataFrame:

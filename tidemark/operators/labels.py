@@ -149,14 +149,16 @@ def best_and_worst(totals: DataFrame, a: str, b: str, key: str = KEY) -> DataFra
     )
 
 
-def _grid_chunk(pdf):
+def _grid_chunk(pdf, signal_fn=None):
     """Per cell, for one chunk of rows in order: the last non-zero signal, the sum of r
     over rows whose position comes from before the chunk (up to and including the first
     row with a non-zero signal), and the sum of position * r over the later rows."""
     import pandas as pd
 
     pdf = pdf.sort_values(IDX, kind="stable")
-    if "signals" in pdf.columns:
+    if signal_fn is not None:
+        sig = signal_fn(pdf)
+    elif "signals" in pdf.columns:
         sig = np.stack(pdf["signals"].to_numpy()).astype("float64")
     else:
         # Barrier cells from first-touch offsets (0 = never): profit wins ties.
@@ -190,8 +192,33 @@ def _grid_chunk(pdf):
     )
 
 
+def threshold_signals(buys: Sequence[float], sells: Sequence[float]):
+    """Numpy signals of every (buy, sell) cell, buy-major, from ``_pb`` and ``_ps`` (the
+    buy and sell probabilities): 1 if P(buy) > buy, else -1 if P(sell) > sell, else 0;
+    a missing probability gives no signal."""
+    bs = np.asarray(buys, dtype="float64")[None, :, None]
+    ss = np.asarray(sells, dtype="float64")[None, None, :]
+
+    def fn(pdf):
+        pb = pdf["_pb"].to_numpy(dtype="float64", na_value=np.nan)[:, None, None]
+        ps = pdf["_ps"].to_numpy(dtype="float64", na_value=np.nan)[:, None, None]
+        with np.errstate(invalid="ignore"):
+            buy = (pb > bs) | (np.isnan(pb) & False)
+            sig = np.where(np.isnan(pb), 0.0, np.where(buy, 1.0, np.where(ps > ss, -1.0, 0.0)))
+            sig = np.where(~np.isnan(pb) & ~buy & np.isnan(ps), 0.0, sig)
+        return np.broadcast_to(sig, (len(pdf), len(buys), len(sells))).reshape(len(pdf), -1)
+
+    return fn
+
+
 def grid_total_returns(
-    rows: DataFrame, cells: Sequence[tuple[float, float]], a: str, b: str, key: str = KEY, chunk: int = 100_000
+    rows: DataFrame,
+    cells: Sequence[tuple[float, float]],
+    a: str,
+    b: str,
+    key: str = KEY,
+    chunk: int = 100_000,
+    signal_fn=None,
 ) -> DataFrame:
     """Trade each cell's signals as held positions and return, per key and cell,
     total_return = exp(sum of position * r) - 1 over rows with a position and a return.
@@ -213,11 +240,14 @@ def grid_total_returns(
             T.StructField("within", T.DoubleType()),
         ]
     )
-    inputs = ["signals"] if "signals" in rows.columns else ["_u", "_d"]
+    if signal_fn is not None:
+        inputs = [c for c in rows.columns if c.startswith("_")]
+    else:
+        inputs = ["signals"] if "signals" in rows.columns else ["_u", "_d"]
     x = rows.select(
         F.col(key).alias(KEY), IDX, "r", *inputs, F.floor(F.col(IDX) / F.lit(chunk)).cast("long").alias("_chunk")
     )
-    parts = x.groupBy(KEY, "_chunk").applyInPandas(_grid_chunk, schema)
+    parts = x.groupBy(KEY, "_chunk").applyInPandas(lambda pdf: _grid_chunk(pdf, signal_fn), schema)
     w = Window.partitionBy(KEY, "cell").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_carry", F.last("last_signal", ignorenulls=True).over(w))
     totals = parts.groupBy(KEY, "cell").agg(
