@@ -325,3 +325,17 @@ SELECT tick_id, symbol, conv, base, span_a, span_b,
 FROM a
 """
 
+
+
+def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parabolic stop-and-reverse (step 0.02, cap 0.2) per tick: up and down stops and
+    the ticks where an up or down trend starts."""
+    s = indicators.parabolic_sar(ohlcv_series(spark, data_dir))
+    return s.select(
+        "tick_id",
+        "symbol",
+        "psar_up",
+        "psar_down",
+        (F.col("psar_up_start") == 1.0).alias("up_trend_start"),
+        (F.col("psar_down_start") == 1.0).alias("down_trend_start"),
+    )

@@ -332,3 +332,18 @@ def wilder_atr(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
         return recurrences.wilder_atr(high, low, close, idx, n)
 
     return _scan(series, key, ["high", "low", "close"], ["tr", "atr"], fn, 1.0 - 1.0 / n)
+
+
+def parabolic_sar(series: DataFrame, step: float = 0.02, cap: float = 0.2, key=KEY) -> DataFrame:
+    """Parabolic stop-and-reverse: ``psar_up`` / ``psar_down`` (the stop while the trend
+    is up / down, NULL otherwise) and flags on the rows where each trend starts.  The
+    recurrence runs per chunk after a long warm-up; trend reversals make chains from
+    different starts meet, so chunks agree with one pass except in pathological data."""
+
+    def fn(high, low, close, idx):
+        return recurrences.psar(high, low, close, step, cap)
+
+    return _scan(
+        series, key, ["high", "low", "close"], ["psar_up", "psar_down", "psar_up_start", "psar_down_start"], fn,
+        1.0 - (2.0 / 31) ** 2,
+    )
