@@ -171,3 +171,24 @@ def resume_dollar_bars(spark: SparkSession, data_dir: str, resume_at: str = RESU
     bars2.filter(~F.col("is_partial")).select(*CLOSED_BAR_COLUMNS).write.mode("append").parquet(bar_path)
     state2.write.mode("overwrite").parquet(f"{root}/state_run2")
     return spark.read.parquet(bar_path).select(*CLOSED_BAR_COLUMNS)
+
+
+def exclusive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-overlapping trades on ticks: ATR barrier labels (2.5 / 1.5 ATR, 24-tick ATR,
+    12 ticks) used as signals, each trade exiting at its barrier touch or time-out and
+    the next entry taken only after the exit.  The labels use later prices (hindsight),
+    as in the barrier grid.  One row per instrument: trades, win rate, profit factor and
+    compounded return."""
+    from tidemark.operators import trades as TR
+
+    s = tick_series(tables.ticks(spark, data_dir), HLC)
+    s = indicators.wilder_atr(s, 24)
+    s = LB.with_forward_path(s, 12)
+    s = LB.label_atr_path(s, F.lit(2.5), F.lit(1.5))
+    touched = F.transform(
+        F.col("_path"), lambda p: (p["close"] >= F.col("pt_level")) | (p["close"] <= F.col("sl_level"))
+    )
+    off = F.array_position(touched, True)
+    s = s.withColumn("exit_off", F.when(off > 0, off).otherwise(F.size("_path")).cast("long"))
+    s = s.select("symbol", "idx", "ts", "close", F.col("label").alias("signal"), "exit_off")
+    return TR.trade_summary(TR.exclusive_trades(s))
