@@ -16,7 +16,7 @@ from tidemark.operators import labels as LB
 from tidemark.operators.strategy import class_distribution, event_returns
 from tidemark.operators.validation import distinct_scores
 from tidemark.plans.series import ffill, index_series
-from tidemark.session import output_dir
+from tidemark.session import output_dir, spread_by
 from tidemark.sources import tables
 from tidemark.sources.series import CLOSE_ONLY, HLC, tick_series
 
@@ -41,7 +41,7 @@ def build_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar bars per instrument with its threshold, written partitioned by symbol and
     read back."""
     path = output_dir(spark, "dollar_bars")
-    dollar_bars(spark, data_dir).write.mode("overwrite").partitionBy("symbol").parquet(path)
+    spread_by(dollar_bars(spark, data_dir), "symbol", "bar_idx").write.mode("overwrite").partitionBy("symbol").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*BAR_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import strategy as S
-from tidemark.session import output_dir
+from tidemark.session import output_dir, spread_by
 from tidemark.sources import tables
 
 KEYS = ["symbol"]
@@ -164,7 +164,7 @@ def write_event_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labelled events partitioned by symbol, replacing the folder, and read back."""
     path = output_dir(spark, "labeled_events")
     ev = _events(spark, data_dir)
-    ev.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(path)
+    spread_by(ev, "symbol", "event_id").write.mode("overwrite").partitionBy("symbol").parquet(path)
     back = spark.read.schema(tables.LABELED_EVENTS).parquet(path)
     return back.select(*[f.name for f in tables.LABELED_EVENTS.fields])
 

@@ -217,7 +217,7 @@ def grid_total_returns(
     a: str,
     b: str,
     key: str = KEY,
-    chunk: int = 100_000,
+    chunk: int = 20_000,
     signal_fn=None,
 ) -> DataFrame:
     """Trade each cell's signals as held positions and return, per key and cell,
@@ -225,8 +225,9 @@ def grid_total_returns(
 
     ``rows`` carries ``key``, a dense ``idx``, the log return ``r`` (NULL on the first
     row) and ``signals``: one signal per cell, in ``cells`` order.  Each ``(key, chunk)``
-    of rows is handled for all cells at once in numpy; the position carried into a chunk
-    is the last non-zero signal of earlier chunks, a window over one row per chunk.
+    of rows is handled for all cells at once in numpy (``chunk`` rows x cells doubles,
+    32 MB per 10,000 rows of a 400-cell grid); the position carried into a chunk is the
+    last non-zero signal of earlier chunks, a window over one row per chunk.
     """
     from pyspark.sql import types as T
 

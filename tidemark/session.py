@@ -62,3 +62,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = ensure_checkpoint_dir(spark).rstrip("/") + "/tidemark-output"
     return f"{root.rstrip('/')}/{name}"
+
+
+def spread_by(df, key: str, row_id: str, buckets: int = 64):
+    """Repartition for a write partitioned by ``key`` without putting a hot key in one
+    task: rows go by ``key`` and a deterministic hash bucket of ``row_id``."""
+    from pyspark.sql import functions as F
+
+    return df.repartition(F.col(key), F.pmod(F.xxhash64(row_id), F.lit(buckets)))

@@ -1,11 +1,11 @@
 """Barrier labels emitted continuously from a trade-print stream.
 
-Released prints get per-instrument row numbers that continue across batches and are
-appended to a history table.  Each batch labels the events whose outcome became known
-with it (a barrier touched, or 12 later rows present) from the history tail plus the new
-rows: the tail is long enough (``TAIL`` rows) for the exponentially weighted volatility
-to forget its start to 1e-20 and for the 48-row breakout window, so the labels equal
-those computed over the whole history.
+Released prints get per-instrument row numbers that continue across batches.  Each
+batch labels the events whose outcome became known with it (a barrier touched, or 12
+later rows present) from the kept tail of earlier rows plus the new rows: the tail is
+long enough (``TAIL`` rows) for the exponentially weighted volatility to forget its
+start to 1e-20 and for the 48-row breakout window, so the labels equal those computed
+over the whole history.
 """
 
 from __future__ import annotations
@@ -22,44 +22,54 @@ LABEL_COLUMNS = ["tick_id", "symbol", "t0", "t1", "end_tick_id", "target_vol", "
 
 
 class BarrierLabeller:
-    """``foreachBatch`` handler: label breakout events once their outcome is known."""
+    """``foreachBatch`` handler: label breakout events once their outcome is known.
+
+    State per batch id is the tail of each instrument's kept ticks (at most ``TAIL``
+    rows with their running row numbers), so a batch reads state bounded by
+    ``TAIL`` x instruments, never the whole history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.history = f"{self.root}/history"
+        self.tail_path = f"{self.root}/tail"
         self.sink = f"{self.root}/labels"
 
-    def _history(self, upto: int | None) -> DataFrame | None:
-        if upto is None:
+    def _tail(self, prev: int | None) -> DataFrame | None:
+        if prev is None:
             return None
         try:
-            h = self.spark.read.parquet(self.history).filter(F.col("batch_id") <= upto)
+            t = self.spark.read.parquet(self.tail_path).filter(F.col("batch_id") == prev)
         except Exception:
             return None
-        return h.select("symbol", "gidx", "tick_id", "ts", "close")
+        return t.select("symbol", "gidx", "tick_id", "ts", "close")
 
     def __call__(self, released: DataFrame, batch_id: int, prev: int | None) -> None:
-        hist = self._history(prev)
+        tail = self._tail(prev)
         new = index_series(released.select("symbol", "tick_id", "ts", "close"), "symbol", ["ts", "tick_id"], idx="_i")
-        if hist is not None:
-            counts = hist.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+        if tail is not None:
+            counts = tail.groupBy("symbol").agg((F.max("gidx") + 1).alias("_n"))
         else:
             counts = self.spark.createDataFrame([], "symbol string, _n long")
         new = new.join(counts, "symbol", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)).cast("long"))
-        new = new.withColumn("gidx", F.col("_n") + F.col("_i"))
-        new.select("symbol", "gidx", "tick_id", "ts", "close", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
-            "overwrite"
-        ).partitionBy("batch_id").parquet(self.history)
+        new = new.withColumn("gidx", F.col("_n") + F.col("_i")).checkpoint(eager=True)
         touched = new.select("symbol", "_n").distinct()
         rows = new.select("symbol", "gidx", "tick_id", "ts", "close")
-        if hist is not None:
-            tail = hist.join(touched, "symbol").filter(F.col("gidx") >= F.col("_n") - TAIL).drop("_n")
-            rows = tail.unionByName(rows)
+        if tail is not None:
+            rows = tail.join(touched.select("symbol"), "symbol").unionByName(rows)
+            untouched = tail.join(touched.select("symbol"), "symbol", "left_anti")
+        else:
+            untouched = None
+        rows = rows.checkpoint(eager=True)
+        last = rows.groupBy("symbol").agg(F.max("gidx").alias("_last"))
+        keep = rows.join(last, "symbol").filter(F.col("gidx") > F.col("_last") - TAIL).drop("_last")
+        state = keep if untouched is None else keep.unionByName(untouched)
+        state.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
+            "batch_id"
+        ).parquet(self.tail_path)
         series = rows.withColumn(IDX, F.col("gidx"))
         labels = LB.triple_barrier(series, "tick_id", num_bars=NUM_BARS, with_steps=True)
-        total = rows.groupBy("symbol").agg(F.max("gidx").alias("_last"))
-        lab = labels.join(touched, "symbol").join(total, "symbol")
+        lab = labels.join(touched, "symbol").join(last, "symbol")
         known_now = (F.col("_hit_step") > 0) | (F.col("_last") - F.col("_gidx") >= NUM_BARS)
         prev_last = F.col("_n") - 1
         known_before = (F.col("_gidx") <= prev_last) & (
