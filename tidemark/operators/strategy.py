@@ -482,5 +482,4 @@ __all__ = [
     "class_distribution",
     "concurrency_points",
     "uniqueness_weights",
-    "Column",
 ]

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import tidemark
 from tidemark.session import ensure_checkpoint_dir
 
 # Ship the package to Python workers with each closure, so kernels import
