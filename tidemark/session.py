@@ -22,6 +22,7 @@ def local_session(app: str = "tidemark", cores: str = "*", shuffle_partitions: i
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.ansi.enabled", "true")
