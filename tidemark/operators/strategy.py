@@ -458,8 +458,13 @@ def uniqueness_weights(events: DataFrame, keys) -> DataFrame:
     end = c.select(*keys, F.col("point").alias("t1"), F.col("_su").alias("_su1"), F.col("_sk").alias("_sk1"))
     e = events.join(start, keys + ["t0"]).join(end, keys + ["t1"])
     e = e.withColumn("_w", div(F.col("_su1") - F.col("_su0"), (F.col("_sk1") - F.col("_sk0")).cast("double")))
-    mean_w = F.avg("_w").over(Window.partitionBy(*keys))
-    return e.withColumn("weight", F.coalesce(F.col("_w"), mean_w)).drop("_su0", "_sk0", "_su1", "_sk1", "_w")
+    # The fallback mean is an aggregate joined back, not a window over all of a
+    # series' events.
+    means = e.groupBy(*keys).agg(F.avg("_w").alias("_mean_w"))
+    e = e.join(means, keys, "left")
+    return e.withColumn("weight", F.coalesce(F.col("_w"), F.col("_mean_w"))).drop(
+        "_su0", "_sk0", "_su1", "_sk1", "_w", "_mean_w"
+    )
 
 
 __all__ = [
