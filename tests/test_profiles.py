@@ -183,3 +183,23 @@ def test_threshold_grid_brute_force(spark):
         sig = [1 if p[1] > buy else (-1 if p[2] > sell else 0) for p in s["prob"]]
         want = grid_total(s["close"].to_numpy(), sig)
         assert np.isclose(mine.loc[(buy, sell), "total_return"], want, rtol=1e-9, atol=1e-12)
+
+
+def test_zone_free_under_another_session_zone(spark):
+    """Delays and candle times do not depend on the session time zone (the data spans a
+    daylight-saving change in New York)."""
+    from conftest import assert_same, duck
+
+    d = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(CL.feed_quality_report(spark, d), duck(d), CL.FEED_QUALITY_REPORT_SQL, ["symbol", "day"])
+        got = CL.ingest_candle_files(spark, d).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = CL.ingest_candle_files(spark, d).toPandas()
+    key = ["split", "symbol", "bar_idx"]
+    pd.testing.assert_frame_equal(
+        got.sort_values(key).reset_index(drop=True), want.sort_values(key).reset_index(drop=True)
+    )

@@ -56,7 +56,9 @@ def parse_timestamp(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, with a T for the blank or without seconds; else NULL."""
     norm = F.regexp_replace(text, "T", " ")
     norm = F.when(F.length(norm) == 16, F.concat(norm, F.lit(":00"))).otherwise(norm)
-    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # A wall-clock parse that never passes through the session time zone, so a
+    # daylight-saving gap cannot move or drop a candle; invalid dates give NULL.
+    parsed = norm.try_cast("timestamp_ntz")
     return F.when(text.rlike(DATE_PATTERN), parsed)
 
 
@@ -122,7 +124,8 @@ def feed_quality(ticks: DataFrame, late_seconds: float = 60.0) -> DataFrame:
     """Per symbol and day of ts: rows delivered, distinct ticks, repeats, bad ticks, late
     ticks and the largest delay."""
     t = ticks.filter(F.col("ts").isNotNull())
-    delay = F.unix_micros(F.col("recv_ts").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    # Wall-clock difference of two zone-less timestamps, independent of the session zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("recv_ts"))
     per_tick = t.groupBy("symbol", F.to_date("ts").alias("day"), "tick_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.first(tick_rule().isNotNull()).alias("_bad"),
