@@ -49,13 +49,18 @@ def triple_barrier(
     ``with_steps`` adds the event's ``_gidx`` (its ``idx``), ``_hit_step`` (1-based step of
     the touching row, 0 if none) and ``_path_len``.
     """
-    s = features.log_returns(series, out="log_return", key=key)
-    s = features.breakout_flags(s, short, long, key=key)
-
-    def ratio_return(h, w):
-        return h.withColumn("_r", F.log(div(F.col("close"), F.lag("close").over(w))))
-
-    s = chunked_windows(s, key, ratio_return, before=1)
+    def backward(h, w):
+        prev = F.lag("close").over(w)
+        h = h.withColumn("log_return", F.log("close") - F.log(prev)).withColumn("_r", F.log(div(F.col("close"), prev)))
+        vols = []
+        for n in (short, long):
+            f = w.rowsBetween(-(n - 1), 0)
+            vols.append(F.when(F.count("log_return").over(f) == n, F.stddev_samp("log_return").over(f)))
+        h = h.withColumn("_up", F.coalesce(vols[0] > vols[1], F.lit(False)))
+        return h.withColumn("is_event", F.col("_up") & ~F.coalesce(F.lag("_up").over(w), F.lit(False))).drop("_up")
+
+    # Returns, both volatility windows and the breakout flag in one window pass.
+    s = chunked_windows(series, key, backward, before=long + 1)
     s = features.ewm_volatility(s, span, col="_r", out="target_vol", key=key)
     end_col = f"end_{id_col}"
 
