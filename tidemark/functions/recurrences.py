@@ -3,7 +3,7 @@
 Each kernel takes numpy arrays in series order plus the global row index ``idx`` and
 returns numpy arrays.  A chunk normally starts with warm-up rows copied from the
 previous chunk; when its first row has ``idx == 0`` it is the true start of the series
-and the published seeding rules apply exactly.  Undefined values are NaN here and
+and the documented seeding rules apply exactly.  Undefined values are NaN here and
 become NULL in Spark.
 """
 

@@ -1,6 +1,6 @@
 """Per-bar feature and training tables built from ticks.
 
-``feature_table`` is the chain of the published pipeline on dollar bars: the 86
+``feature_table`` is the per-bar model input chain on dollar bars: the 86
 indicators, log returns, the fractionally differenced close, wavelet coefficients of
 four columns, lags of four columns, then the price and volume fields dropped and every
 incomplete row removed.  ``training_set`` labels volatility breakouts on those rows with

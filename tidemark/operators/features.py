@@ -92,7 +92,7 @@ def frac_diff_weights(d: float = 0.4, threshold: float = 1e-4) -> list[float]:
 def frac_diff(series: DataFrame, d: float = 0.4, threshold: float = 1e-4, col: str = "close", out: str | None = None, key=KEY) -> DataFrame:
     """Fixed-width fractionally differenced ``col``: sum of wk * x(i-k) over the weights.
 
-    Rows before the window is full get 0.0, as the published pipeline keeps them.
+    Rows before the window is full get 0.0 (kept, not dropped, so later steps see them).
     """
     out = out or f"{col}_ffd"
     w = frac_diff_weights(d, threshold)
@@ -109,7 +109,7 @@ def frac_diff(series: DataFrame, d: float = 0.4, threshold: float = 1e-4, col: s
     return chunked_windows(series, key, build, before=width - 1)
 
 
-# Daubechies-4 (eight-tap) low-pass decomposition filter, as published.
+# Daubechies-4 (eight-tap) low-pass decomposition filter coefficients (Daubechies 1988).
 DB4_LO = [
     -0.010597401785069032,
     0.0328830116668852,
@@ -124,10 +124,10 @@ DB4_HI = [(-1) ** (j + 1) * DB4_LO[7 - j] for j in range(8)]
 
 
 def wavelet_features(series: DataFrame, col: str = "close", key=KEY) -> DataFrame:
-    """One-level db4 DWT of ``col`` with symmetric edges, placed the published way.
+    """One-level db4 DWT of ``col`` with symmetric edges, coefficient k placed on row k.
 
     Coefficient k lands on row k (rows past the last coefficient repeat it), although it
-    reads the series up to row 2k+1: the published pipeline looks ahead here.  Symbols
+    reads the series up to row 2k+1, so this feature looks ahead.  Symbols
     with fewer than 8 rows get NULL.
     """
     ca, cd = f"{col}_cA", f"{col}_cD"

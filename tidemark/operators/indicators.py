@@ -4,7 +4,7 @@ Each function takes a series with ``symbol``, ``idx`` (dense per-symbol ordinal)
 the open, high, low, close and volume columns, and returns it with the indicator's
 columns added.  Windows count rows and start with partial windows.  Values that are
 undefined (a zero denominator) take the last defined earlier value of the symbol, else a
-neutral default, as the published indicator library does with ``fillna``.
+neutral default, so every row has a value.
 
 Bounded windows are built-in window functions per ``(symbol, chunk)``; true
 recurrences (Wilder and exponential smoothing, KAMA) run as Arrow-batched pandas per

@@ -1,6 +1,6 @@
 """Ordered per-instrument series laid out for parallel execution.
 
-The reference computations are row-ordered per instrument: windows count rows,
+These computations are row-ordered per instrument: windows count rows,
 recurrences run from the first row and warm-up rules name row numbers.  A plain
 ``Window.partitionBy("symbol")`` would put each instrument in one task, and an
 instrument may hold a third of all rows.  This module therefore
