@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import bars as B
 from tidemark.operators import indicators
 from tidemark.operators import labels as LB
+from tidemark.operators import trades as TR
 from tidemark.operators.strategy import class_distribution, event_returns
 from tidemark.operators.validation import distinct_scores
 from tidemark.plans.series import ffill, index_series
@@ -41,7 +42,8 @@ def build_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar bars per instrument with its threshold, written partitioned by symbol and
     read back."""
     path = output_dir(spark, "dollar_bars")
-    spread_by(dollar_bars(spark, data_dir), "symbol", "bar_idx").write.mode("overwrite").partitionBy("symbol").parquet(path)
+    bars = spread_by(dollar_bars(spark, data_dir), "symbol", "bar_idx")
+    bars.write.mode("overwrite").partitionBy("symbol").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*BAR_COLUMNS)
 
@@ -179,8 +181,6 @@ def exclusive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     the next entry taken only after the exit.  The labels use later prices (hindsight),
     as in the barrier grid.  One row per instrument: trades, win rate, profit factor and
     compounded return."""
-    from tidemark.operators import trades as TR
-
     s = tick_series(tables.ticks(spark, data_dir), HLC)
     s = indicators.wilder_atr(s, 24)
     s = LB.with_forward_path(s, 12)
