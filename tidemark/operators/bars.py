@@ -228,7 +228,18 @@ def _tag(pdf: pd.DataFrame) -> pd.DataFrame:
             bar += 1
             acc = 0.0
     return pd.DataFrame(
-        {KEY: pdf[KEY], "tick_id": pdf["tick_id"], IDX: idx, "bar_idx": bar_no, "closes": closes, "bar_dv": bar_dv}
+        {
+            KEY: pdf[KEY],
+            "tick_id": pdf["tick_id"],
+            IDX: idx,
+            "bar_idx": bar_no,
+            "closes": closes,
+            "bar_dv": bar_dv,
+            "ts": pdf["ts"],
+            "close": pdf["close"],
+            "volume": pdf["volume"],
+            "_fresh": pdf["_fresh"],
+        }
     )
 
 
@@ -240,17 +251,24 @@ TAGS = T.StructType(
         T.StructField("bar_idx", T.LongType()),
         T.StructField("closes", T.BooleanType()),
         T.StructField("bar_dv", T.DoubleType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("_fresh", T.BooleanType()),
     ]
 )
 
 
 def tag_bars(series: DataFrame) -> DataFrame:
-    """Tag each tick of an indexed series (``symbol``, ``idx``, ``dv``, ``threshold`` and
-    the starting state ``_fresh``, ``_acc0``, ``_bars0``) with the bar it adds to
-    (``bar_idx``), whether it closes it and the bar's dollar volume after it (``bar_dv``)."""
+    """Tag each tick of an indexed series (``symbol``, ``idx``, ``dv``, ``threshold``, the
+    starting state ``_fresh``, ``_acc0``, ``_bars0`` and ``ts``, ``close``, ``volume``) with
+    the bar it adds to (``bar_idx``), whether it closes it and the bar's dollar volume
+    after it (``bar_dv``); the tick fields are passed through."""
     size = chunk_rows(series)
     s = series.withColumn(CHUNK, F.floor(F.col(IDX) / F.lit(size)).cast("long"))
-    narrow = s.select(KEY, CHUNK, IDX, "tick_id", "dv", "threshold", "_fresh", "_acc0", "_bars0")
+    narrow = s.select(
+        KEY, CHUNK, IDX, "tick_id", "dv", "threshold", "_fresh", "_acc0", "_bars0", "ts", "close", "volume"
+    )
     summaries = narrow.groupBy(KEY, CHUNK).applyInPandas(_summarise, SUMMARY)
     carries = summaries.groupBy(KEY).applyInPandas(_chain_chunks, CARRY)
     tagged_in = narrow.join(carries, [KEY, CHUNK])
@@ -301,7 +319,8 @@ def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None
     )
     s = index_series(s, KEY, ["ts", "tick_id"])
     tags = tag_bars(s)
-    t = s.select(KEY, IDX, "tick_id", "ts", "close", "volume", "_fresh").join(tags.drop("tick_id"), [KEY, IDX])
+    # The replay passes the tick fields through, so no join back to the ticks is needed.
+    t = tags
     first_open = F.col("_fresh") & (F.col(IDX) == 0)
     null_d, null_t = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ntz")
     adds = t.filter(~first_open).select(
