@@ -70,10 +70,9 @@ def ewm_volatility(series: DataFrame, span: int = 30, col: str = "log_return", o
     def kernel(pdf):
         return {out: recurrences.ewm_std(pdf[col].to_numpy(dtype="float64", na_value=float("nan")), span)}
 
-    res = scan_chunks(
-        series.select(key, IDX, col), key, kernel, [T.StructField(out, T.DoubleType())], before=before
+    return scan_chunks(
+        series, key, kernel, [T.StructField(out, T.DoubleType())], before=before, pass_through=series.columns
     )
-    return series.join(res, [key, IDX])
 
 
 def frac_diff_weights(d: float = 0.4, threshold: float = 1e-4) -> list[float]:

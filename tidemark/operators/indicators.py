@@ -265,9 +265,8 @@ def _scan(series: DataFrame, key, inputs: list[str], outs: list[str], fn, decay:
             res = (res,)
         return dict(zip(outs, res))
 
-    narrow = series.select(key, IDX, *inputs)
-    res = scan_chunks(narrow, key, kernel, fields, before=warmup_rows(decay))
-    return series.join(res.drop(*[c for c in inputs if c not in (key, IDX)]), [key, IDX])
+    # The series' columns ride through the Arrow batches, so no join back is needed.
+    return scan_chunks(series, key, kernel, fields, before=warmup_rows(decay), pass_through=series.columns)
 
 
 def rsi(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
