@@ -66,7 +66,9 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def spread_by(df, key: str, row_id: str, buckets: int = 64):
-    """Repartition for a write partitioned by ``key`` without putting a hot key in one
-    task: rows go by ``key`` and a deterministic hash bucket of ``row_id``."""
-    return df.repartition(F.col(key), F.pmod(F.xxhash64(row_id), F.lit(buckets)))
+def spread_by(df, key: str, row_id: str, partitions: int | None = None):
+    """Repartition for a write partitioned by ``key``: contiguous ranges of
+    ``(key, row_id)``, so a hot key is split over many writer tasks while small keys share
+    one, and each task writes few files."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(key), F.col(row_id))
