@@ -69,7 +69,7 @@ def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakout_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks where 12-tick volatility first rises above 48-tick volatility."""
-    s = features.breakout_flags(returns_series(spark, data_dir))
+    s = features.breakout_flags(close_series(spark, data_dir))
     return s.filter("is_event").select("tick_id", "symbol", "ts")
 
 

@@ -198,18 +198,23 @@ def _finite_or_zero(c):
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(math.inf)), F.lit(0.0)).otherwise(c)
 
 
-def breakout_flags(series: DataFrame, short: int = 12, long: int = 48, key=KEY) -> DataFrame:
-    """``is_event``: short volatility rises above long volatility on this row (it was not
-    above on the previous row; missing volatility counts as not above)."""
-    v = rolling_volatility(series, (short, long), key=key)
-    up = F.coalesce(F.col(f"vol_{short}") > F.col(f"vol_{long}"), F.lit(False))
+def breakout_flags(series: DataFrame, short: int = 12, long: int = 48, key=KEY, price: str = "close") -> DataFrame:
+    """``is_event``: short volatility of ``ln(price) - ln(previous price)`` rises above
+    long volatility on this row (it was not above on the previous row; missing volatility
+    counts as not above).  Returns, both windows and the flag take one window pass."""
 
     def build(h, w):
-        h = h.withColumn("_up", up)
-        prev = F.coalesce(F.lag("_up").over(w), F.lit(False))
-        return h.withColumn("is_event", F.col("_up") & ~prev).drop("_up")
+        h = h.withColumn("_lr", F.log(price) - F.log(F.lag(price).over(w)))
+        vols = []
+        for n in (short, long):
+            f = w.rowsBetween(-(n - 1), 0)
+            vols.append(F.when(F.count("_lr").over(f) == n, F.stddev_samp("_lr").over(f)))
+        h = h.withColumn("_up", F.coalesce(vols[0] > vols[1], F.lit(False)))
+        return h.withColumn("is_event", F.col("_up") & ~F.coalesce(F.lag("_up").over(w), F.lit(False))).drop(
+            "_up", "_lr"
+        )
 
-    return chunked_windows(v, key, build, before=1)
+    return chunked_windows(series, key, build, before=long + 1)
 
 
 def approx_quantiles(
