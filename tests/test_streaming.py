@@ -19,13 +19,17 @@ from test_formulas import ewm_loop
 LATE = pd.Timedelta(minutes=10)
 
 
-def kept_ticks(ticks: pd.DataFrame) -> pd.DataFrame:
+def kept_ticks(ticks: pd.DataFrame, keep=None) -> pd.DataFrame:
     """Drop ticks whose ts is more than ten minutes before the largest ts of earlier
-    arrivals (arrival order recv_ts, tick_id), then repeated tick_ids."""
+    arrivals (arrival order recv_ts, tick_id), then repeated tick_ids; ``keep`` selects the
+    ticks retained, all arrivals counting toward the largest ts."""
     t = ticks.sort_values(["recv_ts", "tick_id"], kind="stable").reset_index(drop=True)
     prior = t["ts"].cummax().shift(1)
     late = prior.notna() & (t["ts"] < prior - LATE)
-    return t[~late.to_numpy()].drop_duplicates("tick_id")
+    mask = ~late.to_numpy()
+    if keep is not None:
+        mask &= keep(t).to_numpy()
+    return t[mask].drop_duplicates("tick_id")
 
 
 def split_feed(folder: str, parts: int) -> str:
@@ -91,8 +95,9 @@ def test_stream_barrier_labels(spark, parts):
     folder = "sf0.001"
     d = data_dir(folder) if parts == 1 else split_feed(folder, parts)
     t = pd.read_parquet(f"{data_dir(folder)}/ticks.parquet")
-    t = t[t["ts"].notna() & t["close"].notna() & (t["close"] > 0)]
-    want = label_loop(kept_ticks(t)).sort_values("tick_id").reset_index(drop=True)
+    t = t[t["ts"].notna()]
+    kept = kept_ticks(t, lambda x: x["close"].notna() & (x["close"] > 0))
+    want = label_loop(kept).sort_values("tick_id").reset_index(drop=True)
     got = ST.stream_barrier_labels(spark, d).toPandas().sort_values("tick_id").reset_index(drop=True)
     assert len(got) == len(want)
     assert (got["tick_id"].to_numpy() == want["tick_id"].to_numpy()).all()

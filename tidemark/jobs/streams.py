@@ -80,7 +80,13 @@ def stream_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def valid(batch: DataFrame) -> DataFrame:
         return batch.filter(F.col("ts").isNotNull() & present("close") & (F.col("close") > 0))
 
+    def arrivals(batch: DataFrame) -> DataFrame:
+        # Every print with an event time counts toward the largest time seen.
+        return batch.filter(F.col("ts").isNotNull())
+
     labeller = BarrierLabeller(spark, root)
-    feed = OrderedFeed(spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close"], labeller)
+    feed = OrderedFeed(
+        spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close"], labeller, arrivals=arrivals
+    )
     _run(spark, tick_stream(spark, data_dir), root, feed)
     return spark.read.parquet(labeller.sink).select(*LABEL_COLUMNS)

@@ -29,7 +29,8 @@ META = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max
 class OrderedFeed:
     """Late-tick filter, de-duplication and watermark release for a stream of prints.
 
-    ``valid`` selects the prints that take part (and is applied first); ``columns`` are
+    ``valid`` selects the prints that are kept; ``arrivals`` (default: the same) selects
+    the prints whose event time counts toward the largest time seen.  ``columns`` are
     the columns kept in the buffer and handed to ``handler(released, batch_id, previous
     batch_id)``, which keeps its own state versioned by batch id.
     """
@@ -42,10 +43,13 @@ class OrderedFeed:
         columns: list[str],
         handler: Callable[[DataFrame, int, int | None], None],
         lateness_seconds: int = 600,
+        arrivals: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.valid = valid
+        # Prints whose event time counts toward the largest time seen (default: the kept ones).
+        self.arrivals = arrivals
         self.columns = columns
         self.handler = handler
         self.lateness = lateness_seconds
@@ -76,7 +80,14 @@ class OrderedFeed:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prev, max_ts = self._previous(batch_id)
-        rows = self.valid(batch).select(*self.columns, "recv_ts")
+        if self.arrivals is None:
+            rows = self.valid(batch).withColumn("_keep", F.lit(True))
+        else:
+            keep_ids = self.valid(batch).select("tick_id").distinct().withColumn("_keep", F.lit(True))
+            rows = self.arrivals(batch).join(keep_ids, "tick_id", "left").withColumn(
+                "_keep", F.coalesce(F.col("_keep"), F.lit(False))
+            )
+        rows = rows.select(*self.columns, "recv_ts", "_keep")
         schema = T.StructType([f for f in rows.schema.fields if f.name in self.columns])
         buffer = self._buffer(prev, schema)
         state_max = F.lit(max_ts).cast("timestamp_ntz")
@@ -84,7 +95,7 @@ class OrderedFeed:
         ordered = running(ordered, [], {"_seen": ("max", "ts")})
         prior = F.greatest(F.col("_seen"), state_max)
         late = F.col("ts") < prior - F.make_dt_interval(secs=F.lit(self.lateness))
-        kept = ordered.filter(~late).select(*self.columns)
+        kept = ordered.filter(F.col("_keep") & ~late).select(*self.columns)
         pool = buffer.unionByName(kept).dropDuplicates(["tick_id"]).checkpoint(eager=True)
         new_max = rows.agg(F.max("ts")).collect()[0][0]
         if max_ts is not None and (new_max is None or max_ts > new_max):
