@@ -12,17 +12,6 @@ from tidemark.plans.series import CHUNK_CONF
 
 from conftest import data_dir, duck
 
-BAR_THRESHOLD_SQL = """
-WITH v AS (SELECT DISTINCT ON (tick_id) tick_id, symbol, close * volume AS dv FROM ticks
-           WHERE ts IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL AND NOT isnan(close)
-             AND NOT isnan(volume) AND close > 0 AND volume >= 0),
-a AS (SELECT symbol, count(*) AS n_ticks, sum(dv) AS total_dv, sum(dv) / count(*) AS mean_dv FROM v GROUP BY symbol)
-SELECT a.*, CASE WHEN i.dollar_threshold IS NOT NULL THEN i.dollar_threshold
-                 WHEN i.desired_num_bars IS NOT NULL THEN total_dv / i.desired_num_bars ELSE 1.5 * mean_dv END AS threshold,
-       CASE WHEN i.dollar_threshold IS NOT NULL THEN 'explicit' WHEN i.desired_num_bars IS NOT NULL THEN 'bar_count'
-            ELSE 'mean' END AS source
-FROM a LEFT JOIN instruments i USING (symbol)
-"""
 
 
 def valid_ticks(folder: str) -> pd.DataFrame:
@@ -76,7 +65,7 @@ def test_bar_threshold_matches_sql(spark, folder):
     from conftest import assert_same
 
     d = data_dir(folder)
-    assert_same(BJ.bar_threshold(spark, d), duck(d), BAR_THRESHOLD_SQL, ["symbol"])
+    assert_same(BJ.bar_threshold(spark, d), duck(d), BJ.BAR_THRESHOLD_SQL, ["symbol"])
 
 
 @pytest.mark.parametrize("folder,chunk", [("sf0.001", None), ("odd", "50")])
