@@ -71,3 +71,22 @@ MORE = [
 def test_landing_job_matches_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-9, abs_=1e-9)
+
+
+EXTRA = [
+    ("bollinger_bands", T.bollinger_bands, T.BOLLINGER_BANDS_SQL, ["tick_id"]),
+    ("keltner_channel", T.keltner_channel, T.KELTNER_CHANNEL_SQL, ["tick_id"]),
+    ("chaikin_money_flow", T.chaikin_money_flow, T.CHAIKIN_MONEY_FLOW_SQL, ["tick_id"]),
+    ("money_flow_index", T.money_flow_index, T.MONEY_FLOW_INDEX_SQL, ["tick_id"]),
+    ("stochastic_oscillator", T.stochastic_oscillator, T.STOCHASTIC_OSCILLATOR_SQL, ["tick_id"]),
+    ("ultimate_oscillator", T.ultimate_oscillator, T.ULTIMATE_OSCILLATOR_SQL, ["tick_id"]),
+    ("describe_columns", CL.describe_columns, CL.DESCRIBE_COLUMNS_SQL, ["symbol", "column_name"]),
+    ("correlation_matrix", CL.correlation_matrix, CL.CORRELATION_MATRIX_SQL, ["symbol", "col_a", "col_b"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", EXTRA, ids=[c[0] for c in EXTRA])
+def test_more_jobs_match_sql(spark, folder, name, job, sql, key):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)

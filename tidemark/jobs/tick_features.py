@@ -339,3 +339,70 @@ def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("psar_up_start") == 1.0).alias("up_trend_start"),
         (F.col("psar_down_start") == 1.0).alias("down_trend_start"),
     )
+
+_FILL = "OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+BOLLINGER_BANDS_SQL = OHLCV_SERIES_SQL + """,
+b AS (SELECT *, avg(close) OVER w AS bbm, stddev_pop(close) OVER w AS sd FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+c AS (SELECT *, bbm + 2 * sd AS bbh, bbm - 2 * sd AS bbl FROM b),
+d AS (SELECT *, CASE WHEN bbh <> bbl THEN (close - bbl) / (bbh - bbl) END AS raw FROM c)
+SELECT tick_id, symbol, bbm, bbh, bbl, CASE WHEN bbm <> 0 THEN 100 * (bbh - bbl) / bbm END AS bbw,
+  coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS bbp,
+  CASE WHEN close > bbh THEN 1.0 ELSE 0.0 END AS bbhi, CASE WHEN close < bbl THEN 1.0 ELSE 0.0 END AS bbli
+FROM d
+"""
+
+KELTNER_CHANNEL_SQL = OHLCV_SERIES_SQL + """,
+k AS (SELECT *, avg((high + low + close) / 3) OVER w AS kcc, avg((4 * high - 2 * low + close) / 3) OVER w AS kch,
+        avg((-2 * high + 4 * low + close) / 3) OVER w AS kcl FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, CASE WHEN kch <> kcl THEN (close - kcl) / (kch - kcl) END AS raw FROM k)
+SELECT tick_id, symbol, kcc, kch, kcl, CASE WHEN kcc <> 0 THEN 100 * (kch - kcl) / kcc END AS kcw,
+  coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS kcp,
+  CASE WHEN close > kch THEN 1.0 ELSE 0.0 END AS kchi, CASE WHEN close < kcl THEN 1.0 ELSE 0.0 END AS kcli
+FROM d
+"""
+
+CHAIKIN_MONEY_FLOW_SQL = OHLCV_SERIES_SQL + """,
+c AS (SELECT *, sum(CASE WHEN high = low THEN 0.0 ELSE ((close - low) - (high - close)) / (high - low) END * volume) OVER w AS mv,
+        sum(volume) OVER w AS v FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, CASE WHEN v <> 0 THEN mv / v END AS raw FROM c)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS cmf FROM d
+"""
+
+MONEY_FLOW_INDEX_SQL = OHLCV_SERIES_SQL + """,
+tpx AS (SELECT *, (high + low + close) / 3 AS tp, lag((high + low + close) / 3) OVER (PARTITION BY symbol ORDER BY i) AS ptp FROM s),
+f AS (SELECT *, sum(CASE WHEN tp > ptp THEN tp * volume ELSE 0.0 END) OVER w AS p,
+        sum(CASE WHEN tp < ptp THEN tp * volume ELSE 0.0 END) OVER w AS n FROM tpx
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, CASE WHEN n = 0 AND p > 0 THEN 100.0 WHEN n <> 0 AND 1 + p / n <> 0 THEN 100 - 100 / (1 + p / n) END AS raw FROM f)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 50.0) AS mfi FROM d
+"""
+
+STOCHASTIC_OSCILLATOR_SQL = OHLCV_SERIES_SQL + """,
+h AS (SELECT *, max(high) OVER w AS hh, min(low) OVER w AS ll FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, CASE WHEN hh <> ll THEN 100 * (close - ll) / (hh - ll) END AS raw FROM h),
+f AS (SELECT *, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 50.0) AS stoch FROM d)
+SELECT tick_id, symbol, stoch,
+  avg(stoch) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS stoch_signal
+FROM f
+"""
+
+ULTIMATE_OSCILLATOR_SQL = OHLCV_SERIES_SQL + """,
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY i) AS pc FROM s),
+b AS (SELECT *, close - least(low, coalesce(pc, low)) AS bp,
+        greatest(high, coalesce(pc, high)) - least(low, coalesce(pc, low)) AS tr FROM p),
+r AS (SELECT *,
+  sum(bp) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS b7,
+  sum(tr) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS t7,
+  sum(bp) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS b14,
+  sum(tr) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS t14,
+  sum(bp) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS b28,
+  sum(tr) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS t28 FROM b),
+d AS (SELECT *, CASE WHEN t7 <> 0 AND t14 <> 0 AND t28 <> 0
+        THEN 100 * (4 * b7 / t7 + 2 * b14 / t14 + b28 / t28) / 7 END AS raw FROM r)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 50.0) AS uo FROM d
+"""
