@@ -90,3 +90,17 @@ EXTRA = [
 def test_more_jobs_match_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)
+
+
+LISTS = [
+    ("frac_diff", T.frac_diff, T.FRAC_DIFF_SQL, ["tick_id"]),
+    ("aroon", T.aroon, T.AROON_SQL, ["tick_id"]),
+    ("commodity_channel_index", T.commodity_channel_index, T.COMMODITY_CHANNEL_INDEX_SQL, ["tick_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", LISTS, ids=[c[0] for c in LISTS])
+def test_list_jobs_match_sql(spark, folder, name, job, sql, key):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)

@@ -406,3 +406,34 @@ d AS (SELECT *, CASE WHEN t7 <> 0 AND t14 <> 0 AND t28 <> 0
         THEN 100 * (4 * b7 / t7 + 2 * b14 / t14 + b28 / t28) / 7 END AS raw FROM r)
 SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 50.0) AS uo FROM d
 """
+
+# Weights of the fractional difference, oldest first, from the same rule as the job.
+_FFD_WEIGHTS = "[" + ", ".join(repr(w) for w in reversed(features.frac_diff_weights())) + "]"
+
+FRAC_DIFF_SQL = """
+WITH t AS (SELECT DISTINCT tick_id, symbol, ts, close FROM ticks
+           WHERE ts IS NOT NULL AND close IS NOT NULL AND NOT isnan(close) AND close > 0),
+s AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS i FROM t),
+h AS (SELECT *, list(close) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 281 PRECEDING AND CURRENT ROW) AS xs FROM s)
+SELECT tick_id, symbol,
+  CASE WHEN i >= 281 THEN list_sum(list_transform(list_zip(xs, """ + _FFD_WEIGHTS + """::DOUBLE[]), lambda z: z[1] * z[2]))
+       ELSE 0.0 END AS close_ffd
+FROM h
+"""
+
+AROON_SQL = OHLCV_SERIES_SQL + """,
+h AS (SELECT *, list(high) OVER w AS hs, list(low) OVER w AS ls FROM s
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 25 PRECEDING AND CURRENT ROW)),
+a AS (SELECT *, 4.0 * (25 - (len(hs) - list_position(hs, list_max(hs)))) AS aroon_up,
+        4.0 * (25 - (len(ls) - list_position(ls, list_min(ls)))) AS aroon_down FROM h)
+SELECT tick_id, symbol, aroon_up, aroon_down, aroon_up - aroon_down AS aroon_ind FROM a
+"""
+
+COMMODITY_CHANNEL_INDEX_SQL = OHLCV_SERIES_SQL + """,
+p AS (SELECT *, (high + low + close) / 3 AS tp FROM s),
+h AS (SELECT *, list(tp) OVER w AS tps, avg(tp) OVER w AS m FROM p
+      WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, list_avg(list_transform(tps, lambda x: abs(x - m))) AS mad FROM h),
+r AS (SELECT *, CASE WHEN mad <> 0 THEN (tp - m) / (0.015 * mad) END AS raw FROM d)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS cci FROM r
+"""
