@@ -104,3 +104,17 @@ LISTS = [
 def test_list_jobs_match_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)
+
+
+RECURSIVE = [
+    ("wilder_atr", T.wilder_atr, T.WILDER_ATR_SQL, ["tick_id"]),
+    ("rsi", T.rsi, T.RSI_SQL, ["tick_id"]),
+    ("macd", T.macd, T.MACD_SQL, ["tick_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", RECURSIVE, ids=[c[0] for c in RECURSIVE])
+def test_recursive_jobs_match_sql(spark, folder, name, job, sql, key):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)

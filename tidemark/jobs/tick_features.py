@@ -437,3 +437,45 @@ d AS (SELECT *, list_avg(list_transform(tps, lambda x: abs(x - m))) AS mad FROM
 r AS (SELECT *, CASE WHEN mad <> 0 THEN (tp - m) / (0.015 * mad) END AS raw FROM d)
 SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS cci FROM r
 """
+
+WILDER_ATR_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT tick_id, symbol, ts, high, low, close FROM ticks
+           WHERE ts IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+             AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)),
+s AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS i,
+        coalesce(greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w))
+                 + 0 * lag(close) OVER w, 0.0) AS tr
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY ts, tick_id)),
+r(symbol, i, atr) AS (
+  SELECT symbol, 13, sum(tr) / 14 FROM s WHERE i <= 13 GROUP BY symbol HAVING count(*) = 14
+  UNION ALL
+  SELECT s.symbol, s.i, (r.atr * 13 + s.tr) / 14 FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1)
+SELECT s.tick_id, s.symbol, s.tr, CASE WHEN s.i < 13 THEN 0.0 ELSE r.atr END AS atr
+FROM s LEFT JOIN r ON r.symbol = s.symbol AND r.i = s.i
+"""
+
+RSI_SQL = "WITH RECURSIVE " + OHLCV_SERIES_SQL.strip()[len("WITH "):] + """,
+g AS (SELECT *, greatest(close - lag(close) OVER w, 0) AS gain, greatest(lag(close) OVER w - close, 0) AS loss
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY i)),
+r(symbol, i, ag, al) AS (
+  SELECT symbol, i, gain, loss FROM g WHERE i = 1
+  UNION ALL
+  SELECT g.symbol, g.i, g.gain / 14 + (1 - 1 / 14) * r.ag, g.loss / 14 + (1 - 1 / 14) * r.al
+  FROM r JOIN g ON g.symbol = r.symbol AND g.i = r.i + 1),
+v AS (SELECT g.tick_id, g.symbol, g.i,
+        CASE WHEN r.al = 0 AND r.ag > 0 THEN 100.0 WHEN r.al > 0 THEN 100 - 100 / (1 + r.ag / r.al) END AS raw
+      FROM g LEFT JOIN r ON r.symbol = g.symbol AND r.i = g.i)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 50.0) AS rsi FROM v
+"""
+
+MACD_SQL = "WITH RECURSIVE " + OHLCV_SERIES_SQL.strip()[len("WITH "):] + """,
+r(symbol, i, e12, e26, sig) AS (
+  SELECT symbol, i, close::DOUBLE, close::DOUBLE, 0.0::DOUBLE FROM s WHERE i = 0
+  UNION ALL
+  SELECT s.symbol, s.i, 2.0 / 13 * s.close + (1 - 2.0 / 13) * r.e12, 2.0 / 27 * s.close + (1 - 2.0 / 27) * r.e26,
+         2.0 / 10 * ((2.0 / 13 * s.close + (1 - 2.0 / 13) * r.e12) - (2.0 / 27 * s.close + (1 - 2.0 / 27) * r.e26))
+           + (1 - 2.0 / 10) * r.sig
+  FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1)
+SELECT s.tick_id, s.symbol, r.e12 - r.e26 AS macd, r.sig AS macd_signal, (r.e12 - r.e26) - r.sig AS macd_diff
+FROM s JOIN r ON r.symbol = s.symbol AND r.i = s.i
+"""
