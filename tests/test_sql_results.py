@@ -118,3 +118,17 @@ RECURSIVE = [
 def test_recursive_jobs_match_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)
+
+
+MORE_RECURSIVE = [
+    ("kama", T.kama, T.KAMA_SQL, ["tick_id"]),
+    ("trix", T.trix, T.TRIX_SQL, ["tick_id"]),
+    ("true_strength_index", T.true_strength_index, T.TRUE_STRENGTH_INDEX_SQL, ["tick_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", MORE_RECURSIVE, ids=[c[0] for c in MORE_RECURSIVE])
+def test_more_recursive_jobs_match_sql(spark, folder, name, job, sql, key):
+    d = data_dir(folder)
+    assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)

@@ -479,3 +479,43 @@ r(symbol, i, e12, e26, sig) AS (
 SELECT s.tick_id, s.symbol, r.e12 - r.e26 AS macd, r.sig AS macd_signal, (r.e12 - r.e26) - r.sig AS macd_diff
 FROM s JOIN r ON r.symbol = s.symbol AND r.i = s.i
 """
+
+KAMA_SQL = "WITH RECURSIVE " + OHLCV_SERIES_SQL.strip()[len("WITH "):] + """,
+d AS (SELECT *, abs(close - lag(close) OVER (PARTITION BY symbol ORDER BY i)) AS dc,
+        lag(close, 10) OVER (PARTITION BY symbol ORDER BY i) AS c10 FROM s),
+e AS (SELECT *, sum(dc) OVER (PARTITION BY symbol ORDER BY i ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS vol FROM d),
+f AS (SELECT *, pow(CASE WHEN vol <> 0 THEN abs(close - c10) / vol ELSE 0.0 END * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2)
+        AS sc FROM e),
+r(symbol, i, k) AS (
+  SELECT symbol, i, close::DOUBLE FROM f WHERE i = 9
+  UNION ALL
+  SELECT f.symbol, f.i, r.k + f.sc * (f.close - r.k) FROM r JOIN f ON f.symbol = r.symbol AND f.i = r.i + 1)
+SELECT f.tick_id, f.symbol, CASE WHEN f.i < 10 THEN f.close ELSE r.k END AS kama
+FROM f LEFT JOIN r ON r.symbol = f.symbol AND r.i = f.i
+"""
+
+TRIX_SQL = "WITH RECURSIVE " + OHLCV_SERIES_SQL.strip()[len("WITH "):] + """,
+r(symbol, i, e1, e2, e3) AS (
+  SELECT symbol, i, close::DOUBLE, close::DOUBLE, close::DOUBLE FROM s WHERE i = 0
+  UNION ALL
+  SELECT s.symbol, s.i, a.e1, 2.0 / 16 * a.e1 + (1 - 2.0 / 16) * r.e2,
+         2.0 / 16 * (2.0 / 16 * a.e1 + (1 - 2.0 / 16) * r.e2) + (1 - 2.0 / 16) * r.e3
+  FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1,
+  LATERAL (SELECT 2.0 / 16 * s.close + (1 - 2.0 / 16) * r.e1 AS e1) a)
+SELECT s.tick_id, s.symbol,
+  CASE WHEN s.i = 0 THEN 0.0 ELSE 100 * (r.e3 / lag(r.e3) OVER (PARTITION BY s.symbol ORDER BY s.i) - 1) END AS trix
+FROM s JOIN r ON r.symbol = s.symbol AND r.i = s.i
+"""
+
+TRUE_STRENGTH_INDEX_SQL = "WITH RECURSIVE " + OHLCV_SERIES_SQL.strip()[len("WITH "):] + """,
+m AS (SELECT *, close - lag(close) OVER (PARTITION BY symbol ORDER BY i) AS mo FROM s),
+r(symbol, i, e1, e2, a1, a2) AS (
+  SELECT symbol, i, mo::DOUBLE, mo::DOUBLE, abs(mo)::DOUBLE, abs(mo)::DOUBLE FROM m WHERE i = 1
+  UNION ALL
+  SELECT m.symbol, m.i, x.e1, 2.0 / 14 * x.e1 + (1 - 2.0 / 14) * r.e2, x.a1, 2.0 / 14 * x.a1 + (1 - 2.0 / 14) * r.a2
+  FROM r JOIN m ON m.symbol = r.symbol AND m.i = r.i + 1,
+  LATERAL (SELECT 2.0 / 26 * m.mo + (1 - 2.0 / 26) * r.e1 AS e1, 2.0 / 26 * abs(m.mo) + (1 - 2.0 / 26) * r.a1 AS a1) x),
+v AS (SELECT m.tick_id, m.symbol, m.i, CASE WHEN r.a2 <> 0 THEN 100 * r.e2 / r.a2 END AS raw
+      FROM m LEFT JOIN r ON r.symbol = m.symbol AND r.i = m.i)
+SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS tsi FROM v
+"""
