@@ -124,6 +124,7 @@ MORE_RECURSIVE = [
     ("kama", T.kama, T.KAMA_SQL, ["tick_id"]),
     ("trix", T.trix, T.TRIX_SQL, ["tick_id"]),
     ("true_strength_index", T.true_strength_index, T.TRUE_STRENGTH_INDEX_SQL, ["tick_id"]),
+    ("ewm_volatility", T.ewm_volatility, T.EWM_VOLATILITY_SQL, ["tick_id"]),
 ]
 
 
@@ -132,3 +133,11 @@ MORE_RECURSIVE = [
 def test_more_recursive_jobs_match_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
     assert_same(job(spark, d), duck(d), sql, key, rel=1e-6, abs_=1e-6)
+
+
+def test_triple_barrier_labels_match_sql(spark):
+    from tidemark.jobs import bars as BJ
+
+    for folder in ("sf0.001", "odd"):
+        d = data_dir(folder)
+        assert_same(BJ.triple_barrier_labels(spark, d), duck(d), T.TRIPLE_BARRIER_LABELS_SQL, ["tick_id"], rel=1e-6)

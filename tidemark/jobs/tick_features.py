@@ -519,3 +519,40 @@ v AS (SELECT m.tick_id, m.symbol, m.i, CASE WHEN r.a2 <> 0 THEN 100 * r.e2 / r.a
       FROM m LEFT JOIN r ON r.symbol = m.symbol AND r.i = m.i)
 SELECT tick_id, symbol, coalesce(last_value(raw IGNORE NULLS) """ + _FILL + """, 0.0) AS tsi FROM v
 """
+
+# Exponentially weighted volatility as exact sums over all earlier rows of the symbol.
+_EWM_SQL = SERIES_SQL + """,
+q AS (SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY i)) AS rr FROM r),
+p AS (SELECT a.tick_id, a.symbol, a.i,
+        sum(pow(29.0 / 31, a.i - b.i)) AS su, sum(pow(29.0 / 31, 2 * (a.i - b.i))) AS suu,
+        sum(pow(29.0 / 31, a.i - b.i) * b.{col}) AS sx, sum(pow(29.0 / 31, a.i - b.i) * b.{col} * b.{col}) AS sxx,
+        count(b.{col}) AS cnt
+      FROM q a LEFT JOIN q b ON b.symbol = a.symbol AND b.i <= a.i AND b.{col} IS NOT NULL
+      GROUP BY a.tick_id, a.symbol, a.i),
+ew AS (SELECT *, CASE WHEN cnt >= 2 THEN sqrt(greatest((sxx / su - (sx / su) * (sx / su)) * su * su / (su * su - suu), 0))
+         END AS ewm_vol FROM p)
+"""
+
+EWM_VOLATILITY_SQL = _EWM_SQL.replace("{col}", "log_return") + "SELECT tick_id, symbol, ewm_vol FROM ew"
+
+TRIPLE_BARRIER_LABELS_SQL = _EWM_SQL.replace("{col}", "rr") + """,
+v AS (SELECT q.*, ew.ewm_vol AS vol,
+        CASE WHEN count(log_return) OVER w12 = 12 THEN stddev_samp(log_return) OVER w12 END AS v12,
+        CASE WHEN count(log_return) OVER w48 = 48 THEN stddev_samp(log_return) OVER w48 END AS v48,
+        list(close) OVER fw AS pc, list(ts) OVER fw AS pt, list(tick_id) OVER fw AS pid
+      FROM q JOIN ew USING (tick_id)
+      WINDOW w12 AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
+             w48 AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 47 PRECEDING AND CURRENT ROW),
+             fw AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING)),
+u AS (SELECT *, coalesce(v12 > v48, false) AS up FROM v),
+e AS (SELECT *, up AND NOT coalesce(lag(up) OVER (PARTITION BY symbol ORDER BY i), false) AS is_event FROM u),
+h AS (SELECT *, close * (1 + 2 * vol) AS hi, close * (1 - 2 * vol) AS lo FROM e
+      WHERE is_event AND vol IS NOT NULL AND vol <> 0),
+k AS (SELECT *, list_position(list_transform(pc, lambda x: x >= hi OR x <= lo), true) AS hit FROM h)
+SELECT tick_id, symbol, ts AS t0,
+  CASE WHEN hit > 0 THEN pt[hit] WHEN len(pt) > 0 THEN pt[len(pt)] ELSE ts END AS t1,
+  CASE WHEN hit > 0 THEN pid[hit] WHEN len(pid) > 0 THEN pid[len(pid)] ELSE tick_id END AS end_tick_id,
+  vol AS target_vol,
+  CAST(CASE WHEN hit > 0 AND pc[hit] >= hi THEN 1 WHEN hit > 0 THEN -1 ELSE 0 END AS INTEGER) AS label
+FROM k
+"""
