@@ -141,3 +141,11 @@ def test_triple_barrier_labels_match_sql(spark):
     for folder in ("sf0.001", "odd"):
         d = data_dir(folder)
         assert_same(BJ.triple_barrier_labels(spark, d), duck(d), T.TRIPLE_BARRIER_LABELS_SQL, ["tick_id"], rel=1e-6)
+
+
+def test_atr_triple_barrier_matches_sql(spark):
+    from tidemark.jobs import bars as BJ
+
+    for folder in ("sf0.001", "odd"):
+        d = data_dir(folder)
+        assert_same(BJ.atr_triple_barrier(spark, d), duck(d), T.ATR_TRIPLE_BARRIER_SQL, ["tick_id"], rel=1e-7)

@@ -556,3 +556,26 @@ SELECT tick_id, symbol, ts AS t0,
   CAST(CASE WHEN hit > 0 AND pc[hit] >= hi THEN 1 WHEN hit > 0 THEN -1 ELSE 0 END AS INTEGER) AS label
 FROM k
 """
+
+ATR_TRIPLE_BARRIER_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT tick_id, symbol, ts, high, low, close FROM ticks
+           WHERE ts IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+             AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)),
+s AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS i,
+        coalesce(greatest(high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w))
+                 + 0 * lag(close) OVER w, 0.0) AS tr
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY ts, tick_id)),
+r(symbol, i, atr) AS (
+  SELECT symbol, 23, sum(tr) / 24 FROM s WHERE i <= 23 GROUP BY symbol HAVING count(*) = 24
+  UNION ALL
+  SELECT s.symbol, s.i, (r.atr * 23 + s.tr) / 24 FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1),
+a AS (SELECT s.*, CASE WHEN s.i < 23 THEN 0.0 ELSE r.atr END AS atr FROM s LEFT JOIN r ON r.symbol = s.symbol AND r.i = s.i),
+p AS (SELECT *, close + 2.5 * atr AS pt_level, close - 1.5 * atr AS sl_level,
+        list(close) OVER fw AS pc, list(ts) OVER fw AS pt
+      FROM a WINDOW fw AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING)),
+k AS (SELECT *, list_position(list_transform(pc, lambda x: x >= pt_level OR x <= sl_level), true) AS hit FROM p)
+SELECT tick_id, symbol, pt_level, sl_level,
+  CAST(CASE WHEN hit > 0 AND pc[hit] >= pt_level THEN 1 WHEN hit > 0 THEN -1 ELSE 0 END AS INTEGER) AS label,
+  CASE WHEN hit > 0 THEN pt[hit] WHEN len(pt) > 0 THEN pt[len(pt)] ELSE ts END AS vb_ts
+FROM k
+"""
