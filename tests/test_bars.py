@@ -102,3 +102,11 @@ def test_resume_equals_one_run_over_kept_ticks(spark, folder):
     want = loop_bars(kept, thr, closed_only=True)
     got = BJ.resume_dollar_bars(spark, d).toPandas()
     same_bars(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dollar_bars_match_sql(spark, folder):
+    from conftest import assert_same
+
+    d = data_dir(folder)
+    assert_same(BJ.dollar_bars(spark, d), duck(d), BJ.DOLLAR_BARS_SQL, ["symbol", "bar_idx"], rel=1e-12, abs_=0)

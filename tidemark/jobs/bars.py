@@ -206,3 +206,30 @@ SELECT a.*, CASE WHEN i.dollar_threshold IS NOT NULL THEN i.dollar_threshold
             ELSE 'mean' END AS source
 FROM a LEFT JOIN instruments i USING (symbol)
 """
+
+DOLLAR_BARS_SQL = "WITH RECURSIVE thr AS (" + BAR_THRESHOLD_SQL + """),
+v AS (SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, close, volume, close * volume AS dv FROM ticks
+      WHERE ts IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL AND NOT isnan(close)
+        AND NOT isnan(volume) AND close > 0 AND volume >= 0),
+s AS (SELECT v.*, thr.threshold, row_number() OVER (PARTITION BY v.symbol ORDER BY ts, tick_id) - 1 AS i
+      FROM v JOIN thr USING (symbol)),
+r(symbol, i, bar, acc, closed) AS (
+  SELECT symbol, i, 0::BIGINT, 0.0::DOUBLE, false FROM s WHERE i = 0
+  UNION ALL
+  SELECT s.symbol, s.i, r.bar + CASE WHEN r.closed THEN 1 ELSE 0 END,
+         CASE WHEN r.closed THEN 0.0 ELSE r.acc END + s.dv,
+         CASE WHEN r.closed THEN 0.0 ELSE r.acc END + s.dv >= s.threshold
+  FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1),
+x AS (SELECT s.*, r.bar, r.acc, r.closed FROM s JOIN r ON r.symbol = s.symbol AND r.i = s.i),
+adds AS (SELECT symbol, bar, max(close) AS hi, min(close) AS lo, sum(volume) AS volume, arg_max(acc, i) AS dollar_volume,
+           arg_max(ts, i) AS end_ts, bool_or(closed) AS closed, arg_max(close, i) AS last_close
+         FROM x WHERE i > 0 GROUP BY symbol, bar),
+opens AS (SELECT symbol, CASE WHEN i = 0 THEN bar ELSE bar + 1 END AS bar, ts, close AS open FROM x WHERE i = 0 OR closed)
+SELECT o.symbol, o.bar AS bar_idx, o.ts, a.end_ts, o.open,
+  CASE WHEN o.bar > 0 THEN greatest(a.hi, o.open) ELSE a.hi END AS high,
+  CASE WHEN o.bar > 0 THEN least(a.lo, o.open) ELSE a.lo END AS low,
+  CASE WHEN a.closed THEN a.last_close WHEN o.bar > 0 THEN o.open ELSE 0.0 END AS close,
+  a.volume, a.dollar_volume, NOT a.closed AS is_partial
+FROM opens o JOIN adds a ON a.symbol = o.symbol AND a.bar = o.bar
+WHERE a.closed OR a.dollar_volume > 0
+"""
