@@ -110,3 +110,20 @@ def test_dollar_bars_match_sql(spark, folder):
 
     d = data_dir(folder)
     assert_same(BJ.dollar_bars(spark, d), duck(d), BJ.DOLLAR_BARS_SQL, ["symbol", "bar_idx"], rel=1e-12, abs_=0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_resume_matches_sql(spark, folder):
+    from conftest import assert_same
+
+    d = data_dir(folder)
+    assert_same(BJ.resume_dollar_bars(spark, d), duck(d), BJ.RESUME_DOLLAR_BARS_SQL, ["symbol", "bar_idx"], rel=1e-12, abs_=0)
+
+
+def test_stream_bars_match_sql(spark):
+    from conftest import assert_same
+
+    from tidemark.jobs import streams
+
+    d = data_dir("sf0.001")
+    assert_same(streams.stream_dollar_bars(spark, d), duck(d), BJ.STREAM_DOLLAR_BARS_SQL, ["symbol", "bar_idx"], rel=1e-12, abs_=0)

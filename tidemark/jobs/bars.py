@@ -233,3 +233,61 @@ SELECT o.symbol, o.bar AS bar_idx, o.ts, a.end_ts, o.open,
 FROM opens o JOIN adds a ON a.symbol = o.symbol AND a.bar = o.bar
 WHERE a.closed OR a.dollar_volume > 0
 """
+
+
+def _closed_bars_sql(kept: str) -> str:
+    """Closed dollar bars over the ticks of a ``kept`` statement (tick_id, symbol, ts,
+    close, volume, threshold) in DuckDB, by the same tick-by-tick recursion."""
+    return "WITH RECURSIVE k AS (" + kept + """),
+s AS (SELECT *, close * volume AS dv, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS i FROM k),
+r(symbol, i, bar, acc, closed) AS (
+  SELECT symbol, i, 0::BIGINT, 0.0::DOUBLE, false FROM s WHERE i = 0
+  UNION ALL
+  SELECT s.symbol, s.i, r.bar + CASE WHEN r.closed THEN 1 ELSE 0 END,
+         CASE WHEN r.closed THEN 0.0 ELSE r.acc END + s.dv,
+         CASE WHEN r.closed THEN 0.0 ELSE r.acc END + s.dv >= s.threshold
+  FROM r JOIN s ON s.symbol = r.symbol AND s.i = r.i + 1),
+x AS (SELECT s.*, r.bar, r.acc, r.closed FROM s JOIN r ON r.symbol = s.symbol AND r.i = s.i),
+adds AS (SELECT symbol, bar, max(close) AS hi, min(close) AS lo, sum(volume) AS volume, arg_max(acc, i) AS dollar_volume,
+           bool_or(closed) AS closed, arg_max(close, i) AS last_close
+         FROM x WHERE i > 0 GROUP BY symbol, bar),
+opens AS (SELECT symbol, CASE WHEN i = 0 THEN bar ELSE bar + 1 END AS bar, ts, close AS open FROM x WHERE i = 0 OR closed)
+SELECT o.symbol, o.bar AS bar_idx, o.ts, o.open,
+  CASE WHEN o.bar > 0 THEN greatest(a.hi, o.open) ELSE a.hi END AS high,
+  CASE WHEN o.bar > 0 THEN least(a.lo, o.open) ELSE a.lo END AS low,
+  a.last_close AS close, a.volume, a.dollar_volume
+FROM opens o JOIN adds a ON a.symbol = o.symbol AND a.bar = o.bar
+WHERE a.closed
+"""
+
+
+_EXPLICIT_VALID = """
+SELECT DISTINCT ON (t.tick_id) t.tick_id, t.symbol, t.ts, t.recv_ts, t.close, t.volume, i.dollar_threshold AS threshold
+FROM ticks t JOIN instruments i ON i.symbol = t.symbol AND i.dollar_threshold IS NOT NULL
+WHERE t.ts IS NOT NULL AND t.close IS NOT NULL AND t.volume IS NOT NULL AND NOT isnan(t.close)
+  AND NOT isnan(t.volume) AND t.close > 0 AND t.volume >= 0
+"""
+
+# Resume law: run 1 takes arrivals before the resume time; run 2 keeps later arrivals
+# that sort after the symbol's last run-1 tick.
+RESUME_DOLLAR_BARS_SQL = _closed_bars_sql(
+    "WITH v AS (" + _EXPLICIT_VALID + """),
+one AS (SELECT * FROM v WHERE recv_ts < TIMESTAMP '""" + RESUME_AT + """'),
+last AS (SELECT symbol, arg_max(ts, (ts, tick_id)) AS lts, arg_max(tick_id, (ts, tick_id)) AS lid FROM one GROUP BY symbol),
+two AS (SELECT v.* FROM v LEFT JOIN last USING (symbol) WHERE v.recv_ts >= TIMESTAMP '""" + RESUME_AT + """'
+          AND (last.lts IS NULL OR v.ts > last.lts OR (v.ts = last.lts AND v.tick_id > last.lid)))
+SELECT tick_id, symbol, ts, close, volume, threshold FROM one
+UNION ALL SELECT tick_id, symbol, ts, close, volume, threshold FROM two"""
+)
+
+# Streaming: valid participating prints in arrival order, dropped when more than ten
+# minutes older than the largest earlier event time, then repeated tick_ids.
+STREAM_DOLLAR_BARS_SQL = _closed_bars_sql(
+    """WITH v AS (SELECT t.*, i.dollar_threshold AS threshold FROM ticks t
+           JOIN instruments i ON i.symbol = t.symbol AND i.dollar_threshold IS NOT NULL
+           WHERE t.ts IS NOT NULL AND t.close IS NOT NULL AND t.volume IS NOT NULL AND NOT isnan(t.close)
+             AND NOT isnan(t.volume) AND t.close > 0 AND t.volume >= 0),
+o AS (SELECT *, max(ts) OVER (ORDER BY recv_ts, tick_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM v)
+SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, close, volume, threshold FROM o
+WHERE prior IS NULL OR ts >= prior - INTERVAL 10 MINUTE"""
+)
