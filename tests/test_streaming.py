@@ -103,3 +103,12 @@ def test_stream_barrier_labels(spark, parts):
     assert (got["tick_id"].to_numpy() == want["tick_id"].to_numpy()).all()
     assert (got["label"].to_numpy() == want["label"].to_numpy()).all()
     assert (got["end_tick_id"].to_numpy() == want["end_tick_id"].to_numpy()).all()
+
+
+def test_stream_labels_match_sql(spark):
+    from conftest import assert_same, duck
+
+    from tidemark.jobs import tick_features as T
+
+    d = data_dir("sf0.001")
+    assert_same(ST.stream_barrier_labels(spark, d), duck(d), T.STREAM_BARRIER_LABELS_SQL, ["tick_id"], rel=1e-6)

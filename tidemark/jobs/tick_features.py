@@ -579,3 +579,17 @@ SELECT tick_id, symbol, pt_level, sl_level,
   CASE WHEN hit > 0 THEN pt[hit] WHEN len(pt) > 0 THEN pt[len(pt)] ELSE ts END AS vb_ts
 FROM k
 """
+
+_TICK_SET = """WITH t AS (SELECT DISTINCT tick_id, symbol, ts, close FROM ticks
+           WHERE ts IS NOT NULL AND close IS NOT NULL AND NOT isnan(close) AND close > 0),"""
+_KEPT_SET = """WITH arrivals AS (SELECT *, max(ts) OVER (ORDER BY recv_ts, tick_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    AS prior FROM ticks WHERE ts IS NOT NULL),
+t AS (SELECT DISTINCT tick_id, symbol, ts, close FROM arrivals
+      WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 AND (prior IS NULL OR ts >= prior - INTERVAL 10 MINUTE)),"""
+
+# Streamed labels: the labels over the kept ticks of the feed, for events whose outcome
+# is known by its end (a barrier touched, or 12 later rows).
+STREAM_BARRIER_LABELS_SQL = (
+    TRIPLE_BARRIER_LABELS_SQL.replace(_TICK_SET, _KEPT_SET, 1).rstrip() + "\nWHERE hit > 0 OR len(pc) >= 12\n"
+)
+assert _TICK_SET in TRIPLE_BARRIER_LABELS_SQL
