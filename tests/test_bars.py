@@ -127,3 +127,11 @@ def test_stream_bars_match_sql(spark):
 
     d = data_dir("sf0.001")
     assert_same(streams.stream_dollar_bars(spark, d), duck(d), BJ.STREAM_DOLLAR_BARS_SQL, ["symbol", "bar_idx"], rel=1e-12, abs_=0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_breakout_hit_rate_matches_sql(spark, folder):
+    from conftest import assert_same
+
+    d = data_dir(folder)
+    assert_same(BJ.breakout_hit_rate(spark, d), duck(d), BJ.BREAKOUT_HIT_RATE_SQL, ["symbol", "label"], rel=1e-9)

@@ -291,3 +291,22 @@ o AS (SELECT *, max(ts) OVER (ORDER BY recv_ts, tick_id ROWS BETWEEN UNBOUNDED P
 SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, close, volume, threshold FROM o
 WHERE prior IS NULL OR ts >= prior - INTERVAL 10 MINUTE"""
 )
+
+
+def _breakout_hit_rate_sql() -> str:
+    from tidemark.jobs.tick_features import _TICK_SET, TRIPLE_BARRIER_LABELS_SQL
+
+    on_bars = TRIPLE_BARRIER_LABELS_SQL.replace(
+        _TICK_SET,
+        "WITH bars AS (" + DOLLAR_BARS_SQL + "),\nt AS (SELECT bar_idx AS tick_id, symbol, ts, close FROM bars),",
+        1,
+    )
+    return (
+        "WITH lab AS (" + on_bars + ")\n"
+        "SELECT symbol, label, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY symbol) AS pct\n"
+        "FROM lab GROUP BY symbol, label\n"
+    )
+
+
+# Breakout hit rate: the triple-barrier statement run on the recursive dollar bars.
+BREAKOUT_HIT_RATE_SQL = _breakout_hit_rate_sql()

@@ -540,7 +540,7 @@ v AS (SELECT q.*, ew.ewm_vol AS vol,
         CASE WHEN count(log_return) OVER w12 = 12 THEN stddev_samp(log_return) OVER w12 END AS v12,
         CASE WHEN count(log_return) OVER w48 = 48 THEN stddev_samp(log_return) OVER w48 END AS v48,
         list(close) OVER fw AS pc, list(ts) OVER fw AS pt, list(tick_id) OVER fw AS pid
-      FROM q JOIN ew USING (tick_id)
+      FROM q JOIN ew USING (tick_id, symbol)
       WINDOW w12 AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
              w48 AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 47 PRECEDING AND CURRENT ROW),
              fw AS (PARTITION BY q.symbol ORDER BY q.i ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING)),
