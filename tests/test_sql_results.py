@@ -149,3 +149,9 @@ def test_atr_triple_barrier_matches_sql(spark):
     for folder in ("sf0.001", "odd"):
         d = data_dir(folder)
         assert_same(BJ.atr_triple_barrier(spark, d), duck(d), T.ATR_TRIPLE_BARRIER_SQL, ["tick_id"], rel=1e-7)
+
+
+def test_sequence_windows_match_sql(spark):
+    for folder in ("sf0.001", "odd"):
+        d = data_dir(folder)
+        assert_same(T.sequence_windows(spark, d), duck(d), T.SEQUENCE_WINDOWS_SQL, ["tick_id"], rel=1e-6, abs_=1e-6)

@@ -593,3 +593,13 @@ STREAM_BARRIER_LABELS_SQL = (
     TRIPLE_BARRIER_LABELS_SQL.replace(_TICK_SET, _KEPT_SET, 1).rstrip() + "\nWHERE hit > 0 OR len(pc) >= 12\n"
 )
 assert _TICK_SET in TRIPLE_BARRIER_LABELS_SQL
+
+SEQUENCE_WINDOWS_SQL = OHLCV_SERIES_SQL + """,
+w AS (SELECT *, list([open, high, low, close, volume]) OVER
+        (PARTITION BY symbol ORDER BY i ROWS BETWEEN 48 PRECEDING AND 1 PRECEDING) AS rows48 FROM s)
+SELECT tick_id, symbol,
+  list_transform(rows48, lambda r: list_transform(list_zip(r, rows48[1]),
+    lambda z: CAST(CASE WHEN isfinite(z[1] / (z[2] + 1e-8) - 1) THEN z[1] / (z[2] + 1e-8) - 1 ELSE 0 END AS FLOAT)))
+    AS window
+FROM w WHERE i >= 48
+"""
