@@ -155,3 +155,9 @@ def test_sequence_windows_match_sql(spark):
     for folder in ("sf0.001", "odd"):
         d = data_dir(folder)
         assert_same(T.sequence_windows(spark, d), duck(d), T.SEQUENCE_WINDOWS_SQL, ["tick_id"], rel=1e-6, abs_=1e-6)
+
+
+def test_wavelet_features_match_sql(spark):
+    for folder in ("sf0.001", "odd"):
+        d = data_dir(folder)
+        assert_same(T.wavelet_features(spark, d), duck(d), T.WAVELET_FEATURES_SQL, ["tick_id"], rel=1e-9, abs_=1e-9)

@@ -603,3 +603,23 @@ SELECT tick_id, symbol,
     AS window
 FROM w WHERE i >= 48
 """
+
+# The db4 taps as a table (j, low-pass, high-pass), from the same coefficients as the job.
+_TAPS = ", ".join(f"({j}, {lo!r}, {hi!r})" for j, (lo, hi) in enumerate(zip(features.DB4_LO, features.DB4_HI)))
+
+WAVELET_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT tick_id, symbol, ts, close FROM ticks
+           WHERE ts IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)),
+s AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS i,
+        count(*) OVER (PARTITION BY symbol) AS n FROM t),
+ks AS (SELECT DISTINCT symbol, n, unnest(range(0, (n + 7) // 2)) AS k FROM s WHERE n >= 8),
+taps(j, lo, hi) AS (VALUES {_TAPS}),
+pos AS (SELECT ks.symbol, ks.k, taps.lo, taps.hi,
+          CASE WHEN 2 * k + 1 - j < 0 THEN -(2 * k + 1 - j) - 1
+               WHEN 2 * k + 1 - j >= n THEN 2 * n - 1 - (2 * k + 1 - j) ELSE 2 * k + 1 - j END AS m
+        FROM ks CROSS JOIN taps),
+c AS (SELECT pos.symbol, pos.k, sum(pos.lo * s.close) AS ca, sum(pos.hi * s.close) AS cd
+      FROM pos JOIN s ON s.symbol = pos.symbol AND s.i = pos.m GROUP BY pos.symbol, pos.k)
+SELECT s.tick_id, s.symbol, c.ca AS close_cA, c.cd AS close_cD
+FROM s LEFT JOIN c ON c.symbol = s.symbol AND c.k = least(s.i, (s.n + 7) // 2 - 1) AND s.n >= 8
+"""
