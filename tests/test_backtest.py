@@ -17,6 +17,7 @@ CASES = [
     ("buy_and_hold", E.buy_and_hold, E.BUY_AND_HOLD_SQL, ["symbol", "day"]),
     ("return_ratios", E.return_ratios, E.RETURN_RATIOS_SQL, ["symbol"]),
     ("trade_stats", E.trade_stats, E.TRADE_STATS_SQL, ["symbol"]),
+    ("backtest_summary", E.backtest_summary, E.BACKTEST_SUMMARY_SQL, ["symbol"]),
 ]
 
 

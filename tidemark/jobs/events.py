@@ -356,3 +356,15 @@ SELECT s.symbol, CAST(coalesce(trades, 0) AS BIGINT) AS trades, wins / trades AS
   CASE WHEN trades IS NULL THEN NULL WHEN coalesce(al, 0.0) = 0 THEN 'infinity'::DOUBLE ELSE abs(coalesce(aw, 0.0) / al) END AS payoff
 FROM s LEFT JOIN a USING (symbol)
 """
+
+_SIDES_SQL = _BACKTEST + """
+SELECT symbol, count(*) FILTER (WHERE side = 1) AS long_trades, count(*) FILTER (WHERE side = -1) AS short_trades
+FROM ce GROUP BY symbol
+"""
+
+BACKTEST_SUMMARY_SQL = (
+    "WITH kp AS (" + EQUITY_KPIS_SQL + "),\nbh AS (SELECT symbol, any_value(bnh_return) AS bnh_return FROM ("
+    + BUY_AND_HOLD_SQL + ") GROUP BY symbol),\nsd AS (" + _SIDES_SQL + ")\n"
+    "SELECT kp.*, bh.bnh_return, sd.long_trades, sd.short_trades FROM kp LEFT JOIN bh USING (symbol) "
+    "LEFT JOIN sd USING (symbol)\n"
+)
