@@ -104,8 +104,8 @@ def index_series(
     stats = stats.select(
         *keys, "_pid", (F.coalesce(F.sum("_cnt").over(w), F.lit(0)) - F.col("_first")).alias("_base")
     )
-    # At most (range partitions + distinct keys) rows: safe to broadcast.
-    out = r.join(F.broadcast(stats), keys + ["_pid"])
+    # One row for each partition and key in it: adaptive execution broadcasts it if small.
+    out = r.join(stats, keys + ["_pid"])
     return out.select(*df.columns, (F.col("_pos") + F.col("_base")).alias(idx))
 
 
