@@ -20,6 +20,7 @@ from tidemark.session import ensure_checkpoint_dir
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RECORD_END = "\n\n"
 ROUNDS = 6
+SHARED_BYTES = 1 << 17
 
 
 def slot_permutation(ordinals: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -50,6 +51,10 @@ def bpe_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, int]:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=table, special_tokens={}), max(table.values()) + 1
 
 
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def write_training_order(
     documents: DataFrame, folder: str, ranks: str, id: str = "doc_id", text: str = "text", length: int = 2048, per_shard: int = 4096, key: int = 6
 ) -> DataFrame:
@@ -71,13 +76,19 @@ def write_training_order(
     with open(ranks, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())  # a vocabulary's size, about 1 MB
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    # Sequences are packed one by one on their way to the shards; what some texts have in
+    # common with others is packed against the tokens of a few.
+    few = docs.where("text != ''").select(F.substring("text", 1, 4096).alias("text")).limit(200).collect()
+    encoding = bpe_encoding(vocabulary.value)[0]
+    common = np.concatenate([np.zeros(64), *(encoding.encode_to_numpy(x["text"]) for x in few)]).astype("<u2").tobytes()[:SHARED_BYTES]
     kind = docs.schema["id"].dataType.simpleString()
     task: dict[str, object] = {"written": 0}  # each task has its own copy
 
     def encode(rows: dict[str, list]) -> Iterator[dict[str, list]]:
         if "encoding" not in task:
             task["encoding"], task["end"] = bpe_encoding(vocabulary.value)
-        encode, end = task["encoding"].encode_to_numpy, task["end"]
+            task["pack"] = zstandard.ZstdCompressor(9, dict_data=_dictionary(common)).compress
+        encode, end, pack = task["encoding"].encode_to_numpy, task["end"], task["pack"]
         parts = [np.append(encode(x.decode()) if x else np.empty(0, np.uint32), end).astype("<u2") for x in rows["text"]]
         ends = np.cumsum([len(x) for x in parts])
         count = -(-int(ends[-1]) // length)
@@ -86,7 +97,6 @@ def write_training_order(
         flat = np.full(count * length, end, "<u2")
         flat[: ends[-1]] = np.concatenate(parts)
         first, last = np.searchsorted(ends, starts, "right"), np.searchsorted(ends, stops - 1, "right")
-        pack = zstandard.ZstdCompressor(3).compress
         yield {
             "task": [rows["piece"] >> 32] * count,
             "number": task["written"] + np.arange(count),
@@ -108,10 +118,10 @@ def write_training_order(
     rows = rows.withColumn("slot", slot("task", "number")).withColumn("shard", F.floor(F.col("slot") / per_shard))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_ = zstandard.ZstdDecompressor().decompress
+        packed = zstandard.ZstdDecompressor(dict_data=_dictionary(common))
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                records = pa.array([open_(x) for x in part.column("tokens").to_pylist()], pa.binary())
+                records = pa.array([packed.decompress(x) for x in part.column("tokens").to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("shard"), part.column("slot"), records], names=["shard", "slot", "record"])
 
     # All of a shard's rows fall into one range, so each shard is one file, in slot order.
