@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.linear import SparseRows, fit_linear, sigmoid
 from tidemark.llm.text import list_column, map_texts, plain_words, word_hashes
+from tidemark.session import ensure_checkpoint_dir
 
 FEATURE_BITS = 20
 STEMS = (4, 5, 6)  # bytes
@@ -36,23 +38,15 @@ class ToxicityModel:
     Unlabelled text holds toxic text too, in the share ``prior``.  The risk of calling
     unlabelled text toxic is therefore reduced by what toxic text adds to it, and where a
     step would make that difference negative, which is overfitting, the step is undone.
-    Only features that stand out among the examples by ``deviations`` are learnt from.
+    ``chosen`` are the features to learn from, sorted; rows hold no others.
     """
 
-    def __init__(self, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, deviations: float = 5.0):
-        rows = SparseRows([*toxic, *unlabelled])
+    def __init__(self, chosen: np.ndarray, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float):
+        self.chosen, self.cut, self.weights = chosen, 1.0, np.zeros(len(chosen) + 1)
         n, m = len(toxic), len(unlabelled)
-        self.prior, self.cut, self.weights, self.chosen = prior, 1.0, np.zeros(1), np.empty(0, np.int64)
         if not n or not m:
             return
-        first, second = (np.bincount(rows.flat[x], minlength=1 << FEATURE_BITS) for x in (rows.row < n, rows.row >= n))
-        share = (first + second) / (n + m)
-        spread = np.sqrt(n * share * (1 - share) * m / (n + m)) + 1e-9
-        self.chosen = np.flatnonzero((first - n * share > deviations * spread) & (first >= 3))
-        place = np.full(1 << FEATURE_BITS, -1)
-        place[self.chosen] = np.arange(len(self.chosen))
-        kept = [x[x >= 0] for x in (place[f] for f in [*toxic, *unlabelled])]
-        rows = SparseRows(kept)
+        rows = SparseRows([np.searchsorted(chosen, x) for x in [*toxic, *unlabelled]])
 
         def slopes(z: np.ndarray) -> np.ndarray:
             loss, chance = np.logaddexp(0, z), sigmoid(z)
@@ -63,7 +57,7 @@ class ToxicityModel:
             called[:n] -= prior * (1 - chance[:n]) / n
             return called
 
-        self.weights = fit_linear(rows, slopes, len(self.chosen), steps=300, decay=2e-4)
+        self.weights = fit_linear(rows, slopes, len(chosen), steps=300, decay=2e-4)
         margins = rows.dot(self.weights[:-1])[n:] + self.weights[-1]
         # As many unlabelled texts pass as are toxic, but never one without clear evidence.
         self.cut = max(1.0, float(np.quantile(margins, 1 - prior)))
@@ -85,10 +79,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, confirmed: DataFrame, prior: float, id: str = "doc_id", text: str = "text", most_toxic: int = 20_000, most_unlabelled: int = 20_000
+    documents: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    id: str = "doc_id",
+    text: str = "text",
+    most_toxic: int = 20_000,
+    most_unlabelled: int = 20_000,
+    deviations: float = 5.0,
 ) -> ToxicityModel:
     """Fit on at most ``most_toxic`` of the documents whose ids ``confirmed`` lists and on
-    about ``most_unlabelled`` of all documents, both drawn by a hash of the id."""
+    about ``most_unlabelled`` of all documents, both drawn by a hash of the id.
+
+    Most features are rare words that a model would learn by heart.  Only those are used
+    that are more frequent among the examples than in the whole sample by ``deviations``
+    standard deviations, and occur in three of them at least.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     draw = F.xxhash64(F.lit(1), "id")
     picked = confirmed.select(F.col(id).alias("id")).where("id is not null").distinct().orderBy(draw).limit(most_toxic)
@@ -99,8 +106,21 @@ def fit_toxicity(
     def read(rows: dict[str, list]) -> Iterator[dict[str, list]]:
         yield {"toxic": [bool(x) for x in rows["toxic"]], "features": list_column([text_features(x) for x in rows["text"]], np.int32)}
 
-    sample = map_texts(docs.select("toxic", "text"), "text", read, "toxic boolean, features array<int>").toPandas()
-    return ToxicityModel(list(sample.loc[sample["toxic"], "features"]), list(sample.loc[~sample["toxic"], "features"]), prior)
+    sample = map_texts(docs.select("toxic", "text"), "text", read, "toxic boolean, features array<int>").checkpoint()
+    sizes = {x["toxic"]: x["count"] for x in sample.groupBy("toxic").count().collect()}
+    n, every = sizes.get(True, 0), max(1, sum(sizes.values()))
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("toxic").alias("first"), (F.count("*") / every).alias("share"))
+    spread = F.sqrt(n * F.col("share") * (1 - F.col("share")) * (every - n) / every)
+    telling = counts.where("first >= 3").where(F.col("first") - n * F.col("share") > deviations * spread)
+    chosen = np.sort(telling.select("feature").toPandas()["feature"].to_numpy(np.int64))
+
+    @F.pandas_udf("array<int>")
+    def only_chosen(features: pd.Series) -> pd.Series:
+        return features.map(lambda x: x[np.isin(x, chosen)])
+
+    rows = sample.select("toxic", only_chosen("features").alias("features")).toPandas()
+    return ToxicityModel(chosen, list(rows.loc[rows["toxic"], "features"]), list(rows.loc[~rows["toxic"], "features"]), prior)
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
