@@ -72,7 +72,7 @@ def benchmark_matches(
     ``starts`` and ``ends`` bound the runs of document words inside any occurrence of a
     window, ``n_hit`` counts those words, and ``items`` lists the ids of items with such an
     occurrence.  ``near_items`` lists those that have none, but a window of which at least
-    ``near`` words, of ``width``, stand in their places.
+    ``near`` words, of ``width``, stand in their places, the rarest among them.
 
     Null and empty texts have no words and match nothing, on either side; an item without an
     id marks words and isn't listed; repeated items count once and repeated document rows

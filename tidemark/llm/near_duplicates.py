@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tidemark.llm.graph import components
 from tidemark.llm.text import list_column, map_texts, mixed, spaced_words, window_hashes, word_hashes
@@ -42,7 +43,7 @@ def signature(shingles: np.ndarray) -> bytes:
     return mixed(least.astype(np.uint64)).astype(np.uint8).tobytes()
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def estimated_similarity(one: pd.Series, other: pd.Series) -> pd.Series:
     """Jaccard similarity that packed signatures suggest: the share of equal bytes, less the
     1 in 256 that agree by chance."""
