@@ -10,6 +10,8 @@ import pytest
 from tidemark.jobs import bars as BJ
 from tidemark.plans.series import CHUNK_CONF
 
+from tidemark.jobs.bars import build_dollar_bars
+
 from conftest import data_dir, duck
 
 
@@ -135,3 +137,17 @@ def test_breakout_hit_rate_matches_sql(spark, folder):
 
     d = data_dir(folder)
     assert_same(BJ.breakout_hit_rate(spark, d), duck(d), BJ.BREAKOUT_HIT_RATE_SQL, ["symbol", "label"], rel=1e-9)
+
+
+def test_numeric_codes_stay_text(spark, tmp_path):
+    """Codes such as 0700 come back as written, and a second input leaves the first result."""
+    results = {}
+    for code in ("0700", "0005"):
+        (tmp_path / code).mkdir()
+        for name in ("ticks", "instruments"):
+            table = pd.read_parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+            table = table[table["symbol"] == "AURX.XF"].assign(symbol=code)
+            table.to_parquet(tmp_path / code / f"{name}.parquet", coerce_timestamps="us")
+        results[code] = build_dollar_bars(spark, str(tmp_path / code))
+    for code, bars in results.items():
+        assert {x["symbol"] for x in bars.select("symbol").distinct().collect()} == {code}

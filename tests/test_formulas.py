@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tidemark.operators.features import frac_diff_weights
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import tick_features as T
 
@@ -292,14 +293,11 @@ def test_ewm_volatility(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frac_diff(spark, folder):
-    w = [1.0]
-    while True:
-        k = len(w)
-        nxt = -w[-1] * (0.4 - k + 1) / k
-        if abs(nxt) < 1e-4:
-            break
-        w.append(nxt)
-    assert len(w) == 282
+    # Generalised binomial coefficients by the gamma function.
+    w = [math.gamma(k - 0.4) / math.gamma(-0.4) / math.gamma(k + 1) for k in range(150)]
+    w += [-math.exp(math.lgamma(k - 0.4) - math.lgamma(k + 1)) / abs(math.gamma(-0.4)) for k in range(150, 282)]
+    assert w[:5] == pytest.approx([1, -0.4, -0.12, -0.064, -0.0416])
+    assert frac_diff_weights() == pytest.approx(w)
 
     def fn(g):
         c = g["close"].to_numpy()

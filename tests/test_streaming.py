@@ -3,14 +3,17 @@ in one micro-batch or in several files in arrival order."""
 
 from __future__ import annotations
 
+import shutil
 import os
 import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.jobs import streams as ST
+from tidemark.jobs.events import write_event_dataset
 
 from conftest import data_dir
 from test_bars import loop_bars, same_bars
@@ -112,3 +115,28 @@ def test_stream_labels_match_sql(spark):
 
     d = data_dir("sf0.001")
     assert_same(ST.stream_barrier_labels(spark, d), duck(d), T.STREAM_BARRIER_LABELS_SQL, ["tick_id"], rel=1e-6)
+
+
+def test_continued_stream(spark, tmp_path):
+    """Half of the feed, an idle rerun, then the rest give the bars and labels of one run."""
+    source = data_dir("sf0.001")
+    ticks = pd.read_parquet(f"{source}/ticks.parquet").sort_values(["recv_ts", "tick_id"])
+    shutil.copy(f"{source}/instruments.parquet", tmp_path)
+    half = len(ticks) // 2
+    ticks.iloc[:half].to_parquet(tmp_path / "ticks-0.parquet", coerce_timestamps="us")
+    for _ in range(2):
+        ST.stream_dollar_bars(spark, str(tmp_path)).count()
+        ST.stream_barrier_labels(spark, str(tmp_path)).count()
+    ticks.iloc[half:].to_parquet(tmp_path / "ticks-1.parquet", coerce_timestamps="us")
+    for job, key in ((ST.stream_dollar_bars, ["symbol", "bar_idx"]), (ST.stream_barrier_labels, ["tick_id"])):
+        got, want = (job(spark, x).toPandas().sort_values(key, ignore_index=True) for x in (str(tmp_path), source))
+        pd.testing.assert_frame_equal(got, want)
+
+
+def test_dataset_replaced_after_stream(spark, tmp_path):
+    """A stream leaves the session's way of overwriting partitions alone."""
+    ST.stream_dollar_bars(spark, data_dir("sf0.001")).count()
+    for rows in (300, 7):
+        events = pq.read_table(f"{data_dir('sf0.001')}/labeled_events.parquet")
+        pq.write_table(events.slice(0, rows), tmp_path / "labeled_events.parquet")
+        assert write_event_dataset(spark, str(tmp_path)).count() == rows

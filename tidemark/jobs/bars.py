@@ -41,10 +41,10 @@ def dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar bars per instrument with its threshold, written partitioned by symbol and
     read back."""
-    path = output_dir(spark, "dollar_bars")
+    path = output_dir(spark, "dollar_bars", data_dir)
     bars = spread_by(dollar_bars(spark, data_dir), "symbol", "bar_idx")
     bars.write.mode("overwrite").partitionBy("symbol").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(bars.schema).parquet(path)
     return back.select(*BAR_COLUMNS)
 
 

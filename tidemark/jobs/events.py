@@ -162,7 +162,7 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_event_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write labelled events partitioned by symbol, replacing the folder, and read back."""
-    path = output_dir(spark, "labeled_events")
+    path = output_dir(spark, "labeled_events", data_dir)
     ev = _events(spark, data_dir)
     spread_by(ev, "symbol", "event_id").write.mode("overwrite").partitionBy("symbol").parquet(path)
     back = spark.read.schema(tables.LABELED_EVENTS).parquet(path)

@@ -4,13 +4,12 @@ The tick table is read as a file stream (``readStream``) and processed in micro-
 with ``foreachBatch``; each job keeps its state (largest event time, buffered prints,
 open bars or history tail) and its sink under one folder per input, with the stream's
 own checkpoint beside them, so a rerun resumes instead of starting over.  When the
-stream is exhausted (``availableNow``) the buffered prints are released.
+stream is exhausted (``availableNow``), what the prints still held back would give is added
+to the result but not to the state: the stream may go on later.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ from tidemark.functions.columns import present
 from tidemark.jobs.bars import explicit_thresholds
 from tidemark.session import ensure_checkpoint_dir, output_dir
 from tidemark.sources import tables
-from tidemark.streaming.bars import CLOSED_BAR_COLUMNS, BarBuilder
-from tidemark.streaming.feed import OrderedFeed, last_batch_id
-from tidemark.streaming.labels import LABEL_COLUMNS, BarrierLabeller
+from tidemark.streaming.bars import BarBuilder
+from tidemark.streaming.feed import OrderedFeed
+from tidemark.streaming.labels import BarrierLabeller
 
 
 def tick_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,11 +32,6 @@ def tick_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) ->
     )
 
 
-def _root(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_dir(spark, f"{name}/{tag}")
-
-
 def _run(spark: SparkSession, stream: DataFrame, root: str, feed: OrderedFeed) -> None:
     ensure_checkpoint_dir(spark)
     query = (
@@ -47,13 +41,12 @@ def _run(spark: SparkSession, stream: DataFrame, root: str, feed: OrderedFeed) -
         .start()
     )
     query.awaitTermination()
-    feed.flush(last_batch_id(spark, f"{root}/feed") + 1)
 
 
 def stream_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar bars built continuously from the tick feed for instruments with an explicit
     threshold, tolerating ten minutes of lateness; returns every closed bar."""
-    root = _root(spark, "stream_dollar_bars", data_dir)
+    root = output_dir(spark, "stream_dollar_bars", data_dir)
     thr = explicit_thresholds(tables.instruments(spark, data_dir))
 
     def valid(batch: DataFrame) -> DataFrame:
@@ -62,20 +55,25 @@ def stream_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return batch.filter(ok).join(thr.select("symbol"), "symbol", "left_semi")
 
+    def with_value(prints: DataFrame) -> DataFrame:
+        return prints.withColumn("dv", F.col("close") * F.col("volume"))
+
     builder = BarBuilder(spark, root, thr)
 
     def handler(released: DataFrame, batch_id: int, prev) -> None:
-        builder(released.withColumn("dv", F.col("close") * F.col("volume")), batch_id, prev)
+        builder(with_value(released), batch_id, prev)
 
     feed = OrderedFeed(spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close", "volume"], handler)
     _run(spark, tick_stream(spark, data_dir), root, feed)
-    return spark.read.parquet(builder.sink).select(*CLOSED_BAR_COLUMNS)
+    held, last = feed.pending(tables.TICKS)
+    rest, _ = builder.advance(with_value(held), last)
+    return spark.read.schema(rest.schema).parquet(builder.sink).select(rest.columns).union(rest)
 
 
 def stream_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barrier labels of breakout ticks emitted as the tick feed streams in, each once its
     outcome is known; returns every emitted label."""
-    root = _root(spark, "stream_barrier_labels", data_dir)
+    root = output_dir(spark, "stream_barrier_labels", data_dir)
 
     def valid(batch: DataFrame) -> DataFrame:
         return batch.filter(F.col("ts").isNotNull() & present("close") & (F.col("close") > 0))
@@ -89,4 +87,6 @@ def stream_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close"], labeller, arrivals=arrivals
     )
     _run(spark, tick_stream(spark, data_dir), root, feed)
-    return spark.read.parquet(labeller.sink).select(*LABEL_COLUMNS)
+    held, last = feed.pending(tables.TICKS)
+    rest, _ = labeller.advance(held, last)
+    return spark.read.schema(rest.schema).parquet(labeller.sink).select(rest.columns).union(rest)

@@ -9,6 +9,9 @@ hot instrument is spread over many tasks.
 
 from __future__ import annotations
 
+from itertools import accumulate, count, takewhile
+from operator import mul
+
 import math
 from collections.abc import Sequence
 
@@ -76,16 +79,11 @@ def ewm_volatility(series: DataFrame, span: int = 30, col: str = "log_return", o
 
 
 def frac_diff_weights(d: float = 0.4, threshold: float = 1e-4) -> list[float]:
-    """Fixed-width fractional-difference weights, newest first: w0 = 1,
-    wk = -w(k-1)*(d-k+1)/k, ending before the first weight below ``threshold`` in size."""
-    w = [1.0]
-    k = 1
-    while True:
-        nxt = -w[-1] * (d - k + 1) / k
-        if abs(nxt) < threshold:
-            return w
-        w.append(nxt)
-        k += 1
+    """Coefficients of the power series of (1 - x)^d, newest row first, up to the first that
+    is smaller than ``threshold``.  The ratio of coefficient k to the one before is
+    (k - 1 - d) / k."""
+    ratios = ((k - 1 - d) / k for k in count(1))
+    return list(takewhile(lambda w: abs(w) >= threshold, accumulate(ratios, mul, initial=1.0)))
 
 
 def frac_diff(series: DataFrame, d: float = 0.4, threshold: float = 1e-4, col: str = "close", out: str | None = None, key=KEY) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,9 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Folder for a job's written tables: ``tidemark.output.dir`` if set, else a folder
-    next to the session's checkpoints (shared on a cluster)."""
+    next to the session's checkpoints (shared on a cluster).  Each ``source`` folder has its
+    own, so that results over one input outlive a run over another."""
+    if source is not None:
+        name = f"{name}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
     root = spark.conf.get("tidemark.output.dir", None)
     if not root:
         root = ensure_checkpoint_dir(spark).rstrip("/") + "/tidemark-output"

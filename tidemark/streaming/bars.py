@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import bars as B
+from tidemark.streaming.feed import read_state, write_state
 
 CLOSED_BAR_COLUMNS = ["symbol", "bar_idx", "ts", "open", "high", "low", "close", "volume", "dollar_volume"]
 
@@ -24,19 +25,13 @@ class BarBuilder:
         self.thresholds = thresholds
         self.sink = f"{self.root}/bars"
 
-    def state(self, prev: int | None) -> DataFrame | None:
-        if prev is None:
-            return None
-        try:
-            st = self.spark.read.parquet(f"{self.root}/open_bars").filter(F.col("batch_id") == prev)
-        except Exception:
-            return None
-        return st.select(*[F.col(f.name).cast(f.dataType) for f in B.STATE.fields])
+    def advance(self, released: DataFrame, prev: int | None) -> tuple[DataFrame, DataFrame]:
+        """The bars that ``released`` closes after batch ``prev``, and the bars then open."""
+        state = None if prev is None else read_state(self.spark, f"{self.root}/open_bars", B.STATE, prev)
+        bars, new_state = B.build_bars(released, self.thresholds, state)
+        return bars.filter(~F.col("is_partial")).select(*CLOSED_BAR_COLUMNS), new_state
 
     def __call__(self, released: DataFrame, batch_id: int, prev: int | None) -> None:
-        bars, new_state = B.build_bars(released, self.thresholds, self.state(prev))
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        bars.filter(~F.col("is_partial")).select(*CLOSED_BAR_COLUMNS, tag).write.mode("overwrite").partitionBy(
-            "batch_id"
-        ).parquet(self.sink)
-        new_state.select("*", tag).write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.root}/open_bars")
+        closed, new_state = self.advance(released, prev)
+        write_state(closed, self.sink, batch_id)
+        write_state(new_state, f"{self.root}/open_bars", batch_id)

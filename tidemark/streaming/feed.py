@@ -53,28 +53,23 @@ class OrderedFeed:
         self.columns = columns
         self.handler = handler
         self.lateness = lateness_seconds
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # An empty first state, unless there is one: reads then fail only for real reasons.
+        spark.createDataFrame([], META).write.mode("ignore").parquet(f"{self.root}/meta")
 
     # State ----------------------------------------------------------------------------
 
-    def _previous(self, batch_id: int) -> tuple[int | None, object]:
-        try:
-            meta = self.spark.read.schema(META).parquet(f"{self.root}/meta")
-        except Exception:
-            return None, None
-        prev = meta.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not prev:
-            return None, None
-        return prev[0]["batch_id"], prev[0]["max_ts"]
+    def _previous(self, batch_id: int | None) -> tuple[int | None, object]:
+        """The last batch before ``batch_id`` (of all, if None) and its largest time."""
+        meta = self.spark.read.schema(META).parquet(f"{self.root}/meta")
+        if batch_id is not None:
+            meta = meta.filter(F.col("batch_id") < batch_id)
+        prev = meta.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return (prev[0]["batch_id"], prev[0]["max_ts"]) if prev else (None, None)
 
     def _buffer(self, prev: int | None, schema: T.StructType) -> DataFrame:
         if prev is None:
             return self.spark.createDataFrame([], schema)
-        try:
-            b = self.spark.read.parquet(f"{self.root}/buffer").filter(F.col("batch_id") == prev)
-            return b.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_state(self.spark, f"{self.root}/buffer", schema, prev)
 
     # Batches --------------------------------------------------------------------------
 
@@ -102,33 +97,30 @@ class OrderedFeed:
             new_max = max_ts
         self._release(pool, new_max, batch_id, prev)
 
-    def flush(self, final_id: int) -> None:
-        """Release everything still buffered (the stream has ended)."""
-        prev, max_ts = self._previous(final_id)
-        if prev is None:
-            return
-        schema = self.spark.read.parquet(f"{self.root}/buffer").drop("batch_id").schema
-        schema = T.StructType([f for f in schema.fields if f.name in self.columns])
-        pool = self._buffer(prev, schema)
-        self._release(pool, None, final_id, prev, max_ts)
-
-    def _release(self, pool: DataFrame, new_max, batch_id: int, prev: int | None, keep_max=None) -> None:
-        if new_max is None:
-            released, held = pool, pool.limit(0)
+    def pending(self, schema: T.StructType) -> tuple[DataFrame, int | None]:
+        """The prints still held back after the last batch, and its id.  What a handler makes
+        of them is provisional: the state stays as it is, so a later run continues from it."""
+        prev, _ = self._previous(None)
+        return self._buffer(prev, T.StructType([f for f in schema.fields if f.name in self.columns])), prev
+
+    def _release(self, pool: DataFrame, new_max, batch_id: int, prev: int | None) -> None:
+        if new_max is None:  # no print with a time so far: nothing is kept either
+            released, held = pool, pool
         else:
             mark = F.lit(new_max).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(self.lateness))
             released, held = pool.filter(F.col("ts") < mark), pool.filter(F.col("ts") >= mark)
         self.handler(released, batch_id, prev)
-        held.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
-            "batch_id"
-        ).parquet(f"{self.root}/buffer")
-        recorded = new_max if new_max is not None else keep_max
-        self.spark.createDataFrame([(batch_id, recorded)], META).write.mode("append").parquet(f"{self.root}/meta")
-
-
-def last_batch_id(spark: SparkSession, state_root: str) -> int:
-    try:
-        m = spark.read.schema(META).parquet(f"{state_root.rstrip('/')}/meta").agg(F.max("batch_id")).collect()[0][0]
-    except Exception:
-        return -1
-    return -1 if m is None else int(m)
+        write_state(held, f"{self.root}/buffer", batch_id)
+        write_state(self.spark.createDataFrame([(new_max,)], T.StructType([META["max_ts"]])), f"{self.root}/meta", batch_id)
+
+
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows; a retried batch replaces its own and no others."""
+    tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    tagged.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def read_state(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    tagged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(tagged).parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")

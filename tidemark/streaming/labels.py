@@ -12,12 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import labels as LB
 from tidemark.plans.series import IDX, index_series, warmup_rows
+from tidemark.streaming.feed import read_state, write_state
 
 NUM_BARS = 12
 TAIL = warmup_rows(1.0 - 2.0 / 31) + 48 + NUM_BARS + 1
+TAIL_ROWS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("gidx", T.LongType()),
+        T.StructField("tick_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("close", T.DoubleType()),
+    ]
+)
 LABEL_COLUMNS = ["tick_id", "symbol", "t0", "t1", "end_tick_id", "target_vol", "label"]
 
 
@@ -35,17 +46,9 @@ class BarrierLabeller:
         self.tail_path = f"{self.root}/tail"
         self.sink = f"{self.root}/labels"
 
-    def _tail(self, prev: int | None) -> DataFrame | None:
-        if prev is None:
-            return None
-        try:
-            t = self.spark.read.parquet(self.tail_path).filter(F.col("batch_id") == prev)
-        except Exception:
-            return None
-        return t.select("symbol", "gidx", "tick_id", "ts", "close")
-
-    def __call__(self, released: DataFrame, batch_id: int, prev: int | None) -> None:
-        tail = self._tail(prev)
+    def advance(self, released: DataFrame, prev: int | None) -> tuple[DataFrame, DataFrame]:
+        """The labels known once ``released`` follows batch ``prev``, and the tail then kept."""
+        tail = None if prev is None else read_state(self.spark, self.tail_path, TAIL_ROWS, prev)
         new = index_series(released.select("symbol", "tick_id", "ts", "close"), "symbol", ["ts", "tick_id"], idx="_i")
         if tail is not None:
             counts = tail.groupBy("symbol").agg((F.max("gidx") + 1).alias("_n"))
@@ -64,9 +67,6 @@ class BarrierLabeller:
         last = rows.groupBy("symbol").agg(F.max("gidx").alias("_last"))
         keep = rows.join(last, "symbol").filter(F.col("gidx") > F.col("_last") - TAIL).drop("_last")
         state = keep if untouched is None else keep.unionByName(untouched)
-        state.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
-            "batch_id"
-        ).parquet(self.tail_path)
         series = rows.withColumn(IDX, F.col("gidx"))
         labels = LB.triple_barrier(series, "tick_id", num_bars=NUM_BARS, with_steps=True)
         lab = labels.join(touched, "symbol").join(last, "symbol")
@@ -77,9 +77,12 @@ class BarrierLabeller:
             | (prev_last - F.col("_gidx") >= NUM_BARS)
         )
         emit = lab.filter(known_now & ~known_before)
-        emit.select(*LABEL_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").partitionBy(
-            "batch_id"
-        ).parquet(self.sink)
+        return emit.select(*LABEL_COLUMNS), state
+
+    def __call__(self, released: DataFrame, batch_id: int, prev: int | None) -> None:
+        labels, tail = self.advance(released, prev)
+        write_state(tail, self.tail_path, batch_id)
+        write_state(labels, self.sink, batch_id)
 
 
 __all__ = ["BarrierLabeller", "TAIL"]
