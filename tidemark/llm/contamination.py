@@ -121,7 +121,7 @@ def _match_block(index: pd.DataFrame, items: pd.DataFrame, width: int, near: int
     for name, words in zip(items["id"], items["words"], strict=True):
         run = min(width, len(words))
         enough = run if run < width else min(near, width)
-        for starts, hits in _window_hits([postings.get(x, ()) for x in words], run):
+        for starts, hits in _window_hits([postings.get(x, ()) for x in words], run, enough):
             full = starts[hits == run]
             np.add.at(edge, full, 1)
             np.add.at(edge, full + run, -1)
@@ -148,14 +148,16 @@ def _match_block(index: pd.DataFrame, items: pd.DataFrame, width: int, near: int
     )
 
 
-def _window_hits(lists: list[np.ndarray], run: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _window_hits(lists: list[np.ndarray], run: int, enough: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where windows of ``run`` words may start in the block, with how many of their words
-    stand in place; ``lists`` has the postings of each word of the item."""
+    stand in place; ``lists`` has the postings of each word of the item.  Windows of which the
+    block has fewer than ``enough`` words are left out; the others start where their rarest
+    word suggests."""
     lengths = np.array([len(x) for x in lists])
-    shifts = []
-    for place in {i + int(np.argmin(lengths[i : i + run])) for i in range(len(lists) - run + 1)}:
-        shifts.append(np.asarray(lists[place], np.int64) - place)
-    shifts = np.unique(np.concatenate(shifts))
+    windows = np.lib.stride_tricks.sliding_window_view(np.where(lengths > 0, lengths, np.iinfo(np.int64).max), run)
+    likely = np.flatnonzero((windows < np.iinfo(np.int64).max).sum(axis=1) >= enough)
+    anchors = np.unique(likely + windows[likely].argmin(axis=1))
+    shifts = np.unique(np.concatenate([np.empty(0, np.int64), *(np.asarray(lists[i], np.int64) - i for i in anchors)]))
     step = max(1, CELLS // len(lists))
     for part in (shifts[i : i + step] for i in range(0, len(shifts), step)):
         held = np.zeros((len(lists) + 1, len(part)), np.int32)
