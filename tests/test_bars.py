@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import bars as BJ
 from tidemark.plans.series import CHUNK_CONF
@@ -143,11 +144,9 @@ def test_numeric_codes_stay_text(spark, tmp_path):
     """Codes such as 0700 come back as written, and a second input leaves the first result."""
     results = {}
     for code in ("0700", "0005"):
-        (tmp_path / code).mkdir()
         for name in ("ticks", "instruments"):
-            table = pd.read_parquet(f"{data_dir('sf0.001')}/{name}.parquet")
-            table = table[table["symbol"] == "AURX.XF"].assign(symbol=code)
-            table.to_parquet(tmp_path / code / f"{name}.parquet", coerce_timestamps="us")
+            table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").where("symbol = 'AURX.XF'")
+            table.withColumn("symbol", F.lit(code)).write.parquet(f"{tmp_path}/{code}/{name}.parquet")
         results[code] = build_dollar_bars(spark, str(tmp_path / code))
     for code, bars in results.items():
         assert {x["symbol"] for x in bars.select("symbol").distinct().collect()} == {code}
