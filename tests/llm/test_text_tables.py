@@ -2,6 +2,7 @@
 rows with nulls, empty and repeated texts, and on the test tables."""
 
 import collections
+import random
 import re
 
 import pytest
@@ -92,6 +93,22 @@ def test_chain_of_variants(spark):
     assert {(x.doc_id, x.n_shingles, x.component_id) for x in near_duplicates(docs).collect()} == grouped(rows)
 
 
+def test_variants_of_a_template(spark):
+    """Variants of one text are just too far from each other to be linked, but for pairs
+    that share some edits; their links are found in buckets full of other variants."""
+    draw = random.Random(3)
+    rows = []
+    for i in range(300):
+        places = draw.sample(range(5, 395, 5), 8)
+        for own in (places[:5], places[:2] + places[5:])[: 1 + (i % 4 == 0)]:
+            words = [f"x{i}of{j}" if j in own else f"w{j}" for j in range(400)]
+            rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = grouped(rows)
+    assert len({x[2] for x in want}) > 200
+    assert {(x.doc_id, x.n_shingles, x.component_id) for x in near_duplicates(docs).collect()} == want
+
+
 def benchmark_loop(docs, items, width=13):
     windows, sizes = collections.defaultdict(set), set()
     for name, text in items:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -22,6 +22,7 @@ from tidemark.session import ensure_checkpoint_dir
 
 MINIMA, ROWS = 125, 5
 LEADERS = 4
+TILE = 1000
 _draw = np.random.default_rng(8)
 _FACTORS = _draw.integers(0, 2**32, (MINIMA, 1), np.uint32) | np.uint32(1)
 _OFFSETS = _draw.integers(0, 2**32, (MINIMA, 1), np.uint32)
@@ -60,10 +61,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     one document in the links.  A row without an id is linked with nothing and kept.
 
     Equal sets are one class from the start, so exact copies cost one row each.  In a band's
-    bucket every class is compared with up to four leaders, those that share the most
-    buckets with others, not with every member: variants of one text are all closest to its
-    least edited forms, so their links meet there, and pairs grow with the rows, not with
-    the square of a group.
+    bucket every class is first compared with up to four leaders, those that share the most
+    buckets with others: variants of one text are all closest to its least edited forms, so
+    most links meet there.  Then all members of a bucket that these links leave in different
+    components are compared with each other, in tiles of bounded size.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -81,21 +82,28 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     signed = map_texts(docs, "text", sign, f"id {id_type}, n bigint, same binary, bytes binary").checkpoint()
     classes = signed.where("n > 0 and id is not null").groupBy("same").agg(F.min("id").alias("first"), F.first("bytes").alias("bytes"))
     classes = classes.checkpoint()
-    pairs = _candidates(classes, percent / 100).checkpoint()
-
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    members = _members(classes)
 
     def sets(rows: dict[str, list]) -> Iterator[dict[str, list]]:
         yield {"id": rows["id"], "shingles": list_column([shingle_set(x, width).view(np.int64) for x in rows["text"]], np.int64)}
 
-    full = map_texts(docs.join(named, "id", "left_semi"), "text", sets, f"id {id_type}, shingles array<bigint>").checkpoint()
-    both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = both.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
-    links = both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
-
-    reached = components(links, "a", "b").withColumnRenamed("node", "first")
-    classes = classes.join(reached, "first", "left").select("same", F.coalesce("component", "first").alias("component"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full shingle sets are similar enough."""
+        pairs = pairs.checkpoint()
+        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        full = map_texts(docs.join(named, "id", "left_semi"), "text", sets, f"id {id_type}, shingles array<bigint>").checkpoint()
+        both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        both = both.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+        return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
+
+    reached = components(linked(_leader_pairs(members, classes, percent / 100)), "a", "b").withColumnRenamed("node", "first")
+    classes = classes.join(reached, "first", "left").withColumn("component", F.coalesce("component", "first")).checkpoint()
+    links = linked(_separate_pairs(members, classes, percent / 100))
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("first").alias(end), F.col("component").alias(f"of_{end}")), end)
+    joined = components(links, "of_a", "of_b").toDF("component", "joined")
+    classes = classes.join(joined, "component", "left").select("same", F.coalesce("joined", "component").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return signed.join(classes, "same", "left").select(
         F.col("id").alias("doc_id"),
@@ -109,12 +117,16 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([len(shingles), shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
 
 
-def _candidates(classes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that share a band with a leader of it and look similar enough."""
+def _members(classes: DataFrame) -> DataFrame:
+    """``band, key, first, size``: the classes in each bucket that holds more than one."""
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(MINIMA // ROWS - 1)), lambda i: F.substring("bytes", i * ROWS + 1, F.lit(ROWS))))
     rows = classes.select("first", band.alias("band", "key"))
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    members = rows.join(shared, ["band", "key"]).checkpoint()
+    return rows.join(shared, ["band", "key"]).checkpoint()
+
+
+def _leader_pairs(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` that share a band with a leader of it and look similar enough."""
     known = members.groupBy("first").agg(F.sum("size").alias("known"))
     part = F.pmod(F.xxhash64("first"), F.lit(LEADERS))
     leaders = members.join(known, "first").groupBy("band", "key", part.alias("part")).agg(F.max(F.struct("known", "first"))["first"].alias("leader"))
@@ -122,6 +134,36 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
     pairs = pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct()
     signs = classes.select("first", "bytes")
     pairs = pairs.join(signs.toDF("a", "of_a"), "a").join(signs.toDF("b", "of_b"), "b")
-    # Four standard deviations of the estimate below the threshold: no true link is lost.
-    slack = 4 * (least * (1 - least) / MINIMA) ** 0.5
-    return pairs.where(estimated_similarity(F.col("of_a"), F.col("of_b")) >= least - slack).select("a", "b")
+    return pairs.where(_similar(least)).select("a", "b")
+
+
+def _separate_pairs(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs ``a, b`` that share a band, look similar enough and are in different
+    components.
+
+    One of the two is outside the bucket's largest component, so only such members meet all
+    others.  Both sides are dealt into parts, and each pair of parts is a join key of its
+    own: no task has to hold a large bucket.
+    """
+    rows = members.join(classes.select("first", "component"), "first")
+    sizes = rows.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band", "key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("most")).where("all > most.n")
+    parts = [F.ceil(x / TILE).cast("int") for x in (F.col("all"), F.col("all") - F.col("most.n"))]
+    sizes = sizes.select("band", "key", F.col("most.component").alias("most"), parts[0].alias("parts"), parts[1].alias("outer_parts"))
+    rows = rows.join(sizes, ["band", "key"]).join(classes.select("first", "bytes"), "first")
+    outer = F.col("component") != F.col("most")
+
+    def dealt(own: str, other: str) -> list:
+        return [F.pmod(F.xxhash64("first"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)]
+
+    tile = ["band", "key", "parts", "outer_parts"]
+    one = rows.where(outer).select("band", "key", F.col("first").alias("a"), F.col("component").alias("in_a"), F.col("bytes").alias("of_a"), *dealt("outer_parts", "parts"))
+    two = rows.select("band", "key", F.col("first").alias("b"), F.col("component").alias("in_b"), F.col("bytes").alias("of_b"), outer.alias("outer"), *dealt("parts", "outer_parts"))
+    pairs = one.join(two, tile).where("in_a != in_b and (a < b or not outer)").where(_similar(least))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _similar(least: float) -> Column:
+    """Whether the signatures ``of_a`` and ``of_b`` allow a similarity of ``least``: the
+    estimate is at most six standard deviations below it."""
+    return estimated_similarity(F.col("of_a"), F.col("of_b")) >= least - 6 * (least * (1 - least) / MINIMA) ** 0.5
