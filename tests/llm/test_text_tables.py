@@ -13,6 +13,7 @@ from tidemark.llm.licenses import PHRASES, license_notices
 from tidemark.llm.mixing import fair_mix
 from tidemark.llm.near_duplicates import near_duplicates
 
+import corpus_pipeline
 from conftest import data_dir
 
 LONG = " ".join(f"word{i % 977} other{i}" for i in range(20_000))
@@ -109,6 +110,14 @@ def test_variants_of_a_template(spark):
     assert {(x.doc_id, x.n_shingles, x.component_id) for x in near_duplicates(docs).collect()} == want
 
 
+def test_pipeline_keeps_one_of_similar_texts(spark):
+    """Two texts that share 82 percent of their shingles."""
+    words = [f"w{i}" for i in range(204)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-20], *(f"x{i}" for i in range(20))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.monotonically_increasing_id())
+    assert [x.doc_id for x in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [1]
+
+
 def benchmark_loop(docs, items, width=13):
     windows, sizes = collections.defaultdict(set), set()
     for name, text in items:

@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Of each document's 125 shingle minima only the low byte is kept, so a signature packs into
-125 bytes.  Five bytes in a row make one of 25 band keys; documents that share a band key
-are candidates.  The share of equal bytes, corrected for bytes that agree by chance,
+125 bytes.  Up to five bytes in a row make a band key, fewer for low thresholds; documents
+that share a band key are candidates.  The share of equal bytes, corrected for bytes that agree by chance,
 estimates the similarity and discards most candidates, and the full shingle sets decide.
 """
 
@@ -82,7 +82,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     signed = map_texts(docs, "text", sign, f"id {id_type}, n bigint, same binary, bytes binary").checkpoint()
     classes = signed.where("n > 0 and id is not null").groupBy("same").agg(F.min("id").alias("first"), F.first("bytes").alias("bytes"))
     classes = classes.checkpoint()
-    members = _members(classes)
+    members = _members(classes, percent / 100)
 
     def sets(rows: dict[str, list]) -> Iterator[dict[str, list]]:
         yield {"id": rows["id"], "shingles": list_column([shingle_set(x, width).view(np.int64) for x in rows["text"]], np.int64)}
@@ -117,9 +117,14 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([len(shingles), shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
 
 
-def _members(classes: DataFrame) -> DataFrame:
-    """``band, key, first, size``: the classes in each bucket that holds more than one."""
-    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(MINIMA // ROWS - 1)), lambda i: F.substring("bytes", i * ROWS + 1, F.lit(ROWS))))
+def _members(classes: DataFrame, least: float) -> DataFrame:
+    """``band, key, first, size``: the classes in each bucket that holds more than one.
+
+    Bands are as long as they can be while fewer than one in a million pairs with a
+    similarity of ``least`` share none.
+    """
+    size = max((x for x in range(1, ROWS + 1) if (1 - least**x) ** (MINIMA // x) < 1e-6), default=1)
+    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(MINIMA // size - 1)), lambda i: F.substring("bytes", i * size + 1, F.lit(size))))
     rows = classes.select("first", band.alias("band", "key"))
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     return rows.join(shared, ["band", "key"]).checkpoint()
