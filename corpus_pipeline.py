@@ -17,21 +17,21 @@ from tidemark.session import output_dir
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality scorer, fitted on these documents, doesn't reject."""
+    """Documents that the quality scorer, fitted on these documents, doesn't reject.  Each gets
+    a ``row`` number, as ids can be missing or repeated; it is fixed once the table is written."""
     weights, _ = fit_quality(docs)
-    return docs.where(quality_score(weights)(F.col("text")) >= 0.5)
+    return docs.where(quality_score(weights)(F.col("text")) >= 0.5).withColumn("row", F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its shingles.  Rows without an id stay, and rows that
-    repeat an id stay or go together."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    """One row of each group that shares 80 percent of its shingles."""
+    return _without(docs, near_duplicates(docs, id="row", percent=80).where("not kept"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a substantial share of benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, benchmark_matches(docs, benchmark).where(contaminated()))
+    return _without(docs, benchmark_matches(docs, benchmark, id="row").where(contaminated())).drop("row")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.where("doc_id is not null").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)

@@ -4,6 +4,7 @@ rows with nulls, empty and repeated texts, and on the test tables."""
 import collections
 import random
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,17 @@ def test_pipeline_keeps_one_of_similar_texts(spark):
     assert [x.doc_id for x in corpus_pipeline.one_of_each(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_judges_rows_not_ids(spark):
+    """Repeated rows, and rows that share an id or have none, stay or go by their own text."""
+    one, other, leaked = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (1, one), (1, other), (None, one), (None, leaked), (1, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.monotonically_increasing_id())
+    assert sorted(x.text for x in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [one, other, leaked]
+    folder = tempfile.mkdtemp()
+    spark.createDataFrame([(7, leaked)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert sorted(x.text for x in corpus_pipeline.decontaminated(spark, docs, folder).collect()) == [one, one, one, other]
+
+
 def benchmark_loop(docs, items, width=13):
     windows, sizes = collections.defaultdict(set), set()
     for name, text in items:
