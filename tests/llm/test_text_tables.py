@@ -181,6 +181,17 @@ def test_licenses(spark, odd):
     assert license_notices(odd.limit(0)).count() == 0
 
 
+def test_several_licenses_in_a_line(spark):
+    """Each licence of a line is named, but not those that a closer notice explains."""
+    texts = [
+        "Licensed under the MIT License or the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0",
+        "licensed under CC BY-NC 4.0",
+    ]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {x.doc_id: x.labels for x in found.collect()} == {0: ["apache-2.0", "mit"], 1: ["apache-2.0"], 2: ["cc-by", "cc-by-nc-4.0"]}
+
+
 def test_mix(spark, odd):
     found = fair_mix(odd, weights=(5, 2, 1)).collect()
     sizes = collections.Counter((x[0], len(spaced(x[1]))) for x in ODD)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import PLAIN_SEPARATORS, ascii_lower
@@ -46,16 +46,19 @@ def license_notices(
     ``first_word`` and ``last_word`` are the smallest and largest such places (from 0; null
     if there are none).  ``base_labels`` has the labels of those phrases; ``labels`` adds
     those of every template of which some line of the text holds at least ``threshold`` of
-    the distinct words, and more than of other templates.  Both are arrays, sorted and distinct.  ``score`` is the largest
-    share of a template held, or 1 if a phrase occurs, and 0 without either.  A null text is
-    an empty one; repeated rows are judged alike.
+    the distinct words, unless the line holds a larger share of another template with all
+    those words.  Both are arrays, sorted and distinct.  ``score`` is the largest share of a
+    template held, or 1 if a phrase occurs, and 0 without either.  A null text is an empty
+    one; repeated rows are judged alike.
     """
     docs = documents.select(F.col(id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     docs = docs.withColumn("same", F.xxhash64("text"))
     found = template_lines(docs, templates, threshold)
-    # Notices of related licences differ in a word or two: the closest names the line.
-    best = F.max("share").over(Window.partitionBy("doc_id", "same", "line"))
-    found = found.withColumn("best", best).where("share = best")
+    # Notices of related licences differ in a word or two, and the closest names them; a line
+    # can also hold notices of several licences, each with words of its own.
+    held = found.groupBy("doc_id", "same", "line").agg(F.collect_set(F.struct("template", "share", "matched")).alias("held"))
+    named = F.filter("held", lambda x: ~F.exists("held", lambda y: _closer(x, y)))
+    found = held.select("doc_id", "same", F.inline(named))
     found = found.groupBy("doc_id", "same").agg(F.collect_set("template").alias("templates"), F.max("share").alias("share"))
     found = found.withColumnsRenamed({"doc_id": "of", "same": "of_same"})
 
@@ -84,7 +87,8 @@ def license_notices(
 
 def template_lines(docs: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
     """Lines of ``text`` with the templates of which they hold at least ``threshold`` of the
-    distinct words, and that ``share``, beside the other columns of ``docs``.
+    distinct words, that ``share`` and the words ``matched``, beside the other columns of
+    ``docs``.
 
     An exact set-similarity join.  Template words are ordered from the rarest in all texts
     to the most frequent.  A line that holds ``need`` of a template's ``n`` words holds one
@@ -119,7 +123,13 @@ def template_lines(docs: DataFrame, templates: Mapping[str, str], threshold: flo
     shared = F.size(F.array_intersect("ranked", "line"))
     first = F.array_intersect("ranked", "line")[0] == F.col("word")
     pairs = pairs.where(left >= F.col("need")).where(first).where(shared >= F.col("need"))
-    return pairs.withColumn("share", shared / F.size("ranked")).drop("word", "place", "need", "ranked")
+    pairs = pairs.withColumns({"share": shared / F.size("ranked"), "matched": F.array_intersect("ranked", "line")})
+    return pairs.drop("word", "place", "need", "ranked")
+
+
+def _closer(one: Column, other: Column) -> Column:
+    """Whether ``other`` is held to a larger share and has all words matched by ``one``."""
+    return (other["share"] > one["share"]) & (F.size(F.array_except(one["matched"], other["matched"])) == 0)
 
 
 def _plain(text: str) -> Column:
