@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import benchmark_matches
 from tidemark.llm.licenses import license_notices
+from tidemark.llm.middles import fill_middles, restored_text
 from tidemark.llm.mixing import fair_mix
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import linked_vectors
 from tidemark.llm.quality import fit_quality, quality_scores
+from tidemark.llm.repeats import repeated_stretches
+from tidemark.llm.top_matches import top_matches
 from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 from tidemark.llm.training_order import write_training_order
 from tidemark.llm.urls import url_verdicts
@@ -110,3 +113,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     mix = fair_mix(_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a part of it moved to the end, as digests of the output and of the
+    text that is rebuilt from it."""
+    filled = fill_middles(_table(spark, data_dir, "documents"))
+    rebuilt = F.sha2(restored_text(F.col("output").cast("binary"), "form"), 256)
+    return filled.withColumn("restored_sha256", rebuilt).drop("output")
+
+
+def _more_copies(one: Column, other: Column) -> Column:
+    """Order of runs by their number of periods, exactly, then by start and period."""
+    more = other["length"] * one["period"] - one["length"] * other["period"]
+    for field in ("start", "period"):
+        more = F.when(more == 0, one[field] - other[field]).otherwise(more)
+    return F.signum(more).cast("int")
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Repeated stretches of every document: how many, the one with most copies, and digests of
+    all of them and of the text without the repeats."""
+    found = repeated_stretches(documents)
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    most = F.try_element_at(F.array_sort("runs", _more_copies), F.lit(1))
+    found = found.withColumn("most", most)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[F.col(f"most.{x}").alias(x) for x in ("start", "length", "period")],
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def best_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product, each
+    component being rounded down to 64ths."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
+    return top_matches(_table(spark, data_dir, "embeddings").withColumn("embedding", whole), F.col("vec_id") % 20 == 0)
