@@ -22,7 +22,6 @@ from tidemark.session import ensure_checkpoint_dir
 
 MINIMA, ROWS = 125, 5
 LEADERS = 4
-TILE = 1000
 _draw = np.random.default_rng(8)
 _FACTORS = _draw.integers(0, 2**32, (MINIMA, 1), np.uint32) | np.uint32(1)
 _OFFSETS = _draw.integers(0, 2**32, (MINIMA, 1), np.uint32)
@@ -63,8 +62,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     Equal sets are one class from the start, so exact copies cost one row each.  In a band's
     bucket every class is first compared with up to four leaders, those that share the most
     buckets with others: variants of one text are all closest to its least edited forms, so
-    most links meet there.  Then all members of a bucket that these links leave in different
-    components are compared with each other, in tiles of bounded size.
+    most links meet there.  The classes that these links leave apart from others in a bucket are
+    then joined on their rarest shingles.  Variants that are too far from their common form to
+    be linked with it have more shingles of their own than a linked pair can differ by, so they
+    meet only if they share some of these, however many variants there are.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -80,26 +81,28 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     id_type = docs.schema["id"].dataType.simpleString()
     signed = map_texts(docs, "text", sign, f"id {id_type}, n bigint, same binary, bytes binary").checkpoint()
-    classes = signed.where("n > 0 and id is not null").groupBy("same").agg(F.min("id").alias("first"), F.first("bytes").alias("bytes"))
-    classes = classes.checkpoint()
+    classes = signed.where("n > 0 and id is not null").groupBy("same")
+    classes = classes.agg(F.min("id").alias("first"), F.first("bytes").alias("bytes"), F.first("n").alias("n")).checkpoint()
     members = _members(classes, percent / 100)
 
     def sets(rows: dict[str, list]) -> Iterator[dict[str, list]]:
         yield {"id": rows["id"], "shingles": list_column([shingle_set(x, width).view(np.int64) for x in rows["text"]], np.int64)}
 
+    named = members.select(F.col("first").alias("id")).distinct()
+    full = map_texts(docs.join(named, "id", "left_semi"), "text", sets, f"id {id_type}, shingles array<bigint>").checkpoint()
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full shingle sets are similar enough."""
-        pairs = pairs.checkpoint()
-        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        full = map_texts(docs.join(named, "id", "left_semi"), "text", sets, f"id {id_type}, shingles array<bigint>").checkpoint()
-        both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        both = both.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        """The pairs whose signatures, and then whose full shingle sets, are similar enough."""
+        signs = classes.select("first", "bytes")
+        pairs = pairs.join(signs.toDF("a", "of_a"), "a").join(signs.toDF("b", "of_b"), "b")
+        pairs = pairs.where(_similar(percent / 100)).select("a", "b").checkpoint()
+        both = pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
         both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
         return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
-    reached = components(linked(_leader_pairs(members, classes, percent / 100)), "a", "b").withColumnRenamed("node", "first")
+    reached = components(linked(_leader_pairs(members)), "a", "b").withColumnRenamed("node", "first")
     classes = classes.join(reached, "first", "left").withColumn("component", F.coalesce("component", "first")).checkpoint()
-    links = linked(_separate_pairs(members, classes, percent / 100))
+    links = linked(_separate_pairs(members, classes, full, percent))
     for end in ("a", "b"):
         links = links.join(classes.select(F.col("first").alias(end), F.col("component").alias(f"of_{end}")), end)
     joined = components(links, "of_a", "of_b").toDF("component", "joined")
@@ -130,42 +133,64 @@ def _members(classes: DataFrame, least: float) -> DataFrame:
     return rows.join(shared, ["band", "key"]).checkpoint()
 
 
-def _leader_pairs(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` that share a band with a leader of it and look similar enough."""
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each class and the leaders of its buckets."""
     known = members.groupBy("first").agg(F.sum("size").alias("known"))
     part = F.pmod(F.xxhash64("first"), F.lit(LEADERS))
     leaders = members.join(known, "first").groupBy("band", "key", part.alias("part")).agg(F.max(F.struct("known", "first"))["first"].alias("leader"))
     pairs = members.join(leaders, ["band", "key"]).where(F.col("first") != F.col("leader"))
-    pairs = pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct()
-    signs = classes.select("first", "bytes")
-    pairs = pairs.join(signs.toDF("a", "of_a"), "a").join(signs.toDF("b", "of_b"), "b")
-    return pairs.where(_similar(least)).select("a", "b")
+    return pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b")).distinct()
+
+
+def _stepped(size: Column) -> Column:
+    """A size rounded down to its first six binary digits."""
+    digits = F.greatest(F.lit(0), F.length(F.bin(size)) - 6)
+    return size - size % F.pow(F.lit(2), digits).cast("bigint")
 
 
-def _separate_pairs(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a, b`` that share a band, look similar enough and are in different
-    components.
+def _separate_pairs(members: DataFrame, classes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` in different components that share a bucket and can be similar enough.
 
-    One of the two is outside the bucket's largest component, so only such members meet all
-    others.  Both sides are dealt into parts, and each pair of parts is a join key of its
-    own: no task has to hold a large bucket.
+    Two sets of sizes m and n that are linked share at least s = percent * (m + n) / (100 +
+    percent) shingles.  With the shingles of each set ordered from rare to frequent, the first
+    one that they share is therefore among the first m - s + 1 of one and n - s + 1 of the
+    other.  Each set gives these under a key of shingle and size of the smaller set, once as
+    the smaller and, for each size that it can meet, as the larger.  A frequent shingle comes so
+    early only in sets that hardly differ from each other, which the leaders have linked: where
+    all sets of a key are in one component they are left out, and else only those outside its
+    largest component look for others.
     """
     rows = members.join(classes.select("first", "component"), "first")
-    sizes = rows.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("band", "key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("most")).where("all > most.n")
-    parts = [F.ceil(x / TILE).cast("int") for x in (F.col("all"), F.col("all") - F.col("most.n"))]
-    sizes = sizes.select("band", "key", F.col("most.component").alias("most"), parts[0].alias("parts"), parts[1].alias("outer_parts"))
-    rows = rows.join(sizes, ["band", "key"]).join(classes.select("first", "bytes"), "first")
-    outer = F.col("component") != F.col("most")
-
-    def dealt(own: str, other: str) -> list:
-        return [F.pmod(F.xxhash64("first"), own).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)]
-
-    tile = ["band", "key", "parts", "outer_parts"]
-    one = rows.where(outer).select("band", "key", F.col("first").alias("a"), F.col("component").alias("in_a"), F.col("bytes").alias("of_a"), *dealt("outer_parts", "parts"))
-    two = rows.select("band", "key", F.col("first").alias("b"), F.col("component").alias("in_b"), F.col("bytes").alias("of_b"), outer.alias("outer"), *dealt("parts", "outer_parts"))
-    pairs = one.join(two, tile).where("in_a != in_b and (a < b or not outer)").where(_similar(least))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    mixed_buckets = rows.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = rows.join(mixed_buckets, ["band", "key"], "left_semi").select("first").distinct()
+    apart = apart.join(classes.select("first", "component", "n"), "first").checkpoint()
+    shingles = full.withColumnRenamed("id", "first").join(apart, "first", "left_semi").select("first", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = shingles.join(shared, "shingle").groupBy("first").agg(F.array_sort(F.collect_set(F.struct("sets", "shingle"))).alias("ranked"))
+    ranked = apart.join(ranked, "first")
+
+    def places(smaller: str) -> Column:
+        """How many shingles the set gives for partners of size ``smaller``."""
+        return F.expr(f"n - ceil({percent} * (n + {smaller}) / {100 + percent}) + 1").cast("int")
+
+    # Shingles that no other set has come first; they take places but meet nothing.
+    fields = ["first", "component", "n"]
+    listed = F.posexplode(F.slice("ranked", F.lit(1), F.greatest(F.lit(0), F.col("places") - F.col("n").cast("int") + F.size("ranked")))).alias("i", "x")
+    sizes = F.array_distinct(F.transform(F.sequence(F.ceil(F.col("n") * percent / 100), "n"), _stepped))
+    one = ranked.withColumns({"least": _stepped(F.col("n")), "places": places("n"), "larger": F.lit(False)})
+    two = ranked.withColumn("least", F.explode(sizes)).withColumns({"places": places("least"), "larger": F.lit(True)})
+    given = one.unionByName(two).select(*fields, "least", "larger", (F.col("n") - F.size("ranked")).alias("own"), listed)
+    given = given.select(*fields, "least", "larger", (F.col("own") + F.col("i") + 1).alias("place"), F.col("x.shingle").alias("shingle")).checkpoint()
+
+    key = ["shingle", "least"]
+    most = given.groupBy(*key, "component").agg(F.count("*").alias("rows")).groupBy(key)
+    most = most.agg(F.sum("rows").alias("all"), F.max(F.struct("rows", "component")).alias("most")).where("all > most.rows")
+    given = given.join(most.select(*key, F.col("most.component").alias("most")), key)
+    sides = [x.select(*key, *[F.col(y).alias(f"{y}_{side}") for y in (*fields, "larger", "place")]) for x, side in ((given.where("component != most"), "a"), (given, "b"))]
+    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    enough = room * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    pairs = sides[0].join(sides[1], key).where(enough & F.expr("component_a != component_b and larger_a != larger_b"))
+    return pairs.select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b")).distinct()
 
 
 def _similar(least: float) -> Column:
