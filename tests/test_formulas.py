@@ -12,6 +12,8 @@ import pytest
 from tidemark.operators.features import frac_diff_weights
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import tick_features as T
+from tidemark.operators import oscillators
+from tidemark.plans.series import CHUNK_CONF
 
 from conftest import data_dir
 
@@ -419,3 +421,142 @@ def test_triple_barrier_labels(spark, folder):
     got = BJ.triple_barrier_labels(spark, data_dir(folder)).toPandas()
     compare(got, want, ["label", "end_tick_id"], rel=0, abs_=0)
     compare(got, want, ["target_vol"], rel=1e-6)
+
+
+def mean_of(x, i, n):
+    part = x[max(0, i - n + 1) : i + 1]
+    return sum(part) / len(part)
+
+
+def ratio(a, b):
+    return a / b if b else math.nan
+
+
+def from_row_1(x, a):
+    """The average that starts on row 1; row 0 has none."""
+    return [0.0, *ema(x[1:], a)]
+
+
+def place(x, i, n):
+    part = x[max(0, i - n + 1) : i + 1]
+    return (x[i] - min(part)) / (max(part) - min(part)) if max(part) - min(part) >= 1e-9 else math.nan
+
+
+def trend_loop(g):
+    h, lo, c = (g[x].tolist() for x in ("high", "low", "close"))
+    rows = range(len(c))
+    tr = [0.0] + [max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1])) for i in rows[1:]]
+    plus, minus = ([0.0] + [abs(a[i] - b[i - 1]) for i in rows[1:]] for a, b in ((h, lo), (lo, h)))
+    e = ema([a - b for a, b in zip(h, lo)], 0.2)
+    share = [0.0 if not b else a / b for a, b in zip(e, ema(e, 0.2))]
+    mid = [(a + b) / 2 for a, b in zip(h, lo)]
+    out = {
+        "sma_fast": [mean_of(c, i, 12) for i in rows], "sma_slow": [mean_of(c, i, 26) for i in rows],
+        "ema_fast": ema(c, 2 / 13), "ema_slow": ema(c, 2 / 27),
+        "mass_index": [sum(share[max(0, i - 24) : i + 1]) for i in rows],
+        "dpo": [c[i - 11] - mean_of(c, i, 20) if i >= 11 else 0.0 for i in rows],
+        "ao": [mean_of(mid, i, 5) - mean_of(mid, i, 34) for i in rows],
+    }
+    for name, x in (("pos", plus), ("neg", minus)):
+        sums = [ratio(sum(x[max(0, i - 13) : i + 1]), sum(tr[max(0, i - 13) : i + 1])) if i else math.nan for i in rows]
+        out[f"vortex_ind_{name}"] = ffill_default(sums, 1.0)
+    out["vortex_ind_diff"] = [a - b for a, b in zip(out["vortex_ind_pos"], out["vortex_ind_neg"])]
+    return out
+
+
+def volume_loop(g):
+    h, lo, c, v = (g[x].tolist() for x in ("high", "low", "close", "volume"))
+    em, vpt, nvi = [math.nan], [0.0], [1000.0]
+    for i in range(1, len(c)):
+        em.append(1e8 * ratio((h[i] - h[i - 1] + lo[i] - lo[i - 1]) * (h[i] - lo[i]), 2 * v[i]))
+        vpt.append(vpt[-1] + (v[i] * (c[i] / c[i - 1] - 1) if c[i - 1] else 0))
+        nvi.append(nvi[-1] * c[i] / c[i - 1] if v[i] < v[i - 1] and c[i - 1] else nvi[-1])
+    em = ffill_default(em, 0.0)
+    fi = from_row_1([0.0] + [(c[i] - c[i - 1]) * v[i] for i in range(1, len(c))], 1 / 7)
+    return {"fi": fi, "em": em, "sma_em": [mean_of(em, i, 14) for i in range(len(c))], "vpt": vpt, "nvi": nvi}
+
+
+def rsi_loop(c):
+    up = from_row_1([0.0] + [max(b - a, 0.0) for a, b in zip(c, c[1:])], 1 / 14)
+    down = from_row_1([0.0] + [max(a - b, 0.0) for a, b in zip(c, c[1:])], 1 / 14)
+    return ffill_default([math.nan if not a and not b else 100.0 if not b else 100 - 100 / (1 + a / b) for a, b in zip(up, down)], 50.0)
+
+
+def cycle_loop(g):
+    c, v = g["close"].tolist(), g["volume"].tolist()
+    rows = range(len(c))
+    r = {n: ffill_default([100 * ratio(c[i] - c[i - n], c[i - n]) if i >= n else 0.0 for i in rows], 0.0) for n in (10, 15, 20, 30)}
+    kst = [mean_of(r[10], i, 10) + 2 * mean_of(r[15], i, 10) + 3 * mean_of(r[20], i, 10) + 4 * mean_of(r[30], i, 15) for i in rows]
+    out = {"kst": kst, "kst_sig": [mean_of(kst, i, 9) for i in rows]}
+    out["kst_diff"] = [a - b for a, b in zip(kst, out["kst_sig"])]
+    m = [a - b for a, b in zip(ema(c, 2 / 24), ema(c, 2 / 51))]
+    for _ in range(2):
+        m = ema(ffill_default([100 * place(m, i, 10) for i in rows], 0.0), 0.5)
+    out["stc"] = m
+    strength = rsi_loop(c)
+    out["stoch_rsi"] = ffill_default([place(strength, i, 14) for i in rows], 0.0)
+    for name, x in (("stoch_rsi_k", "stoch_rsi"), ("stoch_rsi_d", "stoch_rsi_k")):
+        out[name] = [mean_of(out[x], i, 3) for i in rows]
+    for name, x in (("ppo", c), ("pvo", v)):
+        fast, slow = ema(x, 2 / 13), ema(x, 2 / 27)
+        out[name] = ffill_default([100 * ratio(a - b, b) for a, b in zip(fast, slow)], 0.0)
+        out[f"{name}_signal"] = ema(out[name], 0.2)
+        out[f"{name}_hist"] = [a - b for a, b in zip(out[name], out[f"{name}_signal"])]
+    return out
+
+
+def range_loop(g, n=10):
+    h, lo, c = (g[x].tolist() for x in ("high", "low", "close"))
+    rows = range(len(c))
+    tr = [h[0] - lo[0]] + [max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1])) for i in rows[1:]]
+    atr = []
+    for i in rows:
+        atr.append(0.0 if i < n - 1 else sum(tr[:n]) / n if i == n - 1 else (atr[-1] * (n - 1) + tr[i]) / n)
+    top = [max(c[max(0, i - 13) : i + 1]) for i in rows]
+    q = ffill_default([100 * ratio(a - b, b) for a, b in zip(c, top)], 0.0)
+    growth = [1.0] + [ratio(b, a) for a, b in zip(c, c[1:])]
+    return {
+        "atr": atr,
+        "ui": [math.sqrt(mean_of([x * x for x in q], i, 14)) for i in rows],
+        "dr": ffill_default([100 * (x - 1) for x in growth], 0.0),
+        "dlr": ffill_default([100 * math.log(x) if x > 0 else math.nan for x in growth], 0.0),
+        "cr": ffill_default([100 * (ratio(x, c[0]) - 1) for x in c], 0.0),
+    }
+
+
+FAMILIES = {"trend_averages": trend_loop, "volume_pressure": volume_loop, "cycle_oscillators": cycle_loop, "range_and_returns": range_loop}
+
+
+@pytest.mark.parametrize("chunk", [None, 500])
+@pytest.mark.parametrize("name", FAMILIES)
+def test_indicator_families(spark, name, chunk):
+    """On the odd table, also where each instrument is cut into many chunks."""
+    want = per_symbol(tick_frame("odd", OHLCV), lambda g: pd.DataFrame(FAMILIES[name](g)))
+    if chunk:
+        spark.conf.set(CHUNK_CONF, str(chunk))
+    try:
+        got = getattr(T, name)(spark, data_dir("odd")).toPandas()
+    finally:
+        spark.conf.unset(CHUNK_CONF)
+    compare(got, want, [c for c in want.columns if c != "tick_id"], rel=1e-6, abs_=1e-6)
+
+
+@pytest.mark.parametrize("chunk", [500, 10_000])
+def test_equal_prices_over_chunk_edges(spark, chunk):
+    """After 2,000 equal prices an index still is what it was before them."""
+    draw = np.random.default_rng(1)
+    close = np.concatenate([100 + draw.normal(size=300).cumsum(), np.full(2000, 90.0), 90 + draw.normal(size=50).cumsum()])
+    rows = [("A", i, c + 1, c - 1, c) for i, c in enumerate(close.tolist())]
+    rows = [(s, i, c, c, c) if 301 <= i < 2300 else (s, i, h, lo, c) for s, i, h, lo, c in rows]
+    series = spark.createDataFrame(rows, "symbol string, idx long, high double, low double, close double")
+    spark.conf.set(CHUNK_CONF, str(chunk))
+    try:
+        found = {f.__name__: f(series).orderBy("idx").toPandas()[f.__name__].to_numpy() for f in (oscillators.rsi, oscillators.tsi, oscillators.adx)}
+    finally:
+        spark.conf.unset(CHUNK_CONF)
+    assert np.allclose(found["rsi"], rsi_loop(close.tolist()), atol=1e-6)
+    assert found["rsi"][2299] == pytest.approx(found["rsi"][300]) and found["rsi"][2299] != 50
+    moves = np.diff(close).tolist()
+    slow, size = (ema(ema(x, 2 / 26), 2 / 14) for x in (moves, [abs(m) for m in moves]))
+    assert np.allclose(found["tsi"][1:], [100 * a / b for a, b in zip(slow, size)], atol=1e-6)
+    assert found["adx"][2299] > 1

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import features, indicators
+from tidemark.operators import features, indicators, oscillators
 from tidemark.operators.strategy import event_returns
 from tidemark.sources import tables
 from tidemark.sources.series import CLOSE_ONLY, HLC, OHLCV, tick_series
@@ -108,6 +108,29 @@ def _ind(fn, cols):
     return job
 
 
+def trend_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages of close, vortex, mass index, detrended price and awesome oscillator."""
+    names = ["sma_fast", "sma_slow", "ema_fast", "ema_slow", "vortex_ind_pos", "vortex_ind_neg", "vortex_ind_diff", "mass_index", "dpo", "ao"]
+    return _ind(oscillators.trend_averages, names)(spark, data_dir)
+
+
+def volume_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Force index, ease of movement, volume-price trend and negative volume index."""
+    return _ind(oscillators.volume_pressure, ["fi", "em", "sma_em", "vpt", "nvi"])(spark, data_dir)
+
+
+def cycle_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Know-sure-thing, Schaff trend cycle, stochastic RSI and percentage oscillators."""
+    names = ["kst", "kst_sig", "kst_diff", "stc", "stoch_rsi", "stoch_rsi_k", "stoch_rsi_d"]
+    names += [f"{x}{part}" for x in ("ppo", "pvo") for part in ("", "_signal", "_hist")]
+    return _ind(oscillators.cycle_oscillators, names)(spark, data_dir)
+
+
+def range_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average true range over 10 ticks, ulcer index and returns in percent."""
+    return _ind(oscillators.range_and_returns, ["atr", "ui", "dr", "dlr", "cr"])(spark, data_dir)
+
+
 def accumulation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulation/distribution index per tick."""
     return _ind(indicators.adi, ["adi"])(spark, data_dir)
@@ -185,7 +208,7 @@ def ultimate_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-tick Wilder RSI."""
-    return _ind(indicators.rsi, ["rsi"])(spark, data_dir)
+    return _ind(oscillators.rsi, ["rsi"])(spark, data_dir)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +218,7 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-tick ADX with +DI and -DI."""
-    return _ind(indicators.adx, ["adx", "adx_pos", "adx_neg"])(spark, data_dir)
+    return _ind(oscillators.adx, ["adx", "adx_pos", "adx_neg"])(spark, data_dir)
 
 
 def trix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +228,7 @@ def trix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """True strength index, spans 25 and 13."""
-    return _ind(indicators.tsi, ["tsi"])(spark, data_dir)
+    return _ind(oscillators.tsi, ["tsi"])(spark, data_dir)
 
 
 def kama(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,15 +269,6 @@ def _scan(series: DataFrame, key, inputs: list[str], outs: list[str], fn, decay:
     return scan_chunks(series, key, kernel, fields, before=warmup_rows(decay), pass_through=series.columns)
 
 
-def rsi(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
-    """Wilder relative strength index; undefined values forward filled, else 50."""
-
-    def fn(close, idx):
-        return np.asarray(recurrences.fill_forward(recurrences.rsi(close, n).tolist(), 50.0))
-
-    return _scan(series, key, ["close"], ["rsi"], fn, 1.0 - 1.0 / n)
-
-
 def macd(series: DataFrame, fast: int = 12, slow: int = 26, sign: int = 9, key=KEY) -> DataFrame:
     """MACD line, signal and histogram from exponential averages seeded on the first row."""
 
@@ -287,15 +278,6 @@ def macd(series: DataFrame, fast: int = 12, slow: int = 26, sign: int = 9, key=K
     return _scan(series, key, ["close"], ["macd", "macd_signal", "macd_diff"], fn, 1.0 - 2.0 / (slow + 1))
 
 
-def adx(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
-    """Average directional index with +DI and -DI, Wilder smoothing."""
-
-    def fn(high, low, close, idx):
-        return recurrences.adx(high, low, close, n)
-
-    return _scan(series, key, ["high", "low", "close"], ["adx", "adx_pos", "adx_neg"], fn, 1.0 - 1.0 / n)
-
-
 def trix(series: DataFrame, n: int = 15, key=KEY) -> DataFrame:
     """Percent change of a triple exponential average of close."""
 
@@ -305,15 +287,6 @@ def trix(series: DataFrame, n: int = 15, key=KEY) -> DataFrame:
     return _scan(series, key, ["close"], ["trix"], fn, 1.0 - 2.0 / (n + 1))
 
 
-def tsi(series: DataFrame, slow: int = 25, fast: int = 13, key=KEY) -> DataFrame:
-    """True strength index from double-smoothed momentum."""
-
-    def fn(close, idx):
-        return recurrences.tsi(close, slow, fast)
-
-    return _scan(series, key, ["close"], ["tsi"], fn, 1.0 - 2.0 / (slow + 1))
-
-
 def kama(series: DataFrame, window: int = 10, fast: int = 2, slow: int = 30, key=KEY) -> DataFrame:
     """Kaufman adaptive moving average of close."""
 

@@ -313,3 +313,55 @@ def with_lags(df: DataFrame, key: Sequence[str] | str, cols: dict[str, tuple[str
         return h.select("*", *[F.lag(c, n).over(w).alias(o) for o, (c, n) in cols.items()])
 
     return chunked_windows(df, key, build, before=before, after=after, idx=idx)
+
+
+def smooth(df: DataFrame, key: Sequence[str] | str, cols: dict[str, tuple[str, float]], idx: str = IDX) -> DataFrame:
+    """Add exponential averages: for ``out -> (col, a)``, y = a*x + (1-a)*y' over the rows of a
+    key, seeded with the first value of ``col``.  Before that y is NULL.
+
+    What a chunk adds to the average at its end doesn't depend on what came before it, so one
+    aggregate finds it for all chunks, and a table with one row for each chunk passes the average
+    on from chunk to chunk.  Each chunk then continues from the exact value.
+    """
+    keys, size = _keys(key), chunk_rows(df)
+    d = df.withColumn(CHUNK, _chunk_col(df, idx))
+    ahead = (F.col(CHUNK) + 1) * size - 1 - F.col(idx)  # rows to the chunk's end
+    parts = []
+    for out, (col, a) in cols.items():
+        x = F.col(col)
+        first = F.min_by(F.struct(x.alias("x"), ahead.alias("ahead")), F.when(x.isNotNull(), F.col(idx)))
+        parts += [F.sum(a * x * F.pow(F.lit(1 - a), ahead)).alias(f"{out}_sum"), first.alias(f"{out}_first")]
+    sums = d.groupBy(*keys, CHUNK).agg(*parts).select(*keys, CHUNK, *[c for out in cols for c in (f"{out}_sum", f"{out}_first.x", f"{out}_first.ahead")])
+    names = [f"{out}_{part}" for out in cols for part in ("sum", "x", "ahead")]
+    sums = sums.toDF(*keys, CHUNK, *names)
+    before = [f"_before_{out}" for out in cols]
+
+    def passed_on(pdf):
+        pdf = pdf.sort_values(CHUNK, ignore_index=True)
+        for out, (_, a) in cols.items():
+            y, held = math.nan, []
+            for total, x, rest in zip(*(pdf[f"{out}_{part}"].astype(float).tolist() for part in ("sum", "x", "ahead")), strict=True):
+                held.append(y)
+                if x == x:
+                    start = (1 - a) * x * (1 - a) ** rest if y != y else y * (1 - a) ** size
+                    y = total + start
+                elif y == y:
+                    y *= (1 - a) ** size
+            pdf[f"_before_{out}"] = held
+        return pdf[[*keys, CHUNK, *before]]
+
+    kinds = {f.name: f for f in sums.schema.fields}
+    carry = T.StructType([*[kinds[c] for c in (*keys, CHUNK)], *[T.StructField(c, T.DoubleType()) for c in before]])
+    d = d.join(sums.groupBy(*keys).applyInPandas(passed_on, carry), [*keys, CHUNK])
+    schema = T.StructType([*[f for f in df.schema.fields if f.name not in cols], *[T.StructField(out, T.DoubleType()) for out in cols]])
+
+    def run(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values(idx, kind="stable", ignore_index=True)
+        for out, (col, a) in cols.items():
+            x = pd.concat([pdf[f"_before_{out}"].iloc[:1], pdf[col].astype(float)])
+            pdf[out] = x.ewm(alpha=a, adjust=False, ignore_na=True).mean().to_numpy()[1:]
+        return pdf[[f.name for f in schema.fields]]
+
+    return d.groupBy(*keys, CHUNK).applyInPandas(run, schema)
