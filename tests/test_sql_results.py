@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from tidemark.jobs import bars as B
 from tidemark.jobs import events as E
 from tidemark.jobs import scores as S
 from tidemark.jobs import tick_features as T
@@ -12,6 +13,9 @@ from tidemark.jobs import tick_features as T
 from conftest import assert_same, data_dir, duck
 
 CASES = [
+    ("model_drift_report", S.model_drift_report, S.MODEL_DRIFT_REPORT_SQL, ["model_id", "week"]),
+    ("portfolio_backtest", E.portfolio_backtest, E.PORTFOLIO_BACKTEST_SQL, ["day"]),
+    ("build_time_candles", B.build_time_candles, B.TIME_CANDLES_SQL, ["symbol", "bar_idx"]),
     ("encode_labels", S.encode_labels, S.ENCODE_LABELS_SQL, ["score_id"]),
     ("clean_weights", S.clean_weights, S.CLEAN_WEIGHTS_SQL, ["score_id"]),
     ("meta_labels", S.meta_labels, S.META_LABELS_SQL, ["score_id"]),

@@ -20,6 +20,7 @@ from tidemark.plans.series import ffill, index_series
 from tidemark.session import output_dir, spread_by
 from tidemark.sources import tables
 from tidemark.sources.series import CLOSE_ONLY, HLC, tick_series
+from tidemark.sources.versions import publish
 
 BAR_COLUMNS = [
     "symbol", "bar_idx", "ts", "end_ts", "open", "high", "low", "close", "volume", "dollar_volume", "is_partial",
@@ -48,6 +49,46 @@ def build_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*BAR_COLUMNS)
 
 
+# Ticks that arrive later than this after their time are missing in the live bars.
+LATENESS = "60 seconds"
+
+
+def restate_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bars late ticks withdraw from the live bar table, and which replace them.  The live
+    table is built from the ticks that were in time, and is then replaced by the bars of all."""
+    ticks = B.valid_ticks(tables.ticks(spark, data_dir)).checkpoint()
+    thresholds = B.bar_threshold(ticks, tables.instruments(spark, data_dir)).checkpoint()
+    in_time = ticks.where(F.col("recv_ts") <= F.col("ts") + F.expr(f"interval {LATENESS}"))
+    path = output_dir(spark, "live_dollar_bars", data_dir)
+    versions = []
+    for known in (in_time, ticks):
+        bars, _ = B.build_bars(known, thresholds, with_ticks=True)
+        bars = bars.where(~F.col("is_partial") | (F.col("dollar_volume") > 0))
+        versions.append(publish(spread_by(bars, "symbol", "bar_idx"), path, "symbol"))
+    return B.restated(*versions).select("symbol", "change", *BAR_COLUMNS[1:])
+
+
+def time_candles(ticks: DataFrame, length: str = "5 minutes") -> DataFrame:
+    """Candles of valid ticks per instrument and interval; intervals without ticks have none."""
+    order = F.struct("ts", "tick_id")
+    candles = ticks.groupBy("symbol", F.window("ts", length).alias("span")).agg(
+        F.min_by("close", order).alias("open"),
+        F.max("close").alias("high"),
+        F.min("close").alias("low"),
+        F.max_by("close", order).alias("close"),
+        F.sum("volume").alias("volume"),
+    )
+    candles = index_series(candles.withColumn("ts", F.col("span.start")), "symbol", ["ts"], idx="bar_idx")
+    return candles.select("symbol", "bar_idx", "ts", "open", "high", "low", "close", "volume")
+
+
+def build_time_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute candles of every instrument's ticks, written partitioned by symbol and read
+    back."""
+    candles = time_candles(B.valid_ticks(tables.ticks(spark, data_dir)))
+    return publish(spread_by(candles, "symbol", "bar_idx"), output_dir(spark, "time_candles", data_dir), "symbol")
+
+
 def bar_series(bars: DataFrame) -> DataFrame:
     """Bars as an ordered series: ``idx`` is bar_idx."""
     return bars.withColumn("idx", F.col("bar_idx"))
@@ -310,3 +351,12 @@ def _breakout_hit_rate_sql() -> str:
 
 # Breakout hit rate: the triple-barrier statement run on the recursive dollar bars.
 BREAKOUT_HIT_RATE_SQL = _breakout_hit_rate_sql()
+
+TIME_CANDLES_SQL = """
+WITH v AS (SELECT DISTINCT tick_id, symbol, ts, close, volume FROM ticks
+  WHERE ts IS NOT NULL AND close > 0 AND NOT isnan(close) AND volume >= 0 AND NOT isnan(volume)),
+c AS (SELECT symbol, time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMP '2000-01-01') AS ts,
+  first(close ORDER BY ts, tick_id) AS open, max(close) AS high, min(close) AS low,
+  last(close ORDER BY ts, tick_id) AS close, sum(volume) AS volume FROM v GROUP BY ALL)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS bar_idx, ts, open, high, low, close, volume FROM c
+"""

@@ -128,6 +128,13 @@ def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest(spark, data_dir).positions()
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All instruments' accounts as one portfolio: daily equity, return and drawdown, and how
+    many accounts are trading."""
+    capital = tables.run_configs(spark, data_dir).where("config_id = 1").first()["capital"]
+    return S.portfolio(daily_equity(spark, data_dir), capital)
+
+
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily drawdown from the running equity peak and its maximum."""
     return _backtest(spark, data_dir).drawdown().select("symbol", "day", "equity", "drawdown", "max_drawdown")
@@ -278,6 +285,19 @@ COMPOUND_EQUITY_SQL = _BACKTEST + "SELECT event_id, symbol, CAST(trade_no AS BIG
 
 DAILY_EQUITY_SQL = _BACKTEST + "SELECT symbol, day, equity FROM de"
 
+PORTFOLIO_BACKTEST_SQL = _BACKTEST + """,
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM de),
+ends AS (SELECT symbol, min(day) AS first, max(day) AS last, arg_max(equity, day) AS final FROM de GROUP BY symbol),
+worth AS (SELECT days.day, CASE WHEN days.day < first THEN (SELECT capital FROM cfg) WHEN days.day > last THEN final ELSE de.equity END AS worth,
+            de.equity IS NOT NULL AS active
+          FROM days CROSS JOIN ends LEFT JOIN de ON de.symbol = ends.symbol AND de.day = days.day),
+p AS (SELECT day, sum(worth) AS equity, count(*) FILTER (WHERE active) AS active FROM worth GROUP BY day)
+SELECT day, equity,
+  CASE WHEN lag(equity) OVER (ORDER BY day) IS NULL THEN 0.0 ELSE equity / nullif(lag(equity) OVER (ORDER BY day), 0) - 1 END AS ret,
+  equity / max(equity) OVER (ORDER BY day) - 1 AS drawdown, active
+FROM p
+"""
+
 DRAWDOWN_SQL = _BACKTEST + """
 SELECT symbol, day, equity, drawdown, min(drawdown) OVER (PARTITION BY symbol) AS max_drawdown FROM ddd
 """

@@ -83,9 +83,10 @@ def select_features(table: DataFrame, names: list[str] | None = None) -> list[st
 def training_rows(bars: DataFrame, features: DataFrame, pt: float = 2.0, sl: float = 2.0, num_bars: int = 12) -> DataFrame:
     """Breakout events on the bars that kept complete features, labelled by triple
     barriers, weighted by average uniqueness, joined to their features and bar fields."""
-    kept = bars.join(features.select("symbol", "bar_idx"), ["symbol", "bar_idx"], "left_semi").drop("idx")
+    # Returns are those of the whole series: the first bars that kept their features have one too.
+    kept = bars.join(features.select("symbol", "bar_idx", "log_returns"), ["symbol", "bar_idx"]).drop("idx")
     series = index_series(kept, "symbol", ["bar_idx"])
-    labels = LB.triple_barrier(series, "bar_idx", pt=pt, sl=sl, num_bars=num_bars)
+    labels = LB.triple_barrier(series, "bar_idx", pt=pt, sl=sl, num_bars=num_bars, returns="log_returns")
     weights = uniqueness_weights(labels.select("symbol", "bar_idx", "t0", "t1"), ["symbol"]).select(
         "symbol", "bar_idx", "weight"
     )

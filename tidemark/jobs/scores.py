@@ -40,6 +40,11 @@ def probability_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.probability_signals(_scores(spark, data_dir))
 
 
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly quality and calibration of each model version, to see when it needs retraining."""
+    return V.drift(V.distinct_scores(tables.scored_bars(spark, data_dir)))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-by-prediction counts per model version, zeros included."""
     return V.confusion_matrix(_scores(spark, data_dir))
@@ -195,3 +200,16 @@ SELECT score_id, label, n / (k * nc) * CASE WHEN ok THEN weight ELSE m END AS ba
 FROM s JOIN c USING (label), m
 """
 
+
+MODEL_DRIFT_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM scored_bars),
+r AS (SELECT *, CAST(date_trunc('week', bar_ts) AS DATE) AS week, prob[CASE label WHEN -1 THEN 3 ELSE label + 1 END] AS p,
+        CAST(pred * label > 0 AS INTEGER) AS hit, pred != 0 AND meta_prob IS NOT NULL AND NOT isnan(meta_prob) AS sure
+      FROM s WHERE label IS NOT NULL),
+w AS (SELECT model_id, week, count(*) AS n, avg(CAST(pred = label AS INTEGER)) AS accuracy,
+        avg(-ln(greatest(p, 1e-15))) FILTER (WHERE p IS NOT NULL AND NOT isnan(p)) AS cross_entropy,
+        count(*) FILTER (WHERE pred != 0) AS trades, avg(hit) FILTER (WHERE pred != 0) AS hit_rate,
+        avg(meta_prob) FILTER (WHERE sure) - avg(hit) FILTER (WHERE sure) AS calibration_gap
+      FROM r GROUP BY model_id, week)
+SELECT *, accuracy - lag(accuracy) OVER (PARTITION BY model_id ORDER BY week) AS accuracy_change FROM w
+"""

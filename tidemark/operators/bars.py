@@ -295,12 +295,15 @@ stamp, open, high, low, volume, last added time) and the last tick taken, in
 ``(ts, tick_id)`` order."""
 
 
-def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def build_bars(
+    valid: DataFrame, thresholds: DataFrame, state: DataFrame | None = None, with_ticks: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Dollar bars over ``valid`` ticks, continuing from ``state`` where given.
 
     Returns ``(bars, new_state)``: every bar touched by these ticks (closed ones and the
     symbol's open bar, flagged ``is_partial``) and the state after the last tick.  A
-    symbol without state starts fresh: its first tick only opens bar 0.
+    symbol without state starts fresh: its first tick only opens bar 0.  ``with_ticks`` adds
+    to each bar the ticks that opened it and were added last, and the number added.
     """
     s = valid.join(thresholds.select(KEY, "threshold"), KEY)
     if state is None:
@@ -327,7 +330,7 @@ def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None
         KEY, "bar_idx", F.lit(1).alias("_kind"), F.col(IDX).alias("_ord"), F.col("ts").alias("_stamp"),
         null_d.alias("_open"), F.col("close").alias("_hi"), F.col("close").alias("_lo"), "volume",
         F.col("bar_dv").alias("_dv"), F.col("ts").alias("_end"), F.col("closes").alias("_closes"),
-        F.col("close").alias("_last"),
+        F.col("close").alias("_last"), F.col("tick_id").alias("_tick"),
     )
     opens = t.filter(first_open | F.col("closes")).select(
         KEY,
@@ -337,13 +340,13 @@ def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None
         F.when(first_open, null_d).otherwise(F.col("close")).alias("_hi"),
         F.when(first_open, null_d).otherwise(F.col("close")).alias("_lo"),
         F.lit(0.0).alias("volume"), null_d.alias("_dv"), null_t.alias("_end"), F.lit(False).alias("_closes"),
-        null_d.alias("_last"),
+        null_d.alias("_last"), F.col("tick_id").alias("_tick"),
     )
     carried = state.select(
         KEY, F.col("bars_closed").alias("bar_idx"), F.lit(0).alias("_kind"), F.lit(-1).cast("long").alias("_ord"),
         F.col("open_ts").alias("_stamp"), F.col("open_px").alias("_open"), F.col("high").alias("_hi"),
         F.col("low").alias("_lo"), "volume", F.col("acc").alias("_dv"), F.col("end_ts").alias("_end"),
-        F.lit(False).alias("_closes"), null_d.alias("_last"),
+        F.lit(False).alias("_closes"), null_d.alias("_last"), F.lit(None).cast("long").alias("_tick"),
     )
     parts = adds.unionByName(opens).unionByName(carried)
     b = parts.groupBy(KEY, "bar_idx").agg(
@@ -356,6 +359,9 @@ def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None
         F.max_by("_end", F.when(F.col("_end").isNotNull(), F.col("_ord"))).alias("end_ts"),
         F.max(F.col("_closes").cast("int")).alias("_closed"),
         F.max_by("_last", F.when(F.col("_kind") == 1, F.col("_ord"))).alias("_lastpx"),
+        F.min_by("_tick", "_kind").alias("open_tick"),
+        F.max_by("_tick", F.when(F.col("_kind") == 1, F.col("_ord"))).alias("last_tick"),
+        F.count_if(F.col("_kind") == 1).alias("added"),
     )
     closed = F.col("_closed") == 1
     later = F.col("bar_idx") > 0
@@ -371,6 +377,7 @@ def build_bars(valid: DataFrame, thresholds: DataFrame, state: DataFrame | None
         "volume",
         F.coalesce(F.col("dollar_volume"), F.lit(0.0)).alias("dollar_volume"),
         (~closed).alias("is_partial"),
+        *(["open_tick", "last_tick", "added"] if with_ticks else []),
     )
     last_tick = s.groupBy(KEY).agg(F.max_by(F.struct("ts", "tick_id"), IDX).alias("_lt"))
     open_bar = bars.filter("is_partial").select(
@@ -402,3 +409,18 @@ def dollar_bars(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
     """
     bars, _ = build_bars(valid, thresholds)
     return bars.filter(~F.col("is_partial") | (F.col("dollar_volume") > 0))
+
+
+def restated(live: DataFrame, new: DataFrame) -> DataFrame:
+    """The bars of ``live`` that ``new`` doesn't have (``change`` removed), and those of ``new``
+    that ``live`` doesn't have (added).
+
+    Both are from ``build_bars`` with ticks, and ``live`` knows only some of the ticks of ``new``.
+    Bars are the same if the same tick opened them, the same one was added last and as many were
+    added, whatever their number is; bar 0 is only like another bar 0.
+    """
+    same = [KEY, "open_tick", "last_tick", "added", "_first"]
+    live, new = (x.withColumn("_first", F.col("bar_idx") == 0) for x in (live, new))
+    gone = live.join(new.select(same), same, "left_anti").withColumn("change", F.lit("removed"))
+    come = new.join(live.select(same), same, "left_anti").withColumn("change", F.lit("added"))
+    return gone.unionByName(come).drop(*same[1:])

@@ -40,19 +40,24 @@ def triple_barrier(
     span: int = 30,
     key: str = KEY,
     with_steps: bool = False,
+    returns: str | None = None,
 ) -> DataFrame:
     """Label each volatility-breakout row by the first of profit, stop or time barrier.
 
     ``series`` has ``key``, dense ``idx``, ``id_col``, ``ts`` and a positive ``close``.
     Volatility is the span-``span`` exponentially weighted deviation of
-    ln(close/previous close); events without volatility are skipped.  Returns one row per
+    ln(close/previous close), or of the column ``returns`` if rows before some of these are
+    missing; events without volatility are skipped.  Returns one row per
     labelled event: ``id_col``, ``key``, t0, t1, ``end_<id_col>``, target_vol, label;
     ``with_steps`` adds the event's ``_gidx`` (its ``idx``), ``_hit_step`` (1-based step of
     the touching row, 0 if none) and ``_path_len``.
     """
     def backward(h, w):
         prev = F.lag("close").over(w)
-        h = h.withColumn("log_return", F.log("close") - F.log(prev)).withColumn("_r", F.log(div(F.col("close"), prev)))
+        if returns:
+            h = h.withColumns({"log_return": F.col(returns), "_r": F.col(returns)})
+        else:
+            h = h.withColumn("log_return", F.log("close") - F.log(prev)).withColumn("_r", F.log(div(F.col("close"), prev)))
         vols = []
         for n in (short, long):
             f = w.rowsBetween(-(n - 1), 0)

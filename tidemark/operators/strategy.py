@@ -262,6 +262,30 @@ def daily_equity(events: DataFrame, equity: DataFrame, keys) -> DataFrame:
     return _calendar(seed.unionByName(pts), keys, "equity")
 
 
+def portfolio(daily: DataFrame, capital: float, key: str = "symbol") -> DataFrame:
+    """``day, equity, ret, drawdown, active`` of all accounts of ``daily`` together.  An account is
+    worth ``capital`` before its first day and its last value after its last.
+
+    Only days on which an account changes matter: the changes are summed over the accounts by
+    day, and then over the days, of which there are few."""
+    own = Window.partitionBy(key).orderBy("day")
+    change = F.col("equity") - F.coalesce(F.lag("equity").over(own), F.lit(float(capital)))
+    days = daily.withColumn("_change", change).groupBy("day").agg(F.sum("_change").alias("_change"), F.count("*").alias("active"))
+    span = daily.agg(F.min("day").alias("a"), F.max("day").alias("b"), F.countDistinct(key).alias("_accounts"))
+    span = span.where("a is not null").select("_accounts", F.explode(F.sequence("a", "b")).alias("day"))
+    order = Window.partitionBy(F.lit(0)).orderBy("day")
+    total = F.col("_accounts") * float(capital) + F.sum(F.coalesce("_change", F.lit(0.0))).over(order)
+    out = span.join(days, "day", "left").withColumn("equity", total)
+    before = F.lag("equity").over(order)
+    return out.select(
+        "day",
+        "equity",
+        F.when(before.isNull(), F.lit(0.0)).otherwise(div(F.col("equity"), before) - 1).alias("ret"),
+        (div(F.col("equity"), F.max("equity").over(order)) - 1).alias("drawdown"),
+        F.coalesce("active", F.lit(0)).alias("active"),
+    )
+
+
 def daily_positions(events: DataFrame, equity: DataFrame, keys) -> DataFrame:
     """End-of-day position: 0 from the first event, a trade's side from its entry, 0 after
     its exit; overlapping trades do not add up."""

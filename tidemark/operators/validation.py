@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import div, finite
+from tidemark.functions.columns import div, finite, present
 from tidemark.plans.series import index_series
 
 CLASSES = (-1, 0, 1)
@@ -194,6 +194,26 @@ def best_confidence(sweep: DataFrame, key: str = "model_id") -> DataFrame:
     return s.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(key, "threshold", "score", "trades")
 
 
+def drift(scores: DataFrame) -> DataFrame:
+    """Quality and calibration of each model version by week (its Monday), over scores with a
+    realised label: accuracy, cross-entropy, hit rate and calibration of its trades, and how much
+    the accuracy changed since the version's last week."""
+    stored = F.get("prob", F.when(F.col("label") == -1, 2).otherwise(F.col("label")))
+    trade = F.col("pred") != 0
+    hit = F.when(trade, (F.col("pred") * F.col("label") > 0).cast("double"))
+    sure = F.when(trade & present("meta_prob"), F.col("meta_prob"))
+    weekly = scores.where(F.col("label").isNotNull()).groupBy("model_id", F.trunc(F.col("bar_ts").cast("date"), "week").alias("week")).agg(
+        F.count("*").alias("n"),
+        F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(F.when(present(stored), -F.log(F.greatest(stored, F.lit(1e-15))))).alias("cross_entropy"),
+        F.count_if(trade).alias("trades"),
+        F.avg(hit).alias("hit_rate"),
+        (F.avg(sure) - F.avg(F.when(sure.isNotNull(), hit))).alias("calibration_gap"),
+    )
+    before = F.lag("accuracy").over(Window.partitionBy("model_id").orderBy("week"))
+    return weekly.withColumn("accuracy_change", F.col("accuracy") - before)
+
+
 def ordered(df: DataFrame, order: Sequence[str] = ("bar_ts", "score_id")) -> DataFrame:
     """Number rows 0.. over the whole table in ``order`` without a single-task window."""
     return index_series(df, None, list(order), idx="row_idx")
