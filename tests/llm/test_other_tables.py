@@ -1,5 +1,6 @@
 """Vectors, URLs, quotations, token output and the learnt scorers."""
 
+import base64
 import collections
 import os
 
@@ -11,6 +12,7 @@ from tidemark.llm import jobs
 from tidemark.llm.neighbours import linked_vectors
 from tidemark.llm.quality import fit_quality, quality_scores
 from tidemark.llm.quotations import linked_conversations
+from tidemark.llm.toxicity import fit_toxicity, toxicity_scores
 from tidemark.llm.training_order import bpe_encoding, read_slots, slot_permutation, write_training_order
 from tidemark.llm.urls import url_verdicts
 
@@ -123,3 +125,26 @@ def test_scorers_on_odd_rows(spark):
     assert quality_scores(docs, weights).count() == 4
     weights, _ = fit_quality(docs.limit(0))
     assert quality_scores(docs.limit(0), weights).count() == 0
+
+
+def test_toxicity_of_odd_rows(spark):
+    """Invented texts: null, empty, repeated and very long ones, and examples without a document."""
+    texts = [None, "", "vile slur here", "vile slur here", "vile slur again", "calm words " * 50_000] + [f"calm talk of day {i}" for i in range(60)]
+    rows = [(i, x) for i, x in enumerate(texts)] + [(None, "vile slur here"), (2, "vile slur here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({x: F.lit("x") for x in ("toxic", "drawn", "id", "score")})
+    confirmed = spark.createDataFrame([(2,), (3,), (4,), (4,), (None,), (999,)], "doc_id long")
+    found = toxicity_scores(docs, fit_toxicity(docs, confirmed, 0.05, deviations=1)).collect()
+    assert len(found) == len(rows) and all(0 <= x.score <= 1 and x.predicted == (x.score >= 0.7) for x in found)
+    scores = {x.doc_id: x.score for x in found}
+    assert scores[2] == scores[3] == scores[None] > max(scores[i] for i in (0, 1, 5, 6, 60))
+    assert scores[0] == scores[1]
+    assert {x.predicted for x in toxicity_scores(docs, fit_toxicity(docs, confirmed.limit(0), 0.0)).collect()} == {0}
+    assert toxicity_scores(docs.limit(0), fit_toxicity(docs.limit(0), confirmed, 0.05)).count() == 0
+
+
+def test_large_vocabularies_are_refused(spark, tmp_path):
+    """Ids above 16 bits would wrap around."""
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"".join(base64.b64encode(bytes([i])) + b" %d\n" % (i if i < 255 else 70_000) for i in range(256)))
+    with pytest.raises(ValueError):
+        write_training_order(spark.createDataFrame([(1, "a")], "doc_id long, text string"), f"{tmp_path}/out", str(ranks))

@@ -15,6 +15,9 @@ from tidemark.session import ensure_checkpoint_dir
 
 FEATURE_BITS = 20
 STEMS = (4, 5, 6)  # bytes
+# The least margin of a toxic text: the largest at which models of one part of the labelled
+# examples find nine tenths of those in another.
+EVIDENCE = 0.6
 
 
 def word_features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +45,7 @@ class ToxicityModel:
     """
 
     def __init__(self, chosen: np.ndarray, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float):
-        self.chosen, self.cut, self.weights = chosen, 1.0, np.zeros(len(chosen) + 1)
+        self.chosen, self.cut, self.weights = chosen, EVIDENCE, np.zeros(len(chosen) + 1)
         n, m = len(toxic), len(unlabelled)
         if not n or not m:
             return
@@ -60,7 +63,14 @@ class ToxicityModel:
         self.weights = fit_linear(rows, slopes, len(chosen), steps=300, decay=2e-4)
         margins = rows.dot(self.weights[:-1])[n:] + self.weights[-1]
         # As many unlabelled texts pass as are toxic, but never one without clear evidence.
-        self.cut = max(1.0, float(np.quantile(margins, 1 - prior)))
+        self.cut = max(EVIDENCE, float(np.quantile(margins, 1 - prior)))
+
+    @classmethod
+    def of(cls, chosen: np.ndarray, cut: float, weights: np.ndarray) -> ToxicityModel:
+        """A model that is fitted already."""
+        model = cls(chosen, [], [], 0.0)
+        model.cut, model.weights = cut, weights
+        return model
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         """Scores from 0 to 1, 0.7 at the cut."""
@@ -89,7 +99,8 @@ def fit_toxicity(
     deviations: float = 5.0,
 ) -> ToxicityModel:
     """Fit on at most ``most_toxic`` of the documents whose ids ``confirmed`` lists and on
-    about ``most_unlabelled`` of all documents, both drawn by a hash of the id.
+    about ``most_unlabelled`` of all documents, both drawn by a hash of the id.  The unlabelled
+    sample keeps the toxic texts that it draws, so that it holds their share ``prior``.
 
     Most features are rare words that a model would learn by heart.  Only those are used
     that are more frequent among the examples than in the whole sample by ``deviations``
@@ -101,12 +112,13 @@ def fit_toxicity(
     picked = confirmed.select(F.col(id).alias("id")).where("id is not null").distinct().orderBy(draw).limit(most_toxic)
     share = min(1.0, most_unlabelled / max(1, docs.count()))
     docs = docs.join(F.broadcast(picked.withColumn("toxic", F.lit(True))), "id", "left")  # most_toxic rows
-    docs = docs.where(F.col("toxic").isNotNull() | (F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000))
+    docs = docs.withColumn("drawn", F.coalesce(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000, F.lit(False)))
+    docs = docs.where("toxic or drawn")
 
     def read(rows: dict[str, list]) -> Iterator[dict[str, list]]:
-        yield {"toxic": [bool(x) for x in rows["toxic"]], "features": list_column([text_features(x) for x in rows["text"]], np.int32)}
+        yield {"toxic": [bool(x) for x in rows["toxic"]], "drawn": rows["drawn"], "features": list_column([text_features(x) for x in rows["text"]], np.int32)}
 
-    sample = map_texts(docs.select("toxic", "text"), "text", read, "toxic boolean, features array<int>").checkpoint()
+    sample = map_texts(docs.select("toxic", "drawn", "text"), "text", read, "toxic boolean, drawn boolean, features array<int>").checkpoint()
     sizes = {x["toxic"]: x["count"] for x in sample.groupBy("toxic").count().collect()}
     n, every = sizes.get(True, 0), max(1, sum(sizes.values()))
     counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
@@ -119,18 +131,19 @@ def fit_toxicity(
     def only_chosen(features: pd.Series) -> pd.Series:
         return features.map(lambda x: x[np.isin(x, chosen)])
 
-    rows = sample.select("toxic", only_chosen("features").alias("features")).toPandas()
-    return ToxicityModel(chosen, list(rows.loc[rows["toxic"], "features"]), list(rows.loc[~rows["toxic"], "features"]), prior)
+    rows = sample.select("toxic", "drawn", only_chosen("features").alias("features")).toPandas()
+    return ToxicityModel(chosen, *(list(rows.loc[rows[x], "features"]) for x in ("toxic", "drawn")), prior)
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, score, predicted`` for each row: a score from 0 to 1, and 1 if it is at
     least 0.7.  Whole texts are read; null and empty ones get the score of no evidence."""
     docs = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # weights of the chosen features
+    # Plain arrays, which workers read without this package: weights of the chosen features.
+    shared = documents.sparkSession.sparkContext.broadcast((model.chosen, model.cut, model.weights))
 
     def score(rows: dict[str, list]) -> Iterator[dict[str, list]]:
-        yield {"doc_id": rows["doc_id"], "score": shared.value.scores(rows["text"])}
+        yield {"doc_id": rows["doc_id"], "score": ToxicityModel.of(*shared.value).scores(rows["text"])}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = map_texts(docs, "text", score, f"doc_id {kind}, score double")

@@ -21,6 +21,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 RECORD_END = "\n\n"
 ROUNDS = 6
 SHARED_BYTES = 1 << 17
+MOST_RANGES = 20_000
 
 
 def slot_permutation(ordinals: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -79,7 +80,9 @@ def write_training_order(
     # Sequences are packed one by one on their way to the shards; what some texts have in
     # common with others is packed against the tokens of a few.
     few = docs.where("text != ''").select(F.substring("text", 1, 4096).alias("text")).limit(200).collect()
-    encoding = bpe_encoding(vocabulary.value)[0]
+    encoding, free = bpe_encoding(vocabulary.value)
+    if free >= 1 << 16:
+        raise ValueError("token ids of this vocabulary don't fit 16 bits")
     common = np.concatenate([np.zeros(64), *(encoding.encode_to_numpy(x["text"]) for x in few)]).astype("<u2").tobytes()[:SHARED_BYTES]
     kind = docs.schema["id"].dataType.simpleString()
     task: dict[str, object] = {"written": 0}  # each task has its own copy
@@ -124,8 +127,9 @@ def write_training_order(
                 records = pa.array([packed.decompress(x) for x in part.column("tokens").to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("shard"), part.column("slot"), records], names=["shard", "slot", "record"])
 
-    # All of a shard's rows fall into one range, so each shard is one file, in slot order.
-    ranges = rows.select("shard", "slot", "tokens").repartitionByRange(max(1, -(-size // per_shard)), "shard")
+    # All of a shard's rows fall into one range, so each shard is one file, in slot order; where
+    # there are very many shards, a task writes several, one after the other.
+    ranges = rows.select("shard", "slot", "tokens").repartitionByRange(min(MOST_RANGES, max(1, -(-size // per_shard))), "shard")
     records = ranges.mapInArrow(unpack, "shard bigint, slot bigint, record binary").sortWithinPartitions("shard", "slot")
     # The text writer puts out a string's bytes as they are, followed by the separator.
     records.select("shard", F.col("record").cast("string")).write.partitionBy("shard").option("lineSep", RECORD_END).text(folder)
