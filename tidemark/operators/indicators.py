@@ -13,7 +13,6 @@ chunk with enough warm-up rows for the recurrence to forget its start.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
