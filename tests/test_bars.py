@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs import bars as BJ
+from tidemark.operators.bars import dollar_bars
+from tidemark.operators.bars import valid_ticks as valid
 from tidemark.plans.series import CHUNK_CONF
 
 from tidemark.jobs.bars import build_dollar_bars
@@ -84,6 +86,29 @@ def test_dollar_bars_match_loop(spark, folder, chunk):
     same_bars(got, loop_bars(valid_ticks(folder), thr))
 
 
+@pytest.mark.parametrize("ticks_per_bar", [3, 70])
+def test_bars_over_many_chunks_match_loop(spark, ticks_per_bar):
+    """Chunks of 20 ticks: with 70 ticks a bar, every bar spans three chunks or more."""
+    rng = np.random.default_rng(5)
+    n = 900
+    t = pd.DataFrame({
+        "tick_id": np.arange(n), "symbol": np.where(np.arange(n) % 3 == 0, "A", "B"),
+        "ts": pd.Timestamp("2025-01-01") + pd.to_timedelta(np.arange(n) // 2, unit="s"),
+        "close": rng.uniform(9, 11, n), "volume": np.where(rng.random(n) < 0.2, 0.0, rng.exponential(1.0, n)),
+    })
+    threshold = 8.0 * ticks_per_bar
+    df = spark.createDataFrame(t).withColumn("ts", F.col("ts").cast("timestamp_ntz")).withColumn("recv_ts", F.col("ts"))
+    thresholds = spark.createDataFrame([("A", threshold), ("B", threshold)], "symbol string, threshold double")
+    spark.conf.set(CHUNK_CONF, "20")
+    try:
+        got = dollar_bars(valid(df), thresholds).toPandas()
+    finally:
+        spark.conf.unset(CHUNK_CONF)
+    want = loop_bars(t, {"A": threshold, "B": threshold})
+    assert len(want) > 6
+    same_bars(got, want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_resume_equals_one_run_over_kept_ticks(spark, folder):
     d = data_dir(folder)

@@ -9,20 +9,23 @@ an instrument's ticks into one task:
 
 1. per ``(symbol, chunk)`` of consecutive ticks, a pandas kernel summarises how the
    chunk maps the dollar amount already in the open bar to the amount left open at its
-   end.  Only the ticks before the first possible close matter for that (a larger
-   amount closes earlier), and after any close the chunk continues the same way,
-   whatever came before; the summary is one row per such tick.
-2. per symbol, a sequential pass over the chunk summaries (a few rows per chunk)
-   yields each chunk's incoming amount and the number of bars closed before it.
+   end.  That amount only decides which tick closes the open bar.  From there on bars
+   follow each other the same way whatever came before, and soon meet, so most closing
+   ticks lead to the same few ends: the summary has one row for each different end.
+2. the summaries stream through in order, an instrument in one task, which holds only the
+   current amount.  This yields each chunk's incoming amount and number of bars before it.
 3. per ``(symbol, chunk)`` again, the ticks are replayed from the incoming amount and
    tagged with their bar; bars are then ordinary aggregates by ``(symbol, bar_idx)``.
 
-Sums are accumulated tick by tick in double precision, exactly as a single sequential
-loop would, so boundaries do not depend on the chunking.
+Bars that start and close in one chunk are summed tick by tick in double precision, exactly
+as a single loop would.  Only the amount that a bar carries over the edge of a chunk is
+rounded once instead of at every tick.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -74,131 +77,102 @@ def bar_threshold(valid: DataFrame, instruments: DataFrame | None) -> DataFrame:
 # Pass 1: chunk summaries -------------------------------------------------------------
 
 
-def _chain_from(dv: np.ndarray, thr: float, start: int, memo: dict) -> tuple[float, int]:
-    """(amount left open at the chunk end, bars closed) when a bar opens empty at
-    ``start``.  A walk that reaches a start already in ``memo`` finishes from there."""
+def _closing_ticks(dv: np.ndarray, total: np.ndarray, thr: float) -> np.ndarray:
+    """For a bar that opens empty before each tick: the position of the tick that closes it,
+    or ``len(dv)``.  ``total`` holds the sums of ``dv`` before each position.
+
+    Differences of the sums decide, except where they are so near the threshold that adding
+    up tick by tick could round to the other side.  Those few bars are added up.
+    """
     n = len(dv)
-    visited = []
-    closes = 0
-    j = start
-    while True:
-        if j >= n:
-            result = (0.0, closes)
-            break
-        if j in memo:
-            c_out, k = memo[j]
-            result = (c_out, closes + k)
-            break
-        visited.append((j, closes))
-        acc = 0.0
-        while j < n:
-            acc = acc + dv[j]
-            if acc >= thr:
-                break
-            j += 1
-        if j >= n:
-            result = (acc, closes)
-            break
-        closes += 1
-        j += 1
-    for pos, before in visited:
-        memo[pos] = (result[0], result[1] - before)
-    return result
+    starts = np.arange(n)
+    # Sums of such multiples have no rounding errors.
+    exact = total[-1] < 2.0**43 and not (dv % 2.0**-10).any()
+    slack = 0.0 if exact else n * 2.0**-52 * thr
+    closes = np.maximum(np.searchsorted(total[1:], total[:-1] + (thr - slack)), starts)
+    if slack:
+        surely = np.maximum(np.searchsorted(total[1:], total[:-1] + (thr + slack)), starts)
+        for j in np.flatnonzero(closes != surely):
+            reached = np.add.accumulate(dv[j : surely[j] + 1]) >= thr
+            closes[j] = j + reached.argmax() if reached.any() else surely[j]
+    return closes
 
 
 def _summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row for each different end of a chunk: the open bar closes between the ticks
+    ``first`` and ``last`` if it and ``reach`` make up the threshold, which leaves ``amount``
+    open after ``closed`` bars.  If it doesn't close, ``amount`` is added to it."""
     pdf = pdf.sort_values(IDX, kind="stable")
     dv = pdf["dv"].to_numpy(dtype="float64").copy()
-    idx = pdf[IDX].to_numpy()
-    thr = float(pdf["threshold"].iloc[0])
-    opener = bool(idx[0] == 0 and pdf["_fresh"].iloc[0])
-    if opener:
-        dv[0] = 0.0
-    n = len(dv)
-    # Window: ticks up to the first close of a bar that enters the chunk empty.
-    acc = 0.0
-    w = n - 1
-    for j in range(n):
-        if opener and j == 0:
-            continue
-        acc = acc + dv[j]
-        if acc >= thr:
-            w = j
-            break
-    memo: dict = {}
-    rows = []
-    for k in range(w + 1):
-        if opener and k == 0:
-            c_out, closes = float("nan"), -1
-        else:
-            c_out, closes = _chain_from(dv, thr, k + 1, memo)
-        rows.append((k, dv[k], c_out, closes))
-    out = pd.DataFrame(rows, columns=["pos", "dv", "carry_out", "closes_after"])
-    out.insert(0, CHUNK, pdf[CHUNK].iloc[0])
-    out.insert(0, KEY, pdf[KEY].iloc[0])
-    out["threshold"] = thr
-    out["opener"] = bool(opener)
-    out["_acc0"] = float(pdf["_acc0"].iloc[0])
-    out["_bars0"] = int(pdf["_bars0"].iloc[0])
-    return out
-
-
-SUMMARY = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField(CHUNK, T.LongType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("dv", T.DoubleType()),
-        T.StructField("carry_out", T.DoubleType()),
-        T.StructField("closes_after", T.LongType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("opener", T.BooleanType()),
-        T.StructField("_acc0", T.DoubleType()),
-        T.StructField("_bars0", T.LongType()),
-    ]
+    n, thr, chunk = len(dv), float(pdf["threshold"].iloc[0]), int(pdf[CHUNK].iloc[0])
+    total = np.concatenate([[0], np.cumsum(dv, dtype=np.longdouble)])
+    closing = _closing_ticks(dv, total, thr).tolist()
+    # Where the last bar opens, and the bars closed until then, for a bar opening at each tick.
+    opened, closed = list(range(n + 1)), [0] * (n + 1)
+    for j in range(n - 1, -1, -1):
+        if closing[j] < n:
+            opened[j], closed[j] = opened[closing[j] + 1], closed[closing[j] + 1] + 1
+    if chunk == 0:
+        # The amount at the start is known, so there is one end.
+        skip, acc0 = int(pdf["_fresh"].iloc[0]), float(pdf["_acc0"].iloc[0])
+        acc = np.add.accumulate(np.concatenate([[acc0], dv[skip:]]))
+        hit = np.flatnonzero(acc[1:] >= thr)
+        first = last = np.array([hit[0] + skip if len(hit) else n])
+        rest = acc[-1] - acc0
+    else:
+        ticks = np.arange(min(closing[0], n - 1) + 1)
+        after = np.array([opened, closed])[:, ticks + 1]
+        new = np.flatnonzero((after[:, 1:] != after[:, :-1]).any(axis=0)) + 1
+        first, last = np.concatenate([[0], new]), np.concatenate([new - 1, ticks[-1:]])
+        if closing[0] == n:
+            first, last = np.append(first, n), np.append(last, n)
+        rest = total[n]
+    reach = total[np.minimum(last + 1, n)].astype("float64")
+    reach[-1] = np.inf
+    stays = last == n
+    begin = np.minimum(last + 1, n)
+    amount = np.where(stays, rest, total[n] - total[np.array(opened)[begin]]).astype("float64")
+    return pd.DataFrame(
+        {
+            KEY: pdf[KEY].iloc[0], CHUNK: chunk, "first": first, "last": last, "reach": reach, "amount": amount,
+            "closed": np.where(stays, 0, np.array(closed)[begin] + 1), "threshold": thr,
+            "_acc0": float(pdf["_acc0"].iloc[0]), "_bars0": int(pdf["_bars0"].iloc[0]),
+        }
+    )
+
+
+SUMMARY = (
+    f"{KEY} string, {CHUNK} long, first long, last long, reach double, amount double, closed long, "
+    "threshold double, _acc0 double, _bars0 long"
 )
 
 
 # Pass 2: chain the chunks of each symbol ---------------------------------------------
 
 
-def _chain_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values([CHUNK, "pos"], kind="stable")
-    out = []
-    carry = float(pdf["_acc0"].iloc[0])
-    bars = int(pdf["_bars0"].iloc[0])
-    for chunk, g in pdf.groupby(CHUNK, sort=True):
-        out.append((pdf[KEY].iloc[0], chunk, carry, bars))
-        thr = float(g["threshold"].iloc[0])
-        dv = g["dv"].to_numpy()
-        c_out = g["carry_out"].to_numpy()
-        after = g["closes_after"].to_numpy()
-        opener = bool(g["opener"].iloc[0])
-        acc = carry
-        closed_at = -1
-        for k in range(len(dv)):
-            if opener and k == 0:
+def _chain_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each chunk's incoming amount, bars before it, and the ticks between which its first close
+    lies, from summaries in order of symbol, chunk and tick."""
+    done, carry, bars = (None, None), 0.0, 0
+    for pdf in batches:
+        out = []
+        for (symbol, chunk), ends in pdf.groupby([KEY, CHUNK], sort=False):
+            if (symbol, chunk) == done:
                 continue
-            acc = acc + dv[k]
-            if acc >= thr:
-                closed_at = k
-                break
-        if closed_at >= 0:
-            bars += 1 + int(after[closed_at])
-            carry = float(c_out[closed_at])
-        else:
-            carry = acc
-    return pd.DataFrame(out, columns=[KEY, CHUNK, "carry_in", "bars_before"])
-
-
-CARRY = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField(CHUNK, T.LongType()),
-        T.StructField("carry_in", T.DoubleType()),
-        T.StructField("bars_before", T.LongType()),
-    ]
-)
+            if symbol != done[0]:
+                carry, bars = float(ends["_acc0"].iloc[0]), int(ends["_bars0"].iloc[0])
+            fits = ~(ends["reach"] < ends["threshold"] - carry).to_numpy()
+            if not fits.any():
+                continue  # its end is in the next batch
+            end = ends.iloc[int(fits.argmax())]
+            out.append((symbol, chunk, carry, bars, end["first"], end["last"]))
+            carry = end["amount"] if end["closed"] else carry + end["amount"]
+            bars += int(end["closed"])
+            done = (symbol, chunk)
+        yield pd.DataFrame(out, columns=[KEY, CHUNK, "carry_in", "bars_before", "first", "last"])
+
+
+CARRY = f"{KEY} string, {CHUNK} long, carry_in double, bars_before long, first long, last long"
 
 
 # Pass 3: tag ticks with bars -----------------------------------------------------------
@@ -211,6 +185,7 @@ def _tag(pdf: pd.DataFrame) -> pd.DataFrame:
     thr = float(pdf["threshold"].iloc[0])
     acc = float(pdf["carry_in"].iloc[0])
     bar = int(pdf["bars_before"].iloc[0])
+    first, last = int(pdf["first"].iloc[0]), int(pdf["last"].iloc[0])
     fresh = bool(pdf["_fresh"].iloc[0])
     n = len(dv)
     bar_no = np.zeros(n, dtype="int64")
@@ -223,10 +198,11 @@ def _tag(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         acc = acc + dv[j]
         bar_dv[j] = acc
-        if acc >= thr:
+        if j == last or (j >= first and acc >= thr):
             closes[j] = True
             bar += 1
             acc = 0.0
+            first, last = 0, n
     return pd.DataFrame(
         {
             KEY: pdf[KEY],
@@ -270,7 +246,8 @@ def tag_bars(series: DataFrame) -> DataFrame:
         KEY, CHUNK, IDX, "tick_id", "dv", "threshold", "_fresh", "_acc0", "_bars0", "ts", "close", "volume"
     )
     summaries = narrow.groupBy(KEY, CHUNK).applyInPandas(_summarise, SUMMARY)
-    carries = summaries.groupBy(KEY).applyInPandas(_chain_chunks, CARRY)
+    in_order = summaries.repartition(KEY).sortWithinPartitions(KEY, CHUNK, "first")
+    carries = in_order.mapInPandas(_chain_chunks, CARRY)
     tagged_in = narrow.join(carries, [KEY, CHUNK])
     return tagged_in.groupBy(KEY, CHUNK).applyInPandas(_tag, TAGS)
 
