@@ -16,6 +16,7 @@ CASES = [
     ("model_drift_report", S.model_drift_report, S.MODEL_DRIFT_REPORT_SQL, ["model_id", "week"]),
     ("portfolio_backtest", E.portfolio_backtest, E.PORTFOLIO_BACKTEST_SQL, ["day"]),
     ("build_time_candles", B.build_time_candles, B.TIME_CANDLES_SQL, ["symbol", "bar_idx"]),
+    ("signal_execution", S.signal_execution, S.SIGNAL_EXECUTION_SQL, ["score_id"]),
     ("encode_labels", S.encode_labels, S.ENCODE_LABELS_SQL, ["score_id"]),
     ("clean_weights", S.clean_weights, S.CLEAN_WEIGHTS_SQL, ["score_id"]),
     ("meta_labels", S.meta_labels, S.META_LABELS_SQL, ["score_id"]),

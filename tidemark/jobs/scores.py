@@ -5,9 +5,12 @@ classifier evaluation.  Each has a DuckDB statement of the same result over a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import validation as V
+from tidemark.operators.executions import executions
 from tidemark.sources import tables
+from tidemark.sources.series import CLOSE_ONLY, tick_series
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,17 @@ def gate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.gate_signals(_scores(spark, data_dir))
 
 
+def signal_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading signal filled at the first trade print after it was written and closed at
+    the first one from its label end on, with slippage and net return."""
+    scored = V.distinct_scores(_scores(spark, data_dir))
+    signals = V.gate_signals(scored).where(F.col("signal") != 0).select("score_id", "symbol", "signal")
+    signals = signals.join(scored.select("score_id", "scored_at", "t1"), "score_id").checkpoint()
+    ticks = tick_series(tables.ticks(spark, data_dir), CLOSE_ONLY, positive_close=True, extra=["recv_ts"]).checkpoint()
+    cost = tables.run_configs(spark, data_dir).where("config_id = 1").first()["cost"]
+    return executions(signals, ticks, cost)
+
+
 def probability_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy when P(buy) > 0.1, else sell when P(sell) > 0.9, else hold."""
     return V.probability_signals(_scores(spark, data_dir))
@@ -115,6 +129,30 @@ SELECT score_id, symbol, bar_ts, CASE WHEN meta_prob IS NULL OR meta_prob > 0.5
 FROM {_ROWS}
 """
 
+SIGNAL_EXECUTION_SQL = f"""
+WITH prints AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) AS n
+  FROM (SELECT DISTINCT tick_id, symbol, ts, recv_ts, close FROM ticks
+        WHERE ts IS NOT NULL AND close IS NOT NULL AND NOT isnan(close) AND close > 0)
+), signals AS (
+  SELECT score_id, symbol, pred AS signal, scored_at, t1
+  FROM {_ROWS} WHERE pred <> 0 AND (meta_prob IS NULL OR meta_prob > 0.5)
+), seen AS (
+  SELECT score_id, arg_max(p.close, p.n) AS seen_price
+  FROM signals s JOIN prints p ON p.symbol = s.symbol AND p.recv_ts <= s.scored_at GROUP BY score_id
+), fills AS (
+  SELECT score_id, min(p.n) AS n FROM signals s JOIN prints p ON p.symbol = s.symbol AND p.ts > s.scored_at GROUP BY score_id
+), exits AS (
+  SELECT score_id, min(p.n) AS n
+  FROM signals s JOIN fills f USING (score_id) JOIN prints p ON p.symbol = s.symbol AND p.n > f.n AND p.ts >= s.t1 GROUP BY score_id
+)
+SELECT s.score_id, s.symbol, s.signal, seen_price, f.tick_id AS fill_tick_id, f.ts AS fill_ts, f.close AS fill_price,
+  e.tick_id AS exit_tick_id, e.ts AS exit_ts, e.close AS exit_price, s.signal * (f.close / seen_price - 1) AS slippage,
+  s.signal * (e.close / f.close - 1) - 2 * (SELECT cost FROM run_configs WHERE config_id = 1) AS net_return
+FROM signals s LEFT JOIN seen USING (score_id) LEFT JOIN fills USING (score_id) LEFT JOIN exits USING (score_id)
+LEFT JOIN prints f ON f.symbol = s.symbol AND f.n = fills.n LEFT JOIN prints e ON e.symbol = s.symbol AND e.n = exits.n
+"""
+
 PROBABILITY_SIGNALS_SQL = f"""
 SELECT score_id,
   CASE WHEN prob IS NULL OR prob[2] IS NULL THEN NULL WHEN prob[2] > 0.1 THEN 1
