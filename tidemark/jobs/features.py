@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.bars import dollar_bars
+from tidemark.operators import bars as B
 from tidemark.operators import features as FE
 from tidemark.operators import labels as LB
 from tidemark.operators import technical as TA
 from tidemark.operators.cleaning import drop_incomplete
 from tidemark.operators.strategy import uniqueness_weights
 from tidemark.plans.series import index_series
+from tidemark.sources import tables
 
 KEYS = ["symbol", "bar_idx", "ts"]
 BAR_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -41,12 +43,13 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.all_indicators(s).drop("idx")
 
 
-def feature_rows(bars: DataFrame) -> DataFrame:
+def feature_rows(bars: DataFrame, causal: bool = False) -> DataFrame:
     """The feature table over an indexed bar series (``symbol``, ``idx`` = bar_idx).
 
     The indicator table is materialised once; returns, fractional difference, wavelets
     and lags are derived from a narrow projection of it and joined back in one join, so
-    the wide table is not reshuffled by every step.
+    the wide table is not reshuffled by every step.  With ``causal``, wavelets read earlier
+    rows only, as all other features do.
     """
     ind = TA.all_indicators(bars).checkpoint(eager=True)
     narrow = ind.select("symbol", "idx", *WAVELET_COLUMNS, "volatility_bbw")
@@ -54,7 +57,10 @@ def feature_rows(bars: DataFrame) -> DataFrame:
     derived = FE.frac_diff(derived, col="close", out="close_ffd")
     derived = FE.lag_features(derived.select("symbol", "idx", *LAG_COLUMNS), LAG_COLUMNS)
     derived = derived.checkpoint(eager=True)
-    for c in WAVELET_COLUMNS:
+    if causal:
+        waves = FE.trailing_wavelets(narrow.drop("volatility_bbw"), WAVELET_COLUMNS).drop(*WAVELET_COLUMNS)
+        derived = derived.join(waves, ["symbol", "idx"])
+    for c in [] if causal else WAVELET_COLUMNS:
         w = FE.wavelet_features(narrow.select("symbol", "idx", c), col=c).drop(c)
         derived = derived.join(w, ["symbol", "idx"])
     s = ind.join(derived.drop("momentum_rsi", "volatility_bbw"), ["symbol", "idx"])
@@ -68,6 +74,21 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(bars_series(spark, data_dir)).drop("idx")
 
 
+def causal_bars(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Closed dollar bars, stamped with the time they closed, of the instruments with a threshold
+    of their own: the other thresholds depend on all ticks, later ones too."""
+    thresholds = instruments.where(F.col("dollar_threshold").isNotNull()).select("symbol", F.col("dollar_threshold").alias("threshold"))
+    bars = B.dollar_bars(B.valid_ticks(ticks), thresholds).where(~F.col("is_partial"))
+    return bars.withColumns({"ts": F.col("end_ts"), "idx": F.col("bar_idx")})
+
+
+def causal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of closed bars that never change when later ticks come in, for scoring new
+    bars and for tests on past ones."""
+    bars = causal_bars(tables.ticks(spark, data_dir), tables.instruments(spark, data_dir)).checkpoint()
+    return feature_rows(bars, causal=True).drop("idx")
+
+
 def select_features(table: DataFrame, names: list[str] | None = None) -> list[str]:
     """Model inputs of a feature or training table: every column but keys, labels,
     weights, bar fields and timestamps; when scoring, the training list."""

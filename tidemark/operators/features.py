@@ -120,6 +120,22 @@ DB4_LO = [
 DB4_HI = [(-1) ** (j + 1) * DB4_LO[7 - j] for j in range(8)]
 
 
+def trailing_wavelets(series: DataFrame, cols: Sequence[str], key=KEY) -> DataFrame:
+    """``{col}_cA`` and ``{col}_cD``: the db4 filters over each row and the seven before it.
+
+    Unlike ``wavelet_features`` this reads no later row and gives every row a value of its own;
+    the first seven rows of a key get NULL.
+    """
+
+    def build(h, w):
+        def filtered(c, taps):
+            return sum((F.lag(c, j).over(w) * tap for j, tap in enumerate(taps)), F.lit(0.0))
+
+        return h.select("*", *[filtered(c, taps).alias(f"{c}_{name}") for c in cols for name, taps in (("cA", DB4_LO), ("cD", DB4_HI))])
+
+    return chunked_windows(series, key, build, before=7)
+
+
 def wavelet_features(series: DataFrame, col: str = "close", key=KEY) -> DataFrame:
     """One-level db4 DWT of ``col`` with symmetric edges, coefficient k placed on row k.
 

@@ -25,13 +25,22 @@ def publish(table: DataFrame, path: str, key: str) -> DataFrame:
     return live(spark, path)
 
 
-def live(spark: SparkSession, path: str) -> DataFrame | None:
-    """The live version of the table, or None before the first one."""
+def stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
     try:
-        last = spark.read.parquet(f"{path}/published").orderBy(F.desc("published")).first()
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def live(spark: SparkSession, path: str) -> DataFrame | None:
+    """The live version of the table, or None before the first one."""
+    published = stored(spark, f"{path}/published")
+    if published is None:
+        return None
+    last = published.orderBy(F.desc("published")).first()
     schema = StructType.fromJson(json.loads(last["schema"]))
     return spark.read.schema(schema).parquet(f"{path}/{last['version']}").select(schema.names)
