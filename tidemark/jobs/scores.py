@@ -7,10 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.jobs.bars import time_candles
 from tidemark.operators import validation as V
+from tidemark.operators.bars import valid_ticks
 from tidemark.operators.executions import executions
+from tidemark.operators.labels import settled
+from tidemark.session import output_dir
 from tidemark.sources import tables
 from tidemark.sources.series import CLOSE_ONLY, tick_series
+from tidemark.sources.versions import publish
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +54,15 @@ def signal_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions(signals, ticks, cost)
 
 
+def settle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring log with realised outcomes for bars whose label was still unknown, published
+    as the live log that model reports read."""
+    scored = V.distinct_scores(_scores(spark, data_dir)).checkpoint()
+    candles = time_candles(valid_ticks(tables.ticks(spark, data_dir))).checkpoint()
+    log = publish(settled(scored, candles), output_dir(spark, "scoring_log", data_dir), "model_id")
+    return log.select("score_id", "symbol", "bar_ts", "model_id", "pred", "label", "t1", "settled")
+
+
 def probability_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy when P(buy) > 0.1, else sell when P(sell) > 0.9, else hold."""
     return V.probability_signals(_scores(spark, data_dir))

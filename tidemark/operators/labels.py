@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import div
 from tidemark.operators import features, indicators
-from tidemark.plans.series import IDX, chunked_windows
+from tidemark.plans.series import IDX, chunked_windows, index_series, running
 
 KEY = "symbol"
 
@@ -41,13 +41,14 @@ def triple_barrier(
     key: str = KEY,
     with_steps: bool = False,
     returns: str | None = None,
+    every_row: bool = False,
 ) -> DataFrame:
     """Label each volatility-breakout row by the first of profit, stop or time barrier.
 
     ``series`` has ``key``, dense ``idx``, ``id_col``, ``ts`` and a positive ``close``.
     Volatility is the span-``span`` exponentially weighted deviation of
     ln(close/previous close), or of the column ``returns`` if rows before some of these are
-    missing; events without volatility are skipped.  Returns one row per
+    missing; events without volatility are skipped.  With ``every_row`` all rows are events.  Returns one row per
     labelled event: ``id_col``, ``key``, t0, t1, ``end_<id_col>``, target_vol, label;
     ``with_steps`` adds the event's ``_gidx`` (its ``idx``), ``_hit_step`` (1-based step of
     the touching row, 0 if none) and ``_path_len``.
@@ -63,6 +64,8 @@ def triple_barrier(
             f = w.rowsBetween(-(n - 1), 0)
             vols.append(F.when(F.count("log_return").over(f) == n, F.stddev_samp("log_return").over(f)))
         h = h.withColumn("_up", F.coalesce(vols[0] > vols[1], F.lit(False)))
+        if every_row:
+            return h.withColumn("is_event", F.lit(True)).drop("_up")
         return h.withColumn("is_event", F.col("_up") & ~F.coalesce(F.lag("_up").over(w), F.lit(False))).drop("_up")
 
     # Returns, both volatility windows and the breakout flag in one window pass.
@@ -288,3 +291,26 @@ def barrier_touches(df: DataFrame, pts: Sequence[float], sls: Sequence[float]) -
     ups = F.array(*[first_touch_offsets(F.col("_path"), F.col("close") + F.lit(p) * F.col("atr"), True) for p in pts])
     downs = F.array(*[first_touch_offsets(F.col("_path"), F.col("close") - F.lit(q) * F.col("atr"), False) for q in sls])
     return df.withColumn("_u", ups).withColumn("_d", downs)
+
+
+def settled(scored: DataFrame, candles: DataFrame, num_bars: int = 12) -> DataFrame:
+    """``scored`` with the labels of rows that had none, where their outcome is final by now.
+
+    A row's candle is the last one at or before ``bar_ts``.  Its barrier label is final once a
+    close has reached a barrier or ``num_bars`` later candles exist, so later candles never change
+    it.  ``settled`` tells which rows took one; all others keep ``label`` and ``t1``.
+    """
+    series = candles.withColumn(IDX, F.col("bar_idx"))
+    found = triple_barrier(series, "bar_idx", num_bars=num_bars, with_steps=True, every_row=True)
+    found = found.where((F.col("_hit_step") > 0) | (F.col("_path_len") >= num_bars))
+    found = found.select(KEY, F.col("bar_idx").alias("_candle"), F.col("label").alias("_label"), F.col("t1").alias("_t1"))
+    # The running count of candles numbers each row's candle.
+    marks = candles.select(KEY, F.col("ts").alias("at"), F.lit(0).alias("rank"), F.col("bar_idx").alias("id"), F.lit(1).alias("one"))
+    unknown = scored.where(F.col("label").isNull())
+    marks = marks.unionByName(unknown.select(KEY, F.col("bar_ts").alias("at"), F.lit(1).alias("rank"), F.col("score_id").alias("id"), F.lit(None).cast("int").alias("one")))
+    counted = running(index_series(marks, KEY, ["at", "rank", "id"]), KEY, {"_count": ("count", "one")}).where("rank = 1")
+    places = counted.select(F.col("id").alias("score_id"), (F.col("_count") - 1).alias("_candle"))
+    out = scored.join(places, "score_id", "left").join(found, [KEY, "_candle"], "left")
+    new = F.col("_label").isNotNull()
+    out = out.withColumns({"label": F.coalesce("label", "_label").cast("int"), "t1": F.when(new, F.col("_t1")).otherwise(F.col("t1")), "settled": new})
+    return out.select(*scored.columns, "settled")
