@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import benchmark_matches
-from tidemark.llm.licenses import PHRASES, license_notices
+from tidemark.llm.licenses import PHRASES, license_notices, template_blocks
 from tidemark.llm.mixing import fair_mix
 from tidemark.llm.near_duplicates import near_duplicates
 
@@ -192,6 +192,35 @@ def test_several_licenses_in_a_line(spark):
     assert {x.doc_id: x.labels for x in found.collect()} == {0: ["apache-2.0", "mit"], 1: ["apache-2.0"], 2: ["cc-by", "cc-by-nc-4.0"]}
 
 
+def test_wrapped_and_full_licenses(spark):
+    """Line breaks and comment marks don't hide a notice, and full texts are known by their openings."""
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "mit": "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated\n# documentation files",
+        "agpl-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007",
+        "": "Released under the BSD License. " + "Something else entirely. " * 40 + "Released by MIT.",
+    }
+    found = license_notices(spark.createDataFrame([(k, "other words " * 30 + v) for k, v in texts.items()], "doc_id string, text string"))
+    assert {x.doc_id: [y for y in x.labels if y not in PHRASES.values()] for x in found.collect()} == {k: [k] if k else [] for k in texts}
+
+
+def test_template_blocks(spark):
+    """The join finds the blocks that comparing every block with every template finds."""
+    draw = random.Random(5)
+    letters = "abcdefghijkl"
+    templates = ["".join(draw.choices(letters, k=k)) for k in (1, 4, 5, 7, 9, 9)]
+    texts = ["".join(draw.choices(letters, range(1, 13), k=draw.randrange(60))) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    want = set()
+    for i, text in enumerate(texts):
+        for start in range(0, max(len(text) - 9, 1), 9):
+            for j, template in enumerate(templates):
+                share = len(set(template) & set(text[start : start + 18])) / len(set(template))
+                want |= {(i, start, j, share)} if share >= 0.8 else set()
+    found = template_blocks(docs, [" ".join(x) for x in templates], 0.8).collect()
+    assert len(found) == len(want) > 100 and {(x.doc_id, x.start, x.template, x.share) for x in found} == want
+
+
 def test_mix(spark, odd):
     found = fair_mix(odd, weights=(5, 2, 1)).collect()
     sizes = collections.Counter((x[0], len(spaced(x[1]))) for x in ODD)
