@@ -16,6 +16,7 @@ from conftest import data_dir
 JOBS = [
     ("rsi", T.rsi, ["tick_id"]),
     ("kama", T.kama, ["tick_id"]),
+    ("parabolic_sar", T.parabolic_sar, ["tick_id"]),
     ("wilder_atr", T.wilder_atr, ["tick_id"]),
     ("frac_diff", T.frac_diff, ["tick_id"]),
     ("on_balance_volume", T.on_balance_volume, ["tick_id"]),

@@ -12,7 +12,7 @@ import pytest
 from tidemark.operators.features import frac_diff_weights
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import tick_features as T
-from tidemark.operators import oscillators
+from tidemark.operators import indicators, oscillators
 from tidemark.plans.series import CHUNK_CONF
 
 from conftest import data_dir
@@ -560,3 +560,45 @@ def test_equal_prices_over_chunk_edges(spark, chunk):
     slow, size = (ema(ema(x, 2 / 26), 2 / 14) for x in (moves, [abs(m) for m in moves]))
     assert np.allclose(found["tsi"][1:], [100 * a / b for a, b in zip(slow, size)], atol=1e-6)
     assert found["adx"][2299] > 1
+
+
+def stops_loop(highs, lows, step=0.02, cap=0.2):
+    """Wilder's stops: (stop, trend is up, trend starts here) of each row after the first."""
+    rising, speed, extreme, stop, out = True, step, highs[0], lows[0], []
+    for i in range(1, len(highs)):
+        stop = stop + speed * (extreme - stop)
+        turns = lows[i] < stop if rising else highs[i] > stop
+        if turns:
+            rising, speed, stop = not rising, step, extreme
+            extreme = highs[i] if rising else lows[i]
+        else:
+            ahead = highs[i] > extreme if rising else lows[i] < extreme
+            if ahead:
+                speed, extreme = min(speed + step, cap), highs[i] if rising else lows[i]
+            near = (lows if rising else highs)[max(i - 2, 0) : i]
+            stop = min(stop, *near) if rising else max(stop, *near)
+        out.append((stop, rising, turns))
+    return out
+
+
+@pytest.mark.parametrize("chunk", [40, 1_000_000])
+def test_parabolic_sar(spark, chunk):
+    """Chunks continue each other exactly, also within trends that outlast many chunks and
+    through equal prices."""
+    draw = np.random.default_rng(3)
+    walk = 100 + draw.normal(0, 1, 300).cumsum()
+    prices = {"walk": walk, "climb": np.arange(300.0) + 50, "flat": np.r_[walk[:50], np.full(150, walk[49]), walk[50:]], "one": walk[:1]}
+    rows = [(s, i, x + 0.5 * (i % 3 > 0), x - 0.25 * (i % 2), x) for s, xs in prices.items() for i, x in enumerate(xs.tolist())]
+    rows += [("still", i, 9.0 - (i > 4), 9.0 - (i > 4), 8.0) for i in range(200)]
+    series = spark.createDataFrame(rows, "symbol string, idx long, high double, low double, close double")
+    spark.conf.set(CHUNK_CONF, str(chunk))
+    try:
+        got = indicators.parabolic_sar(series).toPandas().sort_values(["symbol", "idx"])
+    finally:
+        spark.conf.unset(CHUNK_CONF)
+    assert len(got) == len(rows)
+    for _, g in got.groupby("symbol"):
+        want = stops_loop(g.high.tolist(), g.low.tolist())
+        found = zip(g.psar_up.tolist(), g.psar_down.tolist(), (g.psar_up_start + g.psar_down_start).tolist(), strict=True)
+        found = [(down if up != up else up, up == up, bool(turns)) for up, down, turns in found]
+        assert found[1:] == want

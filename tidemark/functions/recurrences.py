@@ -211,61 +211,34 @@ def ewm_std(r: np.ndarray, span: int = 30) -> np.ndarray:
 
 def psar(high: np.ndarray, low: np.ndarray, close: np.ndarray, step: float = 0.02, cap: float = 0.2):
     """Parabolic SAR: (up, down, up_start, down_start); up/down are NaN outside their trend."""
-    h, lo, c = high.tolist(), low.tolist(), close.tolist()
-    m = len(c)
-    up = [NAN] * m
-    dn = [NAN] * m
-    up_i = [0.0] * m
-    dn_i = [0.0] * m
-    if m == 0:
-        return np.asarray(up), np.asarray(dn), np.asarray(up_i), np.asarray(dn_i)
-    rising = True
-    af = step
-    ep = h[0]
-    sar = lo[0]
-    psar_v = [0.0] * m
-    psar_v[0] = c[0]
-    for i in range(1, m):
-        reversal = False
-        prev_sar = psar_v[i - 1] if i > 1 else sar
-        if rising:
-            cur = prev_sar + af * (ep - prev_sar)
-            if lo[i] < cur:
-                reversal = True
-                cur = ep
-                ep = lo[i]
-                af = step
-            else:
-                if h[i] > ep:
-                    ep = h[i]
-                    af = min(af + step, cap)
-                lows = lo[i - 1] if i < 2 else min(lo[i - 1], lo[i - 2])
-                cur = min(cur, lows)
-        else:
-            cur = prev_sar + af * (ep - prev_sar)
-            if h[i] > cur:
-                reversal = True
-                cur = ep
-                ep = h[i]
-                af = step
-            else:
-                if lo[i] < ep:
-                    ep = lo[i]
-                    af = min(af + step, cap)
-                highs = h[i - 1] if i < 2 else max(h[i - 1], h[i - 2])
-                cur = max(cur, highs)
+    return continued_psar(high, low, None, 0, step, cap)[0]
+
+
+def continued_psar(high: np.ndarray, low: np.ndarray, state: list[float] | None, earlier: int, step: float, cap: float):
+    """The columns of ``psar``, and the state after the last row: whether the trend is up, the
+    acceleration, the extreme price and the stop.  With a ``state``, the first ``earlier`` rows
+    are those before it; without one, the series starts here, rising, with its first low as stop."""
+    h, lo = high.tolist(), low.tolist()
+    m = len(h)
+    up, dn, up_i, dn_i = [NAN] * m, [NAN] * m, [0.0] * m, [0.0] * m
+    rising, af, ep, stop = state if state is not None else (1.0, step, h[0], lo[0])
+    for i in range(1 if state is None else earlier, m):
+        stop += af * (ep - stop)
+        reversal = lo[i] < stop if rising else h[i] > stop
         if reversal:
-            rising = not rising
-        psar_v[i] = cur
-        if rising:
-            up[i] = cur
-            if reversal:
-                up_i[i] = 1.0
+            rising = 1.0 - rising
+            stop, ep, af = ep, h[i] if rising else lo[i], step
+        elif rising:
+            if h[i] > ep:
+                ep, af = h[i], min(af + step, cap)
+            stop = min(stop, *lo[max(i - 2, 0) : i])
         else:
-            dn[i] = cur
-            if reversal:
-                dn_i[i] = 1.0
-    return np.asarray(up), np.asarray(dn), np.asarray(up_i), np.asarray(dn_i)
+            if lo[i] < ep:
+                ep, af = lo[i], min(af + step, cap)
+            stop = max(stop, *h[max(i - 2, 0) : i])
+        (up if rising else dn)[i] = stop
+        (up_i if rising else dn_i)[i] = float(reversal)
+    return tuple(map(np.asarray, (up, dn, up_i, dn_i))), [rising, af, ep, stop]
 
 
 def ema_np(x: np.ndarray, n: int) -> np.ndarray:

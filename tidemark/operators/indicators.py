@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import recurrences
 from tidemark.functions.columns import div
-from tidemark.plans.series import IDX, chunked_windows, ffill, running, scan_chunks, warmup_rows
+from tidemark.plans.series import HOME, IDX, chunked_windows, ffill, running, scan_chunks, settle_chunks, warmup_rows
 
 KEY = "symbol"
 
@@ -307,14 +307,14 @@ def wilder_atr(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
 
 def parabolic_sar(series: DataFrame, step: float = 0.02, cap: float = 0.2, key=KEY) -> DataFrame:
     """Parabolic stop-and-reverse: ``psar_up`` / ``psar_down`` (the stop while the trend
-    is up / down, NULL otherwise) and flags on the rows where each trend starts.  The
-    recurrence runs per chunk after a long warm-up; trend reversals make chains from
-    different starts meet, so chunks agree with one pass except in pathological data."""
+    is up / down, NULL otherwise) and flags on the rows where each trend starts.  A trend
+    can last through any number of equal prices, so each chunk continues from the exact
+    state of the one before it."""
+    names = ["psar_up", "psar_down", "psar_up_start", "psar_down_start"]
 
-    def fn(high, low, close, idx):
-        return recurrences.psar(high, low, close, step, cap)
+    def kernel(pdf, state):
+        high, low = (pdf[x].to_numpy(dtype="float64") for x in ("high", "low"))
+        found, state = recurrences.continued_psar(high, low, state, int((~pdf[HOME]).sum()), step, cap)
+        return dict(zip(names, found, strict=True)), state
 
-    return _scan(
-        series, key, ["high", "low", "close"], ["psar_up", "psar_down", "psar_up_start", "psar_down_start"], fn,
-        1.0 - (2.0 / 31) ** 2,
-    )
+    return settle_chunks(series, key, kernel, [T.StructField(x, T.DoubleType()) for x in names], before=2)

@@ -254,6 +254,61 @@ def scan_chunks(
     return h.groupBy(*keys, CHUNK).applyInPandas(run, schema)
 
 
+def settle_chunks(
+    df: DataFrame,
+    key: Sequence[str] | str,
+    kernel: Callable,
+    out_fields: Sequence[T.StructField],
+    before: int = 0,
+    idx: str = IDX,
+) -> DataFrame:
+    """Add the columns of a recurrence that must continue from its exact state, because it can
+    remember its start for any number of rows.
+
+    ``kernel(pdf, state)`` gets a chunk's rows, ``before`` earlier ones first, and the state (a
+    list of doubles) after the chunk before it, or None to start anew.  It returns a dict of
+    equal-length arrays named as ``out_fields``, and the state after its last row.
+
+    All chunks first start anew, side by side.  Then those whose start differs from the end of
+    the chunk before them run again, until none does.  Paths from different starts mostly meet
+    within a chunk, so that one repetition settles all; only a state that lasts for several
+    chunks takes one more for each of them.
+    """
+    keys = _keys(key)
+    h = halo(df, before, 0, idx)
+    kinds = {f.name: f for f in h.schema.fields}
+    start = T.StructField("_start", T.ArrayType(T.DoubleType()))
+    fresh = h.withColumn("_start", F.lit(None).cast(start.dataType))
+    columns = [*df.columns, *[f.name for f in out_fields]]
+
+    def run(pdf):
+        pdf = pdf.sort_values(idx, kind="stable", ignore_index=True)
+        state = pdf["_start"].iloc[0]
+        return pdf, *kernel(pdf, None if state is None else list(state))
+
+    def ends(pdf):
+        pdf, _, state = run(pdf)
+        out = pdf[[*keys, CHUNK]].iloc[:1].copy()
+        out[CHUNK] += 1
+        out["_start"] = [state]
+        return out
+
+    def values(pdf):
+        pdf, found, _ = run(pdf)
+        return pdf.assign(**found)[pdf[HOME]][columns]
+
+    if not df.where(F.col(idx) >= chunk_rows(df)).isEmpty():
+        state = T.StructType([*[kinds[c] for c in (*keys, CHUNK)], start])
+        starts = changed = fresh.groupBy(*keys, CHUNK).applyInPandas(ends, state).checkpoint()
+        while not changed.isEmpty():
+            found = h.join(changed, [*keys, CHUNK]).groupBy(*keys, CHUNK).applyInPandas(ends, state)
+            known = starts.withColumnRenamed("_start", "_known")
+            changed = found.join(known, [*keys, CHUNK]).where(~F.col("_start").eqNullSafe(F.col("_known"))).drop("_known").checkpoint()
+            starts = starts.join(changed, [*keys, CHUNK], "left_anti").unionByName(changed).checkpoint()
+        fresh = h.join(starts, [*keys, CHUNK], "left")
+    return fresh.groupBy(*keys, CHUNK).applyInPandas(values, T.StructType([*df.schema.fields, *out_fields]))
+
+
 _RUNNING_AGG = {"sum": F.sum, "max": F.max, "min": F.min, "product": F.product, "count": F.count}
 
 
