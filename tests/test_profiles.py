@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tidemark.jobs import bars as BJ
+from tidemark.jobs import candles
 from tidemark.jobs import clean as CL
 from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
@@ -163,6 +164,18 @@ def test_barrier_grid_brute_force(spark):
         assert np.isclose(mine.loc[(pt, sl), "total_return"], want, rtol=1e-9, atol=1e-12)
 
 
+def test_candle_barrier_grid(spark):
+    """On training candles alone: no label path runs on into another file set."""
+    d = data_dir("sf0.001")
+    got = candles.candle_barrier_grid(spark, d).toPandas()
+    frame = candles.candle_series(spark, d).where("split = 'train'").orderBy("symbol", "idx").toPandas()
+    assert set(got["symbol"]) == set(frame["symbol"])
+    for sym, g in frame.groupby("symbol"):
+        labels, _ = barrier_loop(g.reset_index(drop=True), 4.0, 1.0)
+        mine = got[(got["symbol"] == sym) & (got["pt"] == 4.0) & (got["sl"] == 1.0)]
+        assert np.isclose(mine["total_return"].item(), grid_total(g["close"].to_numpy(), labels), rtol=1e-9, atol=1e-12)
+
+
 def test_threshold_grid_brute_force(spark):
     folder = "sf0.01"
     d = data_dir(folder)

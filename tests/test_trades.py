@@ -13,6 +13,8 @@ from test_formulas import atr_loop, tick_frame
 
 
 def loop_trades(g):
+    """The return of each trade; and for every row the side held, what it earned there, and the
+    return of a trade that ends there."""
     h, lo, c = g["high"].tolist(), g["low"].tolist(), g["close"].tolist()
     _, atr = atr_loop(h, lo, c, 24)
     n = len(c)
@@ -29,15 +31,17 @@ def loop_trades(g):
                 break
         sig.append(lab)
         off.append(k)
-    rets, i = [], 0
+    rets, i, bars = [], 0, [(0, 0.0, None)] * n
     while i < n:
         if sig[i] != 0:
             x = i + off[i]
             rets.append(sig[i] * (c[x] / c[i] - 1))
+            for j in range(i + 1, x + 1):
+                bars[j] = (sig[i], sig[i] * (c[j] / c[j - 1] - 1), rets[-1] if j == x else None)
             i = x + 1
         else:
             i += 1
-    return rets
+    return rets, bars
 
 
 @pytest.mark.parametrize("chunk", [None, "40"])
@@ -51,7 +55,7 @@ def test_exclusive_trades_match_loop(spark, chunk):
         spark.conf.unset(CHUNK_CONF)
     frame = tick_frame(folder, ["high", "low", "close"])
     for sym, g in frame.groupby("symbol"):
-        rets = loop_trades(g.reset_index(drop=True))
+        rets, _ = loop_trades(g.reset_index(drop=True))
         if not rets:
             assert sym not in got.index
             continue
@@ -59,3 +63,21 @@ def test_exclusive_trades_match_loop(spark, chunk):
         assert row["trades"] == len(rets)
         assert np.isclose(row["total_return"], np.prod([1 + r for r in rets]) - 1, rtol=1e-9, atol=1e-12)
         assert np.isclose(row["win_rate"], np.mean([r > 0 for r in rets]))
+
+
+@pytest.mark.parametrize("chunk", [None, "40"])
+def test_returns_of_each_tick(spark, chunk):
+    folder = "sf0.001"
+    if chunk:
+        spark.conf.set(CHUNK_CONF, chunk)
+    try:
+        got = BJ.exclusive_trade_returns(spark, data_dir(folder)).toPandas().set_index("tick_id")
+    finally:
+        spark.conf.unset(CHUNK_CONF)
+    frame = tick_frame(folder, ["high", "low", "close"])
+    assert len(got) == len(frame)
+    for _, g in frame.groupby("symbol"):
+        _, bars = loop_trades(g.reset_index(drop=True))
+        mine = got.loc[g["tick_id"]]
+        want = np.array(bars, dtype=float)
+        assert np.allclose(mine[["side", "bar_return", "trade_return"]].astype(float), want, atol=1e-12, equal_nan=True)

@@ -124,8 +124,12 @@ def barrier_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total return of trading ATR barrier labels as signals for every cell of a 20 x 20
     grid of profit and stop factors, with each instrument's best and worst cell.  The
     labels use later prices, so this measures hindsight, not a tradable strategy."""
-    s = tick_series(tables.ticks(spark, data_dir), HLC)
-    s = indicators.wilder_atr(s, 24)
+    return barrier_returns(tick_series(tables.ticks(spark, data_dir), HLC))
+
+
+def barrier_returns(series: DataFrame) -> DataFrame:
+    """``barrier_grid`` of any ordered series with ts, high, low and close."""
+    s = indicators.wilder_atr(series, 24)
     s = LB.with_forward_path(s, 12)
     pts = sorted({p for p, _ in BARRIER_GRID})
     sls = sorted({q for _, q in BARRIER_GRID})
@@ -216,12 +220,10 @@ def resume_dollar_bars(spark: SparkSession, data_dir: str, resume_at: str = RESU
     return spark.read.parquet(bar_path).select(*CLOSED_BAR_COLUMNS)
 
 
-def exclusive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-overlapping trades on ticks: ATR barrier labels (2.5 / 1.5 ATR, 24-tick ATR,
-    12 ticks) used as signals, each trade exiting at its barrier touch or time-out and
-    the next entry taken only after the exit.  The labels use later prices (hindsight),
-    as in the barrier grid.  One row per instrument: trades, win rate, profit factor and
-    compounded return."""
+def barrier_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks with their ATR barrier labels (2.5 / 1.5 ATR, 24-tick ATR, 12 ticks) as signals, and
+    after how many ticks each one's barrier is touched or its time is out.  The labels use later
+    prices (hindsight), as in the barrier grid."""
     s = tick_series(tables.ticks(spark, data_dir), HLC)
     s = indicators.wilder_atr(s, 24)
     s = LB.with_forward_path(s, 12)
@@ -231,8 +233,21 @@ def exclusive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     off = F.array_position(touched, True)
     s = s.withColumn("exit_off", F.when(off > 0, off).otherwise(F.size("_path")).cast("long"))
-    s = s.select("symbol", "idx", "ts", "close", F.col("label").alias("signal"), "exit_off")
-    return TR.trade_summary(TR.exclusive_trades(s))
+    return s.select("tick_id", "symbol", "idx", "ts", "close", F.col("label").alias("signal"), "exit_off")
+
+
+def exclusive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-overlapping trades of the barrier signals: each one exits at its barrier touch or
+    time-out, and the next entry is taken only after the exit.  One row per instrument: trades,
+    win rate, profit factor and compounded return."""
+    return TR.trade_summary(TR.exclusive_trades(barrier_signals(spark, data_dir)))
+
+
+def exclusive_trade_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the trades of ``exclusive_trades`` earn tick by tick: the side held, the return since
+    the tick before, and on exits that of the whole trade."""
+    s = barrier_signals(spark, data_dir)
+    return TR.held_returns(s, TR.exclusive_trades(s)).select("tick_id", "symbol", "ts", "side", "bar_return", "trade_return")
 
 
 # DuckDB statement of the thresholds over ``ticks`` and ``instruments`` views.

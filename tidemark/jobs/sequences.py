@@ -73,3 +73,12 @@ def sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_windows(w, momentum_logits).select(
         "tick_id", "symbol", "label_class", "prob", "pred_class", "correct", "loss"
     )
+
+
+def sequence_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the supplied model does on the windows of each instrument, and of all (a null
+    symbol): windows with a label, accuracy and mean cross-entropy."""
+    scored = sequence_scoring(spark, data_dir).where("label_class IS NOT NULL")
+    return scored.rollup("symbol").agg(
+        F.count(F.lit(1)).alias("windows"), F.avg(F.col("correct").cast("int")).alias("accuracy"), F.avg("loss").alias("cross_entropy")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.plans.series import CHUNK, IDX, chunk_rows
+from tidemark.plans.series import CHUNK, IDX, chunk_rows, with_lags
 
 KEY = "symbol"
 
@@ -109,6 +109,17 @@ def exclusive_trades(series: DataFrame, max_hold: int = 12, key: str = KEY) -> D
     return t
 
 
+def held_returns(series: DataFrame, trades: DataFrame, key: str = KEY) -> DataFrame:
+    """The series with the ``side`` of the trade open since the row before (0: none), its return
+    ``bar_return`` since then, and on exits ``trade_return``, that of the whole trade."""
+    rows = F.explode(F.sequence(F.col("entry_idx") + 1, F.col("exit_idx"))).alias(IDX)
+    held = trades.where("exit_idx > entry_idx").select(key, rows, "side", F.col("exit_idx").alias("_exit"), F.col("ret").alias("_ret"))
+    s = with_lags(series, key, {"_before": ("close", 1)}).join(held, [key, IDX], "left")
+    change = F.coalesce(F.col("side") * (F.col("close") / F.col("_before") - 1), F.lit(0.0))
+    s = s.withColumns({"bar_return": change, "trade_return": F.when(F.col(IDX) == F.col("_exit"), F.col("_ret"))})
+    return s.fillna(0, ["side"]).drop("_before", "_exit", "_ret")
+
+
 def trade_summary(trades: DataFrame, key: str = KEY) -> DataFrame:
     """Count, win rate, profit factor (infinite without losses) and compounded return."""
     return trades.groupBy(key).agg(
