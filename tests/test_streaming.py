@@ -57,7 +57,7 @@ def test_stream_dollar_bars(spark, parts):
     t = t[t["ts"].notna() & t["close"].notna() & t["volume"].notna() & (t["close"] > 0) & (t["volume"] >= 0)]
     t = t[t["symbol"].isin(thr)]
     want = loop_bars(kept_ticks(t), thr, closed_only=True)
-    got = ST.stream_dollar_bars(spark, d).toPandas()
+    got = ST.stream_dollar_bars(spark, d, files_per_batch=1).toPandas()
     same_bars(got, want)
 
 
@@ -101,7 +101,7 @@ def test_stream_barrier_labels(spark, parts):
     t = t[t["ts"].notna()]
     kept = kept_ticks(t, lambda x: x["close"].notna() & (x["close"] > 0))
     want = label_loop(kept).sort_values("tick_id").reset_index(drop=True)
-    got = ST.stream_barrier_labels(spark, d).toPandas().sort_values("tick_id").reset_index(drop=True)
+    got = ST.stream_barrier_labels(spark, d, files_per_batch=1).toPandas().sort_values("tick_id").reset_index(drop=True)
     assert len(got) == len(want)
     assert (got["tick_id"].to_numpy() == want["tick_id"].to_numpy()).all()
     assert (got["label"].to_numpy() == want["label"].to_numpy()).all()
@@ -133,6 +133,20 @@ def test_continued_stream(spark, tmp_path):
         pd.testing.assert_frame_equal(got, want)
 
 
+@pytest.mark.parametrize("job, key", [(ST.stream_dollar_bars, ["symbol", "bar_idx"]), (ST.stream_barrier_labels, ["tick_id"])])
+def test_stream_of_a_table_in_a_folder(spark, tmp_path, job, key):
+    """A table written as several files gives the same rows, also if they aren't in order of arrival."""
+    source = data_dir("sf0.001")
+    ticks = pd.read_parquet(f"{source}/ticks.parquet").sort_values(["recv_ts", "tick_id"])
+    shutil.copy(f"{source}/instruments.parquet", tmp_path)
+    (tmp_path / "ticks.parquet").mkdir()
+    for i, part in enumerate((ticks.iloc[len(ticks) // 2 :], ticks.iloc[: len(ticks) // 2])):
+        part.to_parquet(tmp_path / "ticks.parquet" / f"part-{i}.parquet", coerce_timestamps="us")
+    got, want = (job(spark, x).toPandas().sort_values(key, ignore_index=True) for x in (str(tmp_path), source))
+    assert len(got)
+    pd.testing.assert_frame_equal(got, want)
+
+
 def test_dataset_replaced_after_stream(spark, tmp_path):
     """A stream leaves the session's way of overwriting partitions alone."""
     ST.stream_dollar_bars(spark, data_dir("sf0.001")).count()

@@ -22,14 +22,17 @@ from tidemark.streaming.feed import OrderedFeed
 from tidemark.streaming.labels import BarrierLabeller
 
 
-def tick_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The tick table(s) of ``data_dir`` as a stream of files."""
-    return (
-        spark.readStream.schema(tables.TICKS)
-        .option("pathGlobFilter", "ticks*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+def tick_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The tick table(s) of ``data_dir``, each a file or a folder of files, as a stream.
+
+    A batch takes all files that are there and puts their prints in order of arrival, since the
+    files of one table can be in any order.  ``files_per_batch`` is for files that came one after
+    the other.
+    """
+    stream = spark.readStream.schema(tables.TICKS)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{data_dir.rstrip('/')}/ticks*.parquet")
 
 
 def _run(spark: SparkSession, stream: DataFrame, root: str, feed: OrderedFeed) -> None:
@@ -43,7 +46,7 @@ def _run(spark: SparkSession, stream: DataFrame, root: str, feed: OrderedFeed) -
     query.awaitTermination()
 
 
-def stream_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dollar_bars(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Dollar bars built continuously from the tick feed for instruments with an explicit
     threshold, tolerating ten minutes of lateness; returns every closed bar."""
     root = output_dir(spark, "stream_dollar_bars", data_dir)
@@ -64,13 +67,13 @@ def stream_dollar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         builder(with_value(released), batch_id, prev)
 
     feed = OrderedFeed(spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close", "volume"], handler)
-    _run(spark, tick_stream(spark, data_dir), root, feed)
+    _run(spark, tick_stream(spark, data_dir, files_per_batch), root, feed)
     held, last = feed.pending(tables.TICKS)
     rest, _ = builder.advance(with_value(held), last)
     return spark.read.schema(rest.schema).parquet(builder.sink).select(rest.columns).union(rest)
 
 
-def stream_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_barrier_labels(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Barrier labels of breakout ticks emitted as the tick feed streams in, each once its
     outcome is known; returns every emitted label."""
     root = output_dir(spark, "stream_barrier_labels", data_dir)
@@ -86,7 +89,7 @@ def stream_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = OrderedFeed(
         spark, f"{root}/feed", valid, ["tick_id", "symbol", "ts", "close"], labeller, arrivals=arrivals
     )
-    _run(spark, tick_stream(spark, data_dir), root, feed)
+    _run(spark, tick_stream(spark, data_dir, files_per_batch), root, feed)
     held, last = feed.pending(tables.TICKS)
     rest, _ = labeller.advance(held, last)
     return spark.read.schema(rest.schema).parquet(labeller.sink).select(rest.columns).union(rest)
