@@ -10,6 +10,7 @@ import pytest
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
+from tidemark.jobs.sequences import sequence_scoring
 
 from conftest import data_dir
 
@@ -30,3 +31,9 @@ def test_windows_are_chunked(spark, job):
         assert "_chunk#" in spec, spec
     if job in (T.bollinger_bands, T.frac_diff, T.breakout_events, E.position_returns):
         assert along, "expected windows along the series"
+
+
+def test_windows_are_not_joined(spark):
+    """Windows are far larger than their ticks, so that nothing after them moves rows."""
+    plan = plan_text(sequence_scoring(spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]

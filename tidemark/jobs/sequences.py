@@ -68,9 +68,9 @@ def sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every 48-tick window with the supplied model: class probabilities, predicted
     class, whether it matches the tick's barrier label, and the cross-entropy loss."""
     s = ohlcv_series(spark, data_dir)
-    labels = LB.atr_barriers(s).select("symbol", "idx", signal_to_class(F.col("label")).alias("label_class"))
-    w = FE.sequence_windows(s).select("tick_id", "symbol", "idx", "window").join(labels, ["symbol", "idx"])
-    return score_windows(w, momentum_logits).select(
+    # Labels come first: a window is fifty times as large as its tick, too much to join.
+    labelled = LB.atr_barriers(s).select(*s.columns, signal_to_class(F.col("label")).alias("label_class"))
+    return score_windows(FE.sequence_windows(labelled), momentum_logits).select(
         "tick_id", "symbol", "label_class", "prob", "pred_class", "correct", "loss"
     )
 
