@@ -6,11 +6,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
 from tidemark.jobs.sequences import sequence_scoring
+from tidemark.plans.series import smooth
 
 from conftest import data_dir
 
@@ -37,3 +39,9 @@ def test_windows_are_not_joined(spark):
     """Windows are far larger than their ticks, so that nothing after them moves rows."""
     plan = plan_text(sequence_scoring(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
+
+
+def test_averages_hold_bounded_chunks(spark):
+    """However long a series is, a Python task holds only a part of it."""
+    series = spark.range(250_000).select(F.lit("A").alias("symbol"), F.col("id").alias("idx"), F.lit(1.0).alias("x"))
+    assert "/ 100000.0" in plan_text(smooth(series, "symbol", {"y": ("x", 0.1)}))
