@@ -45,3 +45,8 @@ def test_averages_hold_bounded_chunks(spark):
     """However long a series is, a Python task holds only a part of it."""
     series = spark.range(250_000).select(F.lit("A").alias("symbol"), F.col("id").alias("idx"), F.lit(1.0).alias("x"))
     assert "/ 100000.0" in plan_text(smooth(series, "symbol", {"y": ("x", 0.1)}))
+
+
+def test_cycle_oscillators_move_ticks_once(spark):
+    """The oscillators build on each other in some twenty steps, but ticks aren't dealt out for each."""
+    assert plan_text(T.cycle_oscillators(spark, data_dir("sf0.001"))).count("Exchange") <= 4

@@ -123,7 +123,8 @@ def cycle_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Know-sure-thing, Schaff trend cycle, stochastic RSI and percentage oscillators."""
     names = ["kst", "kst_sig", "kst_diff", "stc", "stoch_rsi", "stoch_rsi_k", "stoch_rsi_d"]
     names += [f"{x}{part}" for x in ("ppo", "pvo") for part in ("", "_signal", "_hist")]
-    return _ind(oscillators.cycle_oscillators, names)(spark, data_dir)
+    series = ohlcv_series(spark, data_dir).select("tick_id", "symbol", "idx", "close", "volume")
+    return oscillators.cycle_oscillators(series).select("tick_id", "symbol", *names)
 
 
 def range_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ averages continue exactly over chunks of a long series, also after any number of
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import div
-from tidemark.plans.series import IDX, chunked_windows, ffill, running, smooth
+from tidemark.functions.recurrences import Past, quotient
+from tidemark.plans.series import IDX, chunked_windows, ffill, running, settle_chunks, smooth
 
 KEY = "symbol"
 
@@ -136,48 +139,46 @@ def volume_pressure(series: DataFrame, key=KEY) -> DataFrame:
     return _without(s.withColumn("nvi", 1000 * F.col("nvi")))
 
 
-def _place(x: str, w: Window, n: int) -> Column:
-    """Where ``x`` lies between its lowest and highest value of ``n`` rows; NULL if they are equal
-    but for rounding."""
-    low, high = F.min(x).over(_last(w, n)), F.max(x).over(_last(w, n))
-    return F.when(high - low >= 1e-9, (F.col(x) - low) / (high - low))
-
-
 def cycle_oscillators(series: DataFrame, key=KEY) -> DataFrame:
     """Know-sure-thing, Schaff trend cycle, stochastic RSI, and percentage oscillators of price and
-    volume, each with its signal lines.  Undefined values are forward filled, else 0."""
-
-    def change(w: Window, n: int) -> Column:
-        before = F.lag("close", n).over(w)
-        return F.when(before.isNull(), F.lit(0.0)).otherwise(div(100 * (F.col("close") - before), before))
-
-    s = rsi(series, key=key)
-    s = chunked_windows(s, key, lambda h, w: h.withColumns({f"_o_r{n}": change(w, n) for n in (10, 15, 20, 30)}), before=30)
-    s = ffill(s, key, {f"_o_r{n}": 0.0 for n in (10, 15, 20, 30)})
-    spans = {"_o_c12": ("close", 12), "_o_c26": ("close", 26), "_o_c23": ("close", 23), "_o_c50": ("close", 50), "_o_v12": ("volume", 12), "_o_v26": ("volume", 26)}
-    s = smooth(s, key, {out: (x, _span(n)) for out, (x, n) in spans.items()})
-    s = s.withColumns({
-        "_o_m": F.col("_o_c23") - F.col("_o_c50"),
-        "ppo": div(100 * (F.col("_o_c12") - F.col("_o_c26")), F.col("_o_c26")),
-        "pvo": div(100 * (F.col("_o_v12") - F.col("_o_v26")), F.col("_o_v26")),
-    })
-
-    def second(h, w):
-        kst = sum((i * F.avg(f"_o_r{n}").over(_last(w, rows)) for i, n, rows in ((1, 10, 10), (2, 15, 10), (3, 20, 10), (4, 30, 15))), F.lit(0.0))
-        h = h.withColumns({"kst": kst, "_o_k": 100 * _place("_o_m", w, 10), "stoch_rsi": _place("rsi", w, 14)})
-        return h.withColumn("kst_sig", F.avg("kst").over(_last(w, 9)))
-
-    s = ffill(chunked_windows(s, key, second, before=25), key, {x: 0.0 for x in ("_o_k", "stoch_rsi", "ppo", "pvo")})
-    s = smooth(s, key, {"_o_d": ("_o_k", _span(3)), "ppo_signal": ("ppo", _span(9)), "pvo_signal": ("pvo", _span(9))})
-
-    def third(h, w):
-        h = h.withColumns({"_o_kd": 100 * _place("_o_d", w, 10), "stoch_rsi_k": F.avg("stoch_rsi").over(_last(w, 3))})
-        return h.withColumn("stoch_rsi_d", F.avg("stoch_rsi_k").over(_last(w, 3)))
-
-    s = ffill(chunked_windows(s, key, third, before=12), key, {"_o_kd": 0.0})
-    s = smooth(s, key, {"stc": ("_o_kd", _span(3))})
-    s = s.withColumn("kst_diff", F.col("kst") - F.col("kst_sig"))
-    return _without(s.withColumns({f"{x}_hist": F.col(x) - F.col(f"{x}_signal") for x in ("ppo", "pvo")}))
+    volume, each with its signal lines.  Undefined values are forward filled, else 0.
+
+    They build on each other in many steps, so that one pass over a chunk finds them all."""
+    names = ["kst", "kst_sig", "kst_diff", "stc", "rsi", "stoch_rsi", "stoch_rsi_k", "stoch_rsi_d"]
+    names += [f"{x}{part}" for x in ("ppo", "pvo") for part in ("", "_signal", "_hist")]
+
+    def kernel(pdf, state):
+        past = Past(pdf[IDX].to_numpy() + 1, state)
+        close, volume = (pdf[x].to_numpy(dtype="float64") for x in ("close", "volume"))
+        out = {}
+        changes = []
+        for n, rows in ((10, 10), (15, 10), (20, 10), (30, 15)):
+            before = past.shifted(close, n + 1)[0]
+            change = np.where(np.isnan(before), 0.0, quotient(100 * (close - before), before))
+            changes.append(past.mean(past.filled(change, 0.0), rows))
+        out["kst"] = sum(i * x for i, x in enumerate(changes, 1))
+        out["kst_sig"] = past.mean(out["kst"], 9)
+        out["kst_diff"] = out["kst"] - out["kst_sig"]
+        cycle = past.average(close, _span(23)) - past.average(close, _span(50))
+        for _ in range(2):
+            cycle = past.average(past.filled(100 * past.place(cycle, 10), 0.0), _span(3))
+        out["stc"] = cycle
+        move = close - past.shifted(close, 2)[0]
+        up, down = (past.average(np.maximum(x, 0.0), 1 / 14) for x in (move, -move))
+        strength = np.where((down == 0) & (up > 0), 100.0, 100 - 100 / (1 + quotient(up, down)))
+        out["rsi"] = past.filled(strength, 50.0)
+        out["stoch_rsi"] = past.filled(past.place(out["rsi"], 14), 0.0)
+        out["stoch_rsi_k"] = past.mean(out["stoch_rsi"], 3)
+        out["stoch_rsi_d"] = past.mean(out["stoch_rsi_k"], 3)
+        for name, x in (("ppo", close), ("pvo", volume)):
+            fast, slow = past.average(x, _span(12)), past.average(x, _span(26))
+            out[name] = past.filled(quotient(100 * (fast - slow), slow), 0.0)
+            out[f"{name}_signal"] = past.average(out[name], _span(9))
+            out[f"{name}_hist"] = out[name] - out[f"{name}_signal"]
+        return out, past.state
+
+    fields = [T.StructField(x, T.DoubleType()) for x in names]
+    return settle_chunks(series, key, kernel, fields, reads=["close", "volume"], tolerance=1e-12)
 
 
 def range_and_returns(series: DataFrame, n: int = 10, key=KEY) -> DataFrame:
