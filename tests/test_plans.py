@@ -50,3 +50,8 @@ def test_averages_hold_bounded_chunks(spark):
 def test_cycle_oscillators_move_ticks_once(spark):
     """The oscillators build on each other in some twenty steps, but ticks aren't dealt out for each."""
     assert plan_text(T.cycle_oscillators(spark, data_dir("sf0.001"))).count("Exchange") <= 4
+
+
+def test_recurrences_hold_bounded_chunks(spark):
+    plan = plan_text(T.wilder_atr(spark, data_dir("sf0.001")))
+    assert "/ 100000.0" in plan and "/ 1000000.0" not in plan
