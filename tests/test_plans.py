@@ -12,6 +12,7 @@ from tidemark.jobs import bars as BJ
 from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
 from tidemark.jobs.sequences import sequence_scoring
+from tidemark.operators.bars import tag_bars
 from tidemark.plans.series import smooth
 
 from conftest import data_dir
@@ -55,3 +56,12 @@ def test_cycle_oscillators_move_ticks_once(spark):
 def test_recurrences_hold_bounded_chunks(spark):
     plan = plan_text(T.wilder_atr(spark, data_dir("sf0.001")))
     assert "/ 100000.0" in plan and "/ 1000000.0" not in plan
+
+
+def test_bars_hold_bounded_chunks(spark):
+    ticks = spark.range(9).selectExpr(
+        "'A' AS symbol", "id AS idx", "id AS tick_id", "1D AS dv", "1D AS threshold", "true AS _fresh", "0D AS _acc0", "0L AS _bars0",
+        "TIMESTAMP_NTZ '2025-03-03' AS ts", "1D AS close", "1D AS volume",
+    )
+    plan = plan_text(tag_bars(ticks))
+    assert "/ 100000.0" in plan and "/ 1000000.0" not in plan
