@@ -48,9 +48,10 @@ def test_averages_hold_bounded_chunks(spark):
     assert "/ 100000.0" in plan_text(smooth(series, "symbol", {"y": ("x", 0.1)}))
 
 
-def test_cycle_oscillators_move_ticks_once(spark):
-    """The oscillators build on each other in some twenty steps, but ticks aren't dealt out for each."""
-    assert plan_text(T.cycle_oscillators(spark, data_dir("sf0.001"))).count("Exchange") <= 4
+@pytest.mark.parametrize("job", [T.cycle_oscillators, T.trend_averages, T.average_directional_index])
+def test_stacked_indicators_move_ticks_once(spark, job):
+    """These build on each other in many steps, but ticks aren't dealt out for each."""
+    assert plan_text(job(spark, data_dir("sf0.001"))).count("Exchange") <= 4
 
 
 def test_recurrences_hold_bounded_chunks(spark):

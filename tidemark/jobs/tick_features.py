@@ -101,9 +101,10 @@ def wilder_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.wilder_atr(s, 14).select("tick_id", "symbol", "tr", "atr")
 
 
-def _ind(fn, cols):
+def _ind(fn, cols, reads=OHLCV):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(ohlcv_series(spark, data_dir)).select("tick_id", "symbol", *cols)
+        series = ohlcv_series(spark, data_dir).select("tick_id", "symbol", "idx", *reads)
+        return fn(series).select("tick_id", "symbol", *cols)
 
     return job
 
@@ -111,7 +112,7 @@ def _ind(fn, cols):
 def trend_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages of close, vortex, mass index, detrended price and awesome oscillator."""
     names = ["sma_fast", "sma_slow", "ema_fast", "ema_slow", "vortex_ind_pos", "vortex_ind_neg", "vortex_ind_diff", "mass_index", "dpo", "ao"]
-    return _ind(oscillators.trend_averages, names)(spark, data_dir)
+    return _ind(oscillators.trend_averages, names, HLC)(spark, data_dir)
 
 
 def volume_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,7 @@ def cycle_oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Know-sure-thing, Schaff trend cycle, stochastic RSI and percentage oscillators."""
     names = ["kst", "kst_sig", "kst_diff", "stc", "stoch_rsi", "stoch_rsi_k", "stoch_rsi_d"]
     names += [f"{x}{part}" for x in ("ppo", "pvo") for part in ("", "_signal", "_hist")]
-    series = ohlcv_series(spark, data_dir).select("tick_id", "symbol", "idx", "close", "volume")
-    return oscillators.cycle_oscillators(series).select("tick_id", "symbol", *names)
+    return _ind(oscillators.cycle_oscillators, names, ["close", "volume"])(spark, data_dir)
 
 
 def range_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-tick ADX with +DI and -DI."""
-    return _ind(oscillators.adx, ["adx", "adx_pos", "adx_neg"])(spark, data_dir)
+    return _ind(oscillators.adx, ["adx", "adx_pos", "adx_neg"], HLC)(spark, data_dir)
 
 
 def trix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import div
-from tidemark.functions.recurrences import Past, quotient
+from tidemark.functions.recurrences import Past, quotient, true_range
 from tidemark.plans.series import IDX, chunked_windows, ffill, running, settle_chunks, smooth
 
 KEY = "symbol"
@@ -66,56 +66,50 @@ def adx(series: DataFrame, n: int = 14, key=KEY) -> DataFrame:
     """``adx, adx_pos, adx_neg``: average directional index and its two directions, Wilder
     smoothing; undefined values forward filled, else 0."""
 
-    def moves(h, w):
-        up, down = F.col("high") - F.lag("high").over(w), F.lag("low").over(w) - F.col("low")
-        known = up.isNotNull()
-        return h.withColumns({
-            "_o_pos": F.when(known, F.when((up > down) & (up > 0), up).otherwise(0.0)),
-            "_o_neg": F.when(known, F.when((down > up) & (down > 0), down).otherwise(0.0)),
-            "_o_tr": _true_range(w),
-        })
+    def kernel(pdf, state):
+        past = Past(pdf[IDX].to_numpy() + 1, state)
+        high, low, close = (pdf[x].to_numpy(dtype="float64") for x in ("high", "low", "close"))
+        up, down = high - past.shifted(high, 2)[0], past.shifted(low, 2)[0] - low
+        moves = [np.where(past.rows > 1, np.where((x > y) & (x > 0), x, 0.0), np.nan) for x, y in ((up, down), (down, up))]
+        span = past.average(true_range(high, low, past.shifted(close, 2)[0]), 1 / n)
+        pos, neg = (past.filled(quotient(100 * past.average(x, 1 / n), span), 0.0) for x in moves)
+        # The average starts on the second row; an undefined value there counts as 0.
+        index = past.filled(quotient(100 * np.abs(pos - neg), pos + neg), 0.0)
+        index = past.average(np.where(past.rows > 1, index, np.nan), 1 / n)
+        return {"adx": np.where(past.rows > 1, index, 0.0), "adx_pos": pos, "adx_neg": neg}, past.state
 
-    s = smooth(chunked_windows(series, key, moves, before=1), key, {f"_o_{x}s": (f"_o_{x}", 1 / n) for x in ("pos", "neg", "tr")})
-    s = s.withColumns({f"adx_{x}": div(100 * F.col(f"_o_{x}s"), F.col("_o_trs")) for x in ("pos", "neg")})
-    s = ffill(s, key, {"adx_pos": 0.0, "adx_neg": 0.0})
-    both = F.col("adx_pos") + F.col("adx_neg")
-    s = s.withColumn("_o_dx", div(100 * F.abs(F.col("adx_pos") - F.col("adx_neg")), both))
-    # The average starts on the second row; an undefined value there counts as 0.
-    s = ffill(s, key, {"_o_dx": 0.0}).withColumn("_o_dx", F.when(F.col(IDX) > 0, F.col("_o_dx")))
-    s = smooth(s, key, {"adx": ("_o_dx", 1 / n)}).fillna(0.0, ["adx"])
-    return _without(s)
+    fields = [T.StructField(x, T.DoubleType()) for x in ("adx", "adx_pos", "adx_neg")]
+    return settle_chunks(series, key, kernel, fields, reads=["high", "low", "close"], tolerance=1e-12)
 
 
 def trend_averages(series: DataFrame, key=KEY) -> DataFrame:
     """Simple and exponential averages of close over 12 and 26 rows, the vortex indicator (14),
     mass index (9, 25), detrended price (20) and awesome oscillator (5, 34)."""
+    names = ["sma_fast", "sma_slow", "ema_fast", "ema_slow", "vortex_ind_pos", "vortex_ind_neg", "vortex_ind_diff", "mass_index", "dpo", "ao"]
 
-    def first(h, w):
-        h = h.withColumns({
-            "_o_range": F.col("high") - F.col("low"),
-            "_o_tr": _true_range(w),
-            "_o_plus": F.abs(F.col("high") - F.lag("low").over(w)),
-            "_o_minus": F.abs(F.col("low") - F.lag("high").over(w)),
-            "_o_mid": (F.col("high") + F.col("low")) / 2,
-        })
-        total = F.sum("_o_tr").over(_last(w, 14))
-        return h.withColumns({
-            "sma_fast": F.avg("close").over(_last(w, 12)),
-            "sma_slow": F.avg("close").over(_last(w, 26)),
-            # The first row takes no value of its own.
-            "vortex_ind_pos": F.when(F.col(IDX) > 0, div(F.sum("_o_plus").over(_last(w, 14)), total)),
-            "vortex_ind_neg": F.when(F.col(IDX) > 0, div(F.sum("_o_minus").over(_last(w, 14)), total)),
-            "dpo": F.coalesce(F.lag("close", 11).over(w) - F.avg("close").over(_last(w, 20)), F.lit(0.0)),
-            "ao": F.avg("_o_mid").over(_last(w, 5)) - F.avg("_o_mid").over(_last(w, 34)),
-        })
+    def kernel(pdf, state):
+        past = Past(pdf[IDX].to_numpy() + 1, state)
+        high, low, close = (pdf[x].to_numpy(dtype="float64") for x in ("high", "low", "close"))
+        out = {"sma_fast": past.mean(close, 12), "sma_slow": past.mean(close, 26)}
+        out |= {"ema_fast": past.average(close, _span(12)), "ema_slow": past.average(close, _span(26))}
+        ranges = true_range(high, low, past.shifted(close, 2)[0])
+        plus, minus = np.abs(high - past.shifted(low, 2)[0]), np.abs(low - past.shifted(high, 2)[0])
+        # The first row adds to no sum and takes no value of its own.
+        total, plus, minus = (sum(past.shifted(np.where(past.rows > 1, x, 0.0), 14, 0.0)) for x in (ranges, plus, minus))
+        for name, x in (("pos", plus), ("neg", minus)):
+            out[f"vortex_ind_{name}"] = past.filled(np.where(past.rows > 1, quotient(x, total), np.nan), 1.0)
+        out["vortex_ind_diff"] = out["vortex_ind_pos"] - out["vortex_ind_neg"]
+        once = past.average(high - low, _span(9))
+        twice = past.average(once, _span(9))
+        out["mass_index"] = sum(past.shifted(np.where(twice != 0, quotient(once, twice), 0.0), 25, 0.0))
+        before = past.shifted(close, 12)[0]
+        out["dpo"] = np.where(past.rows > 11, before - past.mean(close, 20), 0.0)
+        middle = (high + low) / 2
+        out["ao"] = past.mean(middle, 5) - past.mean(middle, 34)
+        return out, past.state
 
-    s = chunked_windows(series, key, first, before=35)
-    s = smooth(s, key, {"ema_fast": ("close", _span(12)), "ema_slow": ("close", _span(26)), "_o_e1": ("_o_range", _span(9))})
-    s = smooth(s, key, {"_o_e2": ("_o_e1", _span(9))})
-    s = s.withColumn("_o_ratio", F.coalesce(div(F.col("_o_e1"), F.col("_o_e2")), F.lit(0.0)))
-    s = chunked_windows(s, key, lambda h, w: h.withColumn("mass_index", F.sum("_o_ratio").over(_last(w, 25))), before=25)
-    s = ffill(_without(s), key, {"vortex_ind_pos": 1.0, "vortex_ind_neg": 1.0})
-    return s.withColumn("vortex_ind_diff", F.col("vortex_ind_pos") - F.col("vortex_ind_neg"))
+    fields = [T.StructField(x, T.DoubleType()) for x in names]
+    return settle_chunks(series, key, kernel, fields, reads=["high", "low", "close"], tolerance=1e-12)
 
 
 def volume_pressure(series: DataFrame, key=KEY) -> DataFrame:
