@@ -8,6 +8,7 @@ import pytest
 
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import events as E
+from tidemark.jobs import features as FT
 from tidemark.jobs import tick_features as T
 from tidemark.plans.series import CHUNK_CONF
 
@@ -25,6 +26,7 @@ JOBS = [
     ("ichimoku", T.ichimoku, ["tick_id"]),
     ("triple_barrier_labels", BJ.triple_barrier_labels, ["tick_id"]),
     ("dollar_bars", BJ.dollar_bars, ["symbol", "bar_idx"]),
+    ("feature_table", FT.feature_table, ["symbol", "bar_idx"]),
     ("position_returns", E.position_returns, ["event_id"]),
     ("compound_equity", E.compound_equity, ["event_id"]),
     ("uniqueness_weights", E.uniqueness_weights, ["event_id"]),

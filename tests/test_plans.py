@@ -13,6 +13,7 @@ from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
 from tidemark.jobs.sequences import sequence_scoring
 from tidemark.operators.bars import tag_bars
+from tidemark.operators.technical import all_indicators
 from tidemark.plans.series import smooth
 
 from conftest import data_dir
@@ -54,6 +55,13 @@ def test_stacked_indicators_move_ticks_once(spark, job):
     assert plan_text(job(spark, data_dir("sf0.001"))).count("Exchange") <= 4
 
 
+def test_wide_indicator_rows_stay_where_they_are(spark):
+    """Rows grow from 5 to 86 columns, so that nothing after that deals them out again."""
+    series = spark.range(300).selectExpr("'A' AS symbol", "id AS idx", "1D AS open", "id + 2D AS high", "id + 1D AS low", "id + 1.5D AS close", "1D AS volume")
+    plan = plan_text(all_indicators(series))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_recurrences_hold_bounded_chunks(spark):
     plan = plan_text(T.wilder_atr(spark, data_dir("sf0.001")))
     assert "/ 100000.0" in plan and "/ 1000000.0" not in plan
