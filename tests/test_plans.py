@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs import bars as BJ
 from tidemark.jobs import events as E
+from tidemark.jobs import features as FT
 from tidemark.jobs import tick_features as T
 from tidemark.jobs.sequences import sequence_scoring
 from tidemark.operators.bars import tag_bars
@@ -62,6 +63,11 @@ def test_wide_indicator_rows_stay_where_they_are(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_only_features_of_events_are_shuffled(spark):
+    plan = plan_text(FT.training_set(spark, data_dir("sf0.001")))
+    assert "Filter array_contains(_events" in plan
+
+
 def test_recurrences_hold_bounded_chunks(spark):
     plan = plan_text(T.wilder_atr(spark, data_dir("sf0.001")))
     assert "/ 100000.0" in plan and "/ 1000000.0" not in plan
