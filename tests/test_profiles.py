@@ -4,6 +4,8 @@ numpy or pandas versions of their definitions."""
 from __future__ import annotations
 
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,7 @@ from tidemark.jobs import candles
 from tidemark.jobs import clean as CL
 from tidemark.jobs import events as E
 from tidemark.jobs import tick_features as T
+from tidemark.operators import labels
 
 from conftest import data_dir
 from test_formulas import barrier_loop, tick_frame
@@ -164,6 +167,24 @@ def test_barrier_grid_brute_force(spark):
         assert np.isclose(mine.loc[(pt, sl), "total_return"], want, rtol=1e-9, atol=1e-12)
 
 
+def test_barrier_grid_needs_little_time_and_memory():
+    """A chunk of 20,000 rows is traded in 400 cells, a few at a time."""
+    draw, n = np.random.default_rng(1), 20_000
+    r = draw.normal(0, 1e-3, n + 12)
+    close = 100 * np.exp(np.cumsum(r))
+    rows = pd.DataFrame(
+        {"symbol": "A", "idx": np.arange(n), "_chunk": 0, "r": r[:n], "_close": close[:n], "_atr": 0.1}
+        | {f"_next_{k}": close[k : n + k] for k in range(1, 13)}
+    )
+    factors = np.linspace(1, 4, 20)
+    start = time.process_time()
+    tracemalloc.start()
+    found = labels._grid_chunk(rows, labels.barrier_signals(factors, factors, 12))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 400 and most < 60e6 and time.process_time() - start < 1.5
+
+
 def test_candle_barrier_grid(spark):
     """On training candles alone: no label path runs on into another file set."""
     d = data_dir("sf0.001")
